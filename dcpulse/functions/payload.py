@@ -70,28 +70,28 @@ def is_object(raw: Column | str, v: Column | None = None) -> Column:
     return reject_reason(raw, v).isNull()
 
 
-def _path(key: str) -> str:
+def json_path(key: str) -> str:
     return "$." + key if key.isidentifier() else '$["' + key + '"]'
 
 
 def field_text(v: Column, key: str) -> Column:
     """A field as text: strings exactly, numbers and booleans as JSON text."""
-    s = F.try_variant_get(v, _path(key), "string")
+    s = F.try_variant_get(v, json_path(key), "string")
     nested = s.substr(1, 1).isin("{", "[") & F.schema_of_variant(
-        F.variant_get(v, _path(key), "variant")
+        F.variant_get(v, json_path(key), "variant")
     ).rlike("^(OBJECT|ARRAY)")
     return F.when(nested, F.lit(None).cast("string")).otherwise(s)
 
 
 def field_number(v: Column, key: str) -> Column:
     """A field as DOUBLE: a JSON number or a string holding a decimal number."""
-    s = F.try_variant_get(v, _path(key), "string")
+    s = F.try_variant_get(v, json_path(key), "string")
     return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
 
 
 def field_whole_number(v: Column, key: str) -> Column:
     """A field as BIGINT: an integer, plain or quoted; anything else NULL."""
-    s = F.try_variant_get(v, _path(key), "string")
+    s = F.try_variant_get(v, json_path(key), "string")
     return F.when(s.rlike(WHOLE_NUMBER_PATTERN), s.try_cast("bigint"))
 
 

@@ -12,15 +12,20 @@ functions directly for other selections.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dcpulse.operators import approx, dimensions, gold, quality, silver, views
+from dcpulse.plans import build, incremental
 from dcpulse.sources.tables import (
     DIMENSIONS,
     FEEDS,
     ensure_checkpoint_dir,
     read_dimension,
     read_feed,
+    with_row_position,
+    work_root,
 )
+from dcpulse.streaming import jobs as live
 
 
 def _feeds(spark: SparkSession, d: str) -> dict[str, DataFrame]:
@@ -338,3 +343,113 @@ def approx_distinct_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_active_sensors(_sensors(spark, data_dir, silver.REFRESH), _dim(spark, data_dir, "dim_rack"))
+
+
+# ------------------------------------------------- table-building jobs
+
+
+def land_raw_payloads(spark: SparkSession, data_dir: str, feed: str = "sensor") -> DataFrame:
+    root = work_root(spark, "land")
+    return build.land_raw_payloads(read_feed(spark, data_dir, feed), root, feed)
+
+
+def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = work_root(spark, "dimensions")
+    return build.load_dimensions(_dims(spark, data_dir), root)
+
+
+def deploy_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = work_root(spark, "deploy")
+    return build.deploy_build(spark, _feeds(spark, data_dir), _dims(spark, data_dir), root)
+
+
+def refresh_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deploy a root, then reset and reload it with the refresh profile."""
+    root = work_root(spark, "rebuild")
+    build.deploy_build(spark, _feeds(spark, data_dir), _dims(spark, data_dir), root)
+    return build.refresh_rebuild(spark, _feeds(spark, data_dir), root)
+
+
+def refresh_late_data(spark: SparkSession, data_dir: str, split: int | None = None) -> DataFrame:
+    """Build gold over the rows before ``split`` (default: half the power feed), then add the rest."""
+    root = work_root(spark, "late")
+    feeds = _feeds(spark, data_dir)
+    if split is None:
+        split = feeds["power"].count() // 2
+    return build.refresh_late_data(spark, feeds, _dims(spark, data_dir), root, split)
+
+
+# ------------------------------------------------------- streaming jobs
+
+LIVE_CHUNKS = 4
+# Files the gold stream takes per micro-batch; the live silver tables write one
+# file per event day per micro-batch, so this spreads a backlog over a few batches.
+GOLD_FILES_PER_TRIGGER = 64
+
+
+def _land_in_order(spark: SparkSession, data_dir: str, root: str, feed: str, chunks: int = LIVE_CHUNKS) -> None:
+    """Land a feed as ``chunks`` successive appends in row order, as it would arrive."""
+    raw = read_feed(spark, data_dir, feed)
+    n = raw.count()
+    numbered = with_row_position(raw, "pos")
+    for i in range(chunks):
+        lo, hi = n * i // chunks, n * (i + 1) // chunks
+        part = numbered.where((F.col("pos") >= lo) & (F.col("pos") < hi)).drop("pos")
+        build.land_raw_payloads(part.coalesce(1), root, feed)
+
+
+def _run_streams(spark, data_dir, feeds, profile=silver.DEPLOY, gold_stream=True) -> str:
+    root = work_root(spark, "live")
+    for feed in feeds:
+        _land_in_order(spark, data_dir, root, feed)
+    for feed in feeds:
+        q = live.start_silver_stream(spark, root, feed, profile, available_now=True, max_files_per_trigger=1)
+        q.awaitTermination()
+    if gold_stream:
+        q = live.start_gold_stream(
+            spark, root, _dim(spark, data_dir, "dim_rack"), _dim(spark, data_dir, "dim_facility"), profile,
+            tuple(f for f in feeds if f in ("sensor", "power")), available_now=True,
+            max_files_per_trigger=GOLD_FILES_PER_TRIGGER,
+        )
+        q.awaitTermination()
+    return root
+
+
+def stream_silver_sensor(spark: SparkSession, data_dir: str, profile: str = silver.DEPLOY) -> DataFrame:
+    root = _run_streams(spark, data_dir, ("sensor",), profile, gold_stream=False)
+    return live.read_live_silver(spark, root, "sensor")
+
+
+def stream_silver_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _run_streams(spark, data_dir, ("power",), gold_stream=False)
+    return live.read_live_silver(spark, root, "power")
+
+
+def stream_silver_facility(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _run_streams(spark, data_dir, ("facility",), gold_stream=False)
+    return live.read_live_silver(spark, root, "facility")
+
+
+def stream_rack_performance(spark: SparkSession, data_dir: str, profile: str = silver.DEPLOY) -> DataFrame:
+    root = _run_streams(spark, data_dir, ("sensor", "power"), profile)
+    return incremental.read_gold(spark, root, "rack_performance")
+
+
+def stream_facility_summary(spark: SparkSession, data_dir: str, profile: str = silver.DEPLOY) -> DataFrame:
+    root = _run_streams(spark, data_dir, ("sensor", "power"), profile)
+    return incremental.read_gold(spark, root, "facility_summary")
+
+
+def stream_datacenter_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _run_streams(spark, data_dir, ("power",))
+    return incremental.read_gold(spark, root, "datacenter_efficiency")
+
+
+def stream_rack_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _run_streams(spark, data_dir, ("sensor", "power"), silver.DEPLOY)
+    return views.alert_rows(incremental.read_gold(spark, root, "rack_performance"))
+
+
+def stream_broken_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _run_streams(spark, data_dir, ("sensor", "power"), silver.REFRESH)
+    return views.broken_rows(incremental.read_gold(spark, root, "rack_performance"))

@@ -422,29 +422,38 @@ def select_rack_hours(rp: DataFrame, start: DateLike = None, end: DateLike = Non
     return filter_date_range(rp, start, end)
 
 
-def rack_alerts(rp: DataFrame, start=None, end=None, max_temp: float = ALERT_MAX_TEMP,
-                min_efficiency: float = ALERT_MIN_EFFICIENCY) -> DataFrame:
-    """Rack-hours hotter than ``max_temp`` or below ``min_efficiency``, newest first."""
-    kept = select_rack_hours(rp, start, end)
+def alert_rows(rp: DataFrame, max_temp: float = ALERT_MAX_TEMP,
+               min_efficiency: float = ALERT_MIN_EFFICIENCY) -> DataFrame:
+    """Rack-hours hotter than ``max_temp`` or below ``min_efficiency`` (strict), newest first."""
     hot = F.coalesce(F.col("avg_temp_c") > F.lit(float(max_temp)), F.lit(False))
     weak = F.coalesce(F.col("efficiency") < F.lit(float(min_efficiency)), F.lit(False))
-    out = kept.where(hot | weak).select(
+    out = rp.where(hot | weak).select(
         "facility_id", "rack_id", "time_window", "avg_temp_c", "efficiency", "pue"
     )
     return order_by_time(out, True, "facility_id", "rack_id")
 
 
-def broken_sensors(rp: DataFrame, start=None, end=None) -> DataFrame:
+def rack_alerts(rp: DataFrame, start=None, end=None, max_temp: float = ALERT_MAX_TEMP,
+                min_efficiency: float = ALERT_MIN_EFFICIENCY) -> DataFrame:
+    """Alert rack-hours within the date range (no facility filter)."""
+    return alert_rows(select_rack_hours(rp, start, end), max_temp, min_efficiency)
+
+
+def broken_rows(rp: DataFrame) -> DataFrame:
     """Rack-hours whose mean temperature, mean power, efficiency or PUE is exactly 0."""
-    kept = select_rack_hours(rp, start, end)
     zero = F.lit(False)
     for c in ("avg_temp_c", "avg_power_kw", "efficiency", "pue"):
         zero = zero | F.coalesce(F.col(c) == F.lit(0.0), F.lit(False))
-    return kept.where(zero).select(
+    return rp.where(zero).select(
         "facility_id", "rack_id", "time_window", "avg_temp_c", "avg_power_kw", "efficiency", "pue"
     )
 
 
+def broken_sensors(rp: DataFrame, start=None, end=None) -> DataFrame:
+    """Broken-sensor rack-hours within the date range (no facility filter)."""
+    return broken_rows(select_rack_hours(rp, start, end))
+
+
 def rack_facility_options(rp: DataFrame, start=None, end=None) -> DataFrame:
     """Distinct facilities among the rack-hours left by the date filter."""
     return select_rack_hours(rp, start, end).select("facility_id").distinct()
@@ -644,3 +653,10 @@ SELECTION_COUNTS_SQL = f"""SELECT
   (SELECT count(*) FROM ({RACK_PERFORMANCE_REFRESH_SQL}) t, {_RP_BOUNDS} b
      WHERE t.time_window BETWEEN CAST(b.lo AS TIMESTAMP) AND CAST(b.hi AS TIMESTAMP) AND ({_BROKEN})) AS broken_rows,
   (SELECT count(DISTINCT facility_id) FROM ({_FWD_KEPT})) AS facilities_selected"""
+
+STREAM_RACK_ALERTS_SQL = f"""SELECT facility_id, rack_id, time_window, avg_temp_c, efficiency, pue
+FROM ({RACK_PERFORMANCE_SQL}) WHERE avg_temp_c > {ALERT_MAX_TEMP} OR efficiency < {ALERT_MIN_EFFICIENCY}
+ORDER BY time_window DESC, facility_id, rack_id"""
+
+STREAM_BROKEN_SENSORS_SQL = f"""SELECT facility_id, rack_id, time_window, avg_temp_c, avg_power_kw, efficiency, pue
+FROM ({RACK_PERFORMANCE_REFRESH_SQL}) WHERE {_BROKEN}"""

@@ -14,7 +14,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dcpulse.functions.time import utc_date
@@ -122,5 +122,24 @@ def count_rows(spark: SparkSession, tables: list[tuple[str, DataFrame]]) -> Data
     return out
 
 
-def lit_col(value) -> Column:
-    return F.lit(value)
+def with_row_position(df: DataFrame, col: str = "row_position") -> DataFrame:
+    """Number rows from 0 in their stored order, without gathering them in one task.
+
+    Like ``zipWithIndex``: one pass counts the rows of each input partition,
+    a running sum over those counts (one row per partition) gives each
+    partition's first position, and every row adds its index within the
+    partition. Requires a deterministic partitioning, as a file scan has.
+    """
+    tagged = df.withColumn("_part", F.spark_partition_id()).withColumn(
+        "_seq", F.monotonically_increasing_id()
+    )
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    side = F.broadcast(offsets) if offsets.limit(1_000_001).count() <= 1_000_000 else offsets
+    local = F.col("_seq") - F.shiftleft(F.col("_part").cast("bigint"), 33)
+    return (
+        tagged.join(side, "_part")
+        .withColumn(col, F.col("_offset") + local)
+        .drop("_part", "_seq", "_offset")
+    )

@@ -20,7 +20,7 @@ from dcpulse.operators.dimensions import lookup, rack_facility
 QUANTILES = [0.5, 0.95, 0.99]
 QUANTILE_ACCURACY = 1000
 PAYLOAD_DISTINCT_RSD = 0.005
-SENSOR_DISTINCT_RSD = 0.02
+SENSOR_DISTINCT_RSD = 0.01
 
 
 def approx_rack_temp_quantiles(sensors: DataFrame, dim_rack: DataFrame) -> DataFrame:

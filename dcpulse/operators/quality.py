@@ -223,14 +223,17 @@ def facility_power_temp_correlation(fac: DataFrame) -> DataFrame:
     y = F.when(valid, F.col("avg_temp_c"))
     agg = fac.groupBy("facility_id").agg(
         F.count(F.when(valid, F.lit(1))).alias("pairs"),
-        F.corr(x, y).alias("r"),
-        F.var_pop(x).alias("vx"),
-        F.var_pop(y).alias("vy"),
+        F.covar_pop(x, y).alias("cov"),
+        F.stddev_pop(x).alias("sx"),
+        F.stddev_pop(y).alias("sy"),
     )
-    flat = (F.col("pairs") < 2) | (F.col("vx") == 0) | (F.col("vy") == 0) | F.isnan("r")
+    # covariance over the product of deviations is the Pearson coefficient;
+    # written out so a flat series gives NULL instead of dividing by zero.
+    flat = (F.col("pairs") < 2) | (F.col("sx") == 0) | (F.col("sy") == 0)
+    r = F.try_divide(F.col("cov"), F.col("sx") * F.col("sy"))
     return agg.select(
         "facility_id", F.col("pairs").cast("bigint"),
-        F.when(flat, F.lit(None).cast("double")).otherwise(F.col("r")).alias("correlation"),
+        F.when(flat, F.lit(None).cast("double")).otherwise(r).alias("correlation"),
     )
 
 

@@ -29,7 +29,9 @@ from dcpulse.sources.tables import (
     FEEDS,
     PARTITION_COLUMN,
     count_rows,
+    STORED_SCHEMAS,
     materialize,
+    read_stored,
     scan_table,
     table_path,
     with_row_position,
@@ -100,8 +102,10 @@ def build_silver(spark: SparkSession, root: str, profile: str = DEPLOY) -> None:
     materialize(silver.quarantine_bad_payloads(raw), root, "quarantine", QUARANTINE, None)
 
 
-def read_silver(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    return scan_table(spark, root, "silver", SILVER_TABLES[feed])
+def read_silver(spark: SparkSession, root: str, feed: str, profile: str = DEPLOY) -> DataFrame:
+    name = SILVER_TABLES[feed]
+    schema = STORED_SCHEMAS["sensor_readings_all" if feed == "sensor" and profile == REFRESH else name]
+    return read_stored(spark, table_path(root, "silver", name), schema)
 
 
 def partial_store(root: str) -> str:
@@ -115,7 +119,7 @@ def build_gold(spark: SparkSession, root: str, profile: str = DEPLOY) -> None:
     store = partial_store(root)
     incremental.write_batch_partials(
         store, 0, incremental.SENSOR_PARTIALS,
-        gold.sensor_partials(read_silver(spark, root, "sensor"), dims["dim_rack"]), only=True,
+        gold.sensor_partials(read_silver(spark, root, "sensor", profile), dims["dim_rack"]), only=True,
     )
     incremental.write_batch_partials(
         store, 0, incremental.POWER_PARTIALS,
@@ -134,7 +138,8 @@ def _table_counts(spark: SparkSession, root: str, layers: list[str]) -> DataFram
         names += [("gold", d) for d in DIMENSIONS]
     if "gold" in layers:
         names += [("gold", g) for g in incremental.GOLD_TABLES]
-    return count_rows(spark, [(name, spark.read.parquet(table_path(root, layer, name))) for layer, name in names])
+    return count_rows(spark, [(name, spark.read.format("parquet").load(table_path(root, layer, name)))
+                              for layer, name in names])
 
 
 def deploy_build(spark: SparkSession, feeds: dict[str, DataFrame], dims: dict[str, DataFrame], root: str) -> DataFrame:

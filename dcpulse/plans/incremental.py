@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from dcpulse.functions.time import utc_date
 from dcpulse.operators import gold
 from dcpulse.operators.silver import DEPLOY, check_profile
-from dcpulse.sources.tables import PARTITION_COLUMN, table_path
+from dcpulse.sources.tables import PARTITION_COLUMN, STORED_SCHEMAS, read_stored, table_path
 
 SENSOR_PARTIALS = "sensor_partials"
 POWER_PARTIALS = "power_partials"
@@ -74,9 +74,11 @@ def _day_filter(days: list) -> Column:
 
 
 def _read_partials(spark: SparkSession, store: str, name: str, days: list | None) -> DataFrame | None:
-    parts = read_if_exists(spark, partial_path(store, name))
-    if parts is None:
+    path = partial_path(store, name)
+    if read_if_exists(spark, path) is None:
         return None
+    full = f"{STORED_SCHEMAS[name]}, batch_id INT, {PARTITION_COLUMN} DATE"
+    parts = spark.read.schema(full).parquet(path)
     if days is not None:
         parts = parts.where(_day_filter(days))
     return parts.drop("batch_id", PARTITION_COLUMN)
@@ -170,4 +172,4 @@ def apply_batch(
 
 def read_gold(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a gold table written by this module, without its storage column."""
-    return spark.read.parquet(table_path(root, "gold", name)).drop(PARTITION_COLUMN)
+    return read_stored(spark, table_path(root, "gold", name), STORED_SCHEMAS[name])

@@ -31,6 +31,30 @@ DIMENSION_SCHEMAS = {
 }
 RAW_SCHEMA = "raw_payload STRING"
 
+# Column types of the tables this library writes, so they read back (even
+# empty) without schema inference.
+STORED_SCHEMAS = {
+    "sensor_readings": "sensor_id STRING, rack_id STRING, type STRING, status STRING, unit STRING, "
+                       "value DOUBLE, timestamp TIMESTAMP",
+    "sensor_readings_all": "sensor_id STRING, rack_id STRING, type STRING, unit STRING, value DOUBLE, "
+                           "timestamp TIMESTAMP",
+    "power_data": "rack_id STRING, power_kw DOUBLE, voltage_v DOUBLE, current_a DOUBLE, cooling_kw DOUBLE, "
+                  "timestamp TIMESTAMP",
+    "facility_readings": "facility_id STRING, external_temp_c DOUBLE, external_humidity DOUBLE, "
+                         "weather_condition STRING, power_status STRING, timestamp TIMESTAMP",
+    "rack_performance": "facility_id STRING, rack_id STRING, time_window TIMESTAMP, avg_temp_c DOUBLE, "
+                        "avg_humidity DOUBLE, avg_power_kw DOUBLE, avg_cooling_kw DOUBLE, pue DOUBLE, "
+                        "efficiency DOUBLE",
+    "facility_summary": "facility_id STRING, time_window TIMESTAMP, total_power_kw DOUBLE, avg_temp_c DOUBLE, "
+                        "racks_active BIGINT, pue DOUBLE",
+    "datacenter_efficiency": "datacenter_id STRING, time_window TIMESTAMP, total_power_kw DOUBLE, "
+                             "it_load_kw DOUBLE, cooling_kw DOUBLE, pue DOUBLE, efficiency DOUBLE",
+    "sensor_partials": "facility_id STRING, rack_id STRING, time_window TIMESTAMP, sensor_rows BIGINT, "
+                       "temp_sum DOUBLE, temp_count BIGINT, humidity_sum DOUBLE, humidity_count BIGINT",
+    "power_partials": "facility_id STRING, rack_id STRING, time_window TIMESTAMP, power_rows BIGINT, "
+                      "power_sum DOUBLE, power_count BIGINT, cooling_sum DOUBLE, cooling_count BIGINT",
+}
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table, ``<data_dir>/<name>.parquet``."""
@@ -61,6 +85,16 @@ def scan_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFra
     return df.drop(PARTITION_COLUMN)
 
 
+def read_stored(spark: SparkSession, path: str, schema: str, partitions: tuple[str, ...] = (PARTITION_COLUMN,)) -> DataFrame:
+    """Read a table this library wrote, with its known column types (empty when it has no rows).
+
+    Partition columns are read from the folder names and dropped.
+    """
+    extra = {"event_date": "DATE", "batch_id": "INT"}
+    full = ", ".join([schema] + [f"{c} {extra[c]}" for c in partitions])
+    return spark.read.schema(full).parquet(path).drop(*partitions)
+
+
 def with_event_date(df: DataFrame, time_col: str) -> DataFrame:
     return df.withColumn(PARTITION_COLUMN, utc_date(F.col(time_col)))
 

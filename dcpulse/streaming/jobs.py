@@ -133,7 +133,8 @@ def start_silver_stream(
 def read_live_silver(spark: SparkSession, root: str, feed: str) -> DataFrame:
     """The rows a silver stream has committed so far."""
     gen = generation(spark, root)
-    return spark.read.parquet(live_path(root, gen, "silver", LIVE_TABLES[feed])).drop(PARTITION_COLUMN)
+    df = spark.read.parquet(live_path(root, gen, "silver", LIVE_TABLES[feed]))
+    return df.drop(PARTITION_COLUMN)
 
 
 def _silver_stream(spark, root, gen, feed, schema_key, max_files):

@@ -44,8 +44,13 @@ def parse_payload(raw: Column | str) -> Column:
 
 
 def _edges(raw: Column) -> tuple[Column, Column]:
+    """First and last non-white-space character; trims a copy only when an edge is white space."""
     space = F.lit(_JSON_SPACE)
-    return F.ltrim(raw, space).substr(1, 1), F.right(F.rtrim(raw, space), F.lit(1))
+    head, tail = raw.substr(1, 1), F.right(raw, F.lit(1))
+    blank = [" ", "\t", "\n", "\r"]
+    first = F.when(head.isin(blank), F.ltrim(raw, space).substr(1, 1)).otherwise(head)
+    last = F.when(tail.isin(blank), F.right(F.rtrim(raw, space), F.lit(1))).otherwise(tail)
+    return first, last
 
 
 def reject_reason(raw: Column | str, v: Column | None = None) -> Column:
@@ -74,25 +79,45 @@ def json_path(key: str) -> str:
     return "$." + key if key.isidentifier() else '$["' + key + '"]'
 
 
-def field_text(v: Column, key: str) -> Column:
-    """A field as text: strings exactly, numbers and booleans as JSON text."""
-    s = F.try_variant_get(v, json_path(key), "string")
+def field_string(v: Column, key: str) -> Column:
+    """The raw string form of a field: strings as they are, other values as JSON text."""
+    return F.try_variant_get(v, json_path(key), "string")
+
+
+def text_from_string(s: Column, v: Column, key: str) -> Column:
+    """Apply the text rule to a field's string form ``s``: arrays and objects give NULL.
+
+    Only values whose text opens like a container pay for the type check.
+    """
     nested = s.substr(1, 1).isin("{", "[") & F.schema_of_variant(
         F.variant_get(v, json_path(key), "variant")
     ).rlike("^(OBJECT|ARRAY)")
     return F.when(nested, F.lit(None).cast("string")).otherwise(s)
 
 
+def field_text(v: Column, key: str) -> Column:
+    """A field as text: strings exactly, numbers and booleans as JSON text."""
+    return text_from_string(field_string(v, key), v, key)
+
+
+def number_from_string(s: Column) -> Column:
+    """Apply the number rule to a field's string form: a JSON number or a decimal string."""
+    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
+
+
+def whole_number_from_string(s: Column) -> Column:
+    """Apply the whole-number rule to a field's string form: an integer, plain or quoted."""
+    return F.when(s.rlike(WHOLE_NUMBER_PATTERN), s.try_cast("bigint"))
+
+
 def field_number(v: Column, key: str) -> Column:
     """A field as DOUBLE: a JSON number or a string holding a decimal number."""
-    s = F.try_variant_get(v, json_path(key), "string")
-    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
+    return number_from_string(field_string(v, key))
 
 
 def field_whole_number(v: Column, key: str) -> Column:
     """A field as BIGINT: an integer, plain or quoted; anything else NULL."""
-    s = F.try_variant_get(v, json_path(key), "string")
-    return F.when(s.rlike(WHOLE_NUMBER_PATTERN), s.try_cast("bigint"))
+    return whole_number_from_string(field_string(v, key))
 
 
 def epoch_ms_to_timestamp(ms: Column) -> Column:

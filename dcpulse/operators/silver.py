@@ -29,13 +29,14 @@ from dcpulse.functions.payload import (
     NUMBER_PATTERN,
     WHOLE_NUMBER_PATTERN,
     epoch_ms_to_timestamp,
-    field_number,
-    field_text,
-    field_whole_number,
+    field_string,
     is_object,
     iso_utc_timestamp,
+    number_from_string,
     parse_payload,
     reject_reason,
+    text_from_string,
+    whole_number_from_string,
 )
 
 DEPLOY = "deploy"
@@ -73,21 +74,45 @@ def parsed_objects(raw: DataFrame) -> DataFrame:
     return parsed.where(is_object(F.col("raw_payload"), F.col("payload")))
 
 
-def _ms_time(p: Column, key: str = "timestamp_ms") -> Column:
-    return epoch_ms_to_timestamp(field_whole_number(p, key))
+# Fields of each feed in output order: payload key, reading rule, output column.
+SENSOR_FIELDS = [
+    ("sensor_id", "text", "sensor_id"), ("rack_id", "text", "rack_id"), ("type", "text", "type"),
+    ("status", "text", "status"), ("unit", "text", "unit"), ("value", "number", "value"),
+    ("timestamp_ms", "epoch_ms", "timestamp"),
+]
+POWER_FIELDS = [
+    ("rack_id", "text", "rack_id"), ("power_kw", "number", "power_kw"), ("voltage_v", "number", "voltage_v"),
+    ("current_a", "number", "current_a"), ("cooling_kw", "number", "cooling_kw"),
+    ("timestamp_ms", "epoch_ms", "ms_time"), ("timestamp", "text", "iso_text"),
+]
+FACILITY_FIELDS = [
+    ("facility_id", "text", "facility_id"), ("external_temp_c", "number", "external_temp_c"),
+    ("external_humidity", "number", "external_humidity"), ("weather_condition", "text", "weather_condition"),
+    ("power_status", "text", "power_status"), ("timestamp_ms", "epoch_ms", "timestamp"),
+]
 
 
-def sensor_fields(p: Column) -> list[Column]:
-    """All sensor reading fields, status included, read from a parsed payload."""
-    return [
-        field_text(p, "sensor_id").alias("sensor_id"),
-        field_text(p, "rack_id").alias("rack_id"),
-        field_text(p, "type").alias("type"),
-        field_text(p, "status").alias("status"),
-        field_text(p, "unit").alias("unit"),
-        field_number(p, "value").alias("value"),
-        _ms_time(p).alias("timestamp"),
-    ]
+def typed_fields(raw: DataFrame, fields: list[tuple[str, str, str]]) -> DataFrame:
+    """Object rows of a raw feed with each field read by its rule.
+
+    Each field's string form is extracted once in its own projection; the
+    text, number and epoch-time rules then work on that column, so no rule
+    reads the VARIANT twice.
+    """
+    p = F.col("payload")
+    strings = parsed_objects(raw).select(
+        "payload", *[field_string(p, key).alias(f"_s_{i}") for i, (key, _, _) in enumerate(fields)]
+    )
+    out = []
+    for i, (key, rule, name) in enumerate(fields):
+        s = F.col(f"_s_{i}")
+        if rule == "text":
+            out.append(text_from_string(s, p, key).alias(name))
+        elif rule == "number":
+            out.append(number_from_string(s).alias(name))
+        else:
+            out.append(epoch_ms_to_timestamp(whole_number_from_string(s)).alias(name))
+    return strings.select(*out)
 
 
 def silver_sensor_readings(raw: DataFrame, profile: str = DEPLOY) -> DataFrame:
@@ -98,7 +123,7 @@ def silver_sensor_readings(raw: DataFrame, profile: str = DEPLOY) -> DataFrame:
     the status column.
     """
     check_profile(profile)
-    rows = parsed_objects(raw).select(*sensor_fields(F.col("payload")))
+    rows = typed_fields(raw, SENSOR_FIELDS)
     if profile == DEPLOY:
         return rows.where(F.col("status") == F.lit("Normal")).select(*SENSOR_COLUMNS)
     return rows.select(*SENSOR_COLUMNS_ALL)
@@ -111,7 +136,7 @@ def silver_sensor_readings_all(raw: DataFrame) -> DataFrame:
 
 def sensor_readings_with_status(raw: DataFrame) -> DataFrame:
     """Every sensor object row with all seven fields, status included."""
-    return parsed_objects(raw).select(*sensor_fields(F.col("payload")))
+    return typed_fields(raw, SENSOR_FIELDS).select(*SENSOR_COLUMNS)
 
 
 def silver_power_data(raw: DataFrame, iso_fallback: bool = True) -> DataFrame:
@@ -120,18 +145,11 @@ def silver_power_data(raw: DataFrame, iso_fallback: bool = True) -> DataFrame:
     The time is ``timestamp_ms`` when it holds a whole number, else (with
     ``iso_fallback``) the ISO text under ``timestamp`` read as UTC.
     """
-    p = F.col("payload")
-    ts = _ms_time(p)
+    rows = typed_fields(raw, POWER_FIELDS)
+    ts = F.col("ms_time")
     if iso_fallback:
-        ts = F.coalesce(ts, iso_utc_timestamp(field_text(p, "timestamp")))
-    return parsed_objects(raw).select(
-        field_text(p, "rack_id").alias("rack_id"),
-        field_number(p, "power_kw").alias("power_kw"),
-        field_number(p, "voltage_v").alias("voltage_v"),
-        field_number(p, "current_a").alias("current_a"),
-        field_number(p, "cooling_kw").alias("cooling_kw"),
-        ts.alias("timestamp"),
-    )
+        ts = F.coalesce(ts, iso_utc_timestamp(F.col("iso_text")))
+    return rows.select(*POWER_COLUMNS[:-1], ts.alias("timestamp"))
 
 
 def silver_power_data_as_written(raw: DataFrame) -> DataFrame:
@@ -141,15 +159,7 @@ def silver_power_data_as_written(raw: DataFrame) -> DataFrame:
 
 def silver_facility_readings(raw: DataFrame) -> DataFrame:
     """Typed facility weather and grid-status readings, unfiltered."""
-    p = F.col("payload")
-    return parsed_objects(raw).select(
-        field_text(p, "facility_id").alias("facility_id"),
-        field_number(p, "external_temp_c").alias("external_temp_c"),
-        field_number(p, "external_humidity").alias("external_humidity"),
-        field_text(p, "weather_condition").alias("weather_condition"),
-        field_text(p, "power_status").alias("power_status"),
-        _ms_time(p).alias("timestamp"),
-    )
+    return typed_fields(raw, FACILITY_FIELDS).select(*FACILITY_COLUMNS)
 
 
 def quarantine_bad_payloads(feeds: dict[str, DataFrame]) -> DataFrame:

@@ -63,7 +63,20 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """Read a raw feed ('sensor', 'power' or 'facility') as ``raw_payload``."""
-    return read_input(spark, data_dir, FEEDS[feed]).select("raw_payload")
+    return spread(read_input(spark, data_dir, FEEDS[feed]).select("raw_payload"))
+
+
+def spread(raw: DataFrame) -> DataFrame:
+    """Spread input that arrives in fewer splits than the cluster has cores.
+
+    Parsing JSON is the CPU-heavy step; a feed stored as a few large row
+    groups would otherwise be parsed by a few tasks. Large inputs already
+    come in many splits and pass through unchanged, without a shuffle.
+    """
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() >= cores:
+        return raw
+    return raw.repartition(cores)
 
 
 def read_dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -333,6 +333,14 @@ def facility_power_temp_correlation(spark: SparkSession, data_dir: str) -> DataF
     return quality.facility_power_temp_correlation(_facility_summary(spark, data_dir))
 
 
+def rack_outage_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.rack_outage_hours(silver.sensor_readings_with_status(read_feed(spark, data_dir, "sensor")))
+
+
+def sensor_unit_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.sensor_unit_mismatches(_sensors(spark, data_dir, silver.REFRESH))
+
+
 def approx_rack_temp_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_rack_temp_quantiles(_sensors(spark, data_dir), _dim(spark, data_dir, "dim_rack"))
 

@@ -237,6 +237,40 @@ def facility_power_temp_correlation(fac: DataFrame) -> DataFrame:
     )
 
 
+# Unit each reading type is expected to carry.
+EXPECTED_UNITS = {"temperature": "C", "humidity": "%"}
+
+
+def rack_outage_hours(sensors_with_status: DataFrame) -> DataFrame:
+    """Rack-hours in which every sensor reading reports 'Offline': whole-hour outages.
+
+    Such hours are zero-valued in the refresh-profile roll-ups and absent from
+    the deploy ones; listing them separates outages from faulty sensors.
+    Readings without a rack or time are left out.
+    """
+    rows = sensors_with_status.where(F.col("rack_id").isNotNull() & F.col("timestamp").isNotNull())
+    offline = F.coalesce(F.col("status") == F.lit("Offline"), F.lit(False))
+    agg = rows.groupBy("rack_id", utc_hour("timestamp").alias("time_window")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(offline, F.lit(1))).alias("offline_readings"),
+        F.countDistinct("sensor_id").alias("sensors"),
+    )
+    return agg.where(F.col("readings") == F.col("offline_readings")).select("rack_id", "time_window", "readings", "sensors")
+
+
+def sensor_unit_mismatches(sensors_all: DataFrame) -> DataFrame:
+    """Readings whose unit is not the one their type carries, per type and unit as sent.
+
+    Temperatures come in 'C' and humidity in '%'; anything else (another
+    spelling such as '°C', a NULL unit) is counted, with the type as sent.
+    """
+    expected = F.coalesce(
+        *[F.when(F.col("type") == F.lit(t), F.lit(u)) for t, u in EXPECTED_UNITS.items()]
+    )
+    bad = expected.isNull() | F.col("unit").isNull() | (F.col("unit") != expected)
+    return sensors_all.where(bad).groupBy("type", "unit").agg(F.count(F.lit(1)).alias("readings"))
+
+
 # DuckDB statements of the same reports.
 
 def _sql_field_state(key: str, kind: str) -> str:
@@ -326,3 +360,14 @@ FROM (SELECT facility_id, time_window IS NOT NULL AND total_power_kw IS NOT NULL
   CASE WHEN time_window IS NOT NULL AND avg_temp_c IS NOT NULL THEN total_power_kw END AS x,
   CASE WHEN time_window IS NOT NULL AND total_power_kw IS NOT NULL THEN avg_temp_c END AS y
   FROM ({FACILITY_SUMMARY_SQL})) GROUP BY facility_id"""
+
+RACK_OUTAGE_HOURS_SQL = f"""SELECT rack_id, date_trunc('hour', timestamp) AS time_window, count(*) AS readings,
+  count(DISTINCT sensor_id) AS sensors
+FROM ({SENSOR_WITH_STATUS_SQL}) WHERE rack_id IS NOT NULL AND timestamp IS NOT NULL
+GROUP BY rack_id, date_trunc('hour', timestamp)
+HAVING count(*) = count(*) FILTER (WHERE status = 'Offline')"""
+
+SENSOR_UNIT_MISMATCHES_SQL = f"""SELECT type, unit, count(*) AS readings FROM ({SILVER_SENSOR_READINGS_ALL_SQL})
+WHERE NOT ((type = 'temperature' AND unit = 'C') OR (type = 'humidity' AND unit = '%'))
+  OR type IS NULL OR unit IS NULL OR type NOT IN ('temperature', 'humidity')
+GROUP BY type, unit"""

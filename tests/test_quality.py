@@ -19,6 +19,8 @@ QUALITY_QUERIES = [
     ("heat_alert_pue_comparison", quality.HEAT_ALERT_PUE_COMPARISON_SQL),
     ("rack_capacity_utilization", quality.RACK_CAPACITY_UTILIZATION_SQL),
     ("facility_power_temp_correlation", quality.FACILITY_POWER_TEMP_CORRELATION_SQL),
+    ("rack_outage_hours", quality.RACK_OUTAGE_HOURS_SQL),
+    ("sensor_unit_mismatches", quality.SENSOR_UNIT_MISMATCHES_SQL),
 ]
 
 

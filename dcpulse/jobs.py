@@ -381,7 +381,7 @@ def refresh_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_late_data(spark: SparkSession, data_dir: str, split: int | None = None) -> DataFrame:
     """Build gold over the rows before ``split`` (default: half the power feed), then add the rest."""
     root = work_root(spark, "late")
-    feeds = _feeds(spark, data_dir)
+    feeds = {feed: read_feed(spark, data_dir, feed, in_order=True) for feed in FEEDS}
     if split is None:
         split = feeds["power"].count() // 2
     return build.refresh_late_data(spark, feeds, _dims(spark, data_dir), root, split)
@@ -390,36 +390,37 @@ def refresh_late_data(spark: SparkSession, data_dir: str, split: int | None = No
 # ------------------------------------------------------- streaming jobs
 
 LIVE_CHUNKS = 4
-# Files the gold stream takes per micro-batch; the live silver tables write one
-# file per event day per micro-batch, so this spreads a backlog over a few batches.
-GOLD_FILES_PER_TRIGGER = 64
 
 
-def _land_in_order(spark: SparkSession, data_dir: str, root: str, feed: str, chunks: int = LIVE_CHUNKS) -> None:
-    """Land a feed as ``chunks`` successive appends in row order, as it would arrive."""
-    raw = read_feed(spark, data_dir, feed)
+def _chunks(spark: SparkSession, data_dir: str, feed: str, chunks: int = LIVE_CHUNKS) -> list[DataFrame]:
+    """A feed cut into ``chunks`` consecutive slices in row order, as it would arrive."""
+    raw = read_feed(spark, data_dir, feed, in_order=True)
     n = raw.count()
     numbered = with_row_position(raw, "pos")
-    for i in range(chunks):
-        lo, hi = n * i // chunks, n * (i + 1) // chunks
-        part = numbered.where((F.col("pos") >= lo) & (F.col("pos") < hi)).drop("pos")
-        build.land_raw_payloads(part.coalesce(1), root, feed)
+    return [
+        numbered.where((F.col("pos") >= n * i // chunks) & (F.col("pos") < n * (i + 1) // chunks)).drop("pos")
+        for i in range(chunks)
+    ]
 
 
 def _run_streams(spark, data_dir, feeds, profile=silver.DEPLOY, gold_stream=True) -> str:
+    """Land each feed in row-order slices; after each slice lands, let the streams catch up.
+
+    Every slice becomes new bronze files, then new silver rows, then one gold
+    micro-batch that revises the hours and days it touches.
+    """
     root = work_root(spark, "live")
-    for feed in feeds:
-        _land_in_order(spark, data_dir, root, feed)
-    for feed in feeds:
-        q = live.start_silver_stream(spark, root, feed, profile, available_now=True, max_files_per_trigger=1)
-        q.awaitTermination()
-    if gold_stream:
-        q = live.start_gold_stream(
-            spark, root, _dim(spark, data_dir, "dim_rack"), _dim(spark, data_dir, "dim_facility"), profile,
-            tuple(f for f in feeds if f in ("sensor", "power")), available_now=True,
-            max_files_per_trigger=GOLD_FILES_PER_TRIGGER,
-        )
-        q.awaitTermination()
+    slices = {feed: _chunks(spark, data_dir, feed) for feed in feeds}
+    dim_rack, dim_facility = _dim(spark, data_dir, "dim_rack"), _dim(spark, data_dir, "dim_facility")
+    for i in range(LIVE_CHUNKS):
+        for feed in feeds:
+            build.land_raw_payloads(slices[feed][i], root, feed)
+            live.start_silver_stream(spark, root, feed, profile, available_now=True).awaitTermination()
+        if gold_stream:
+            live.start_gold_stream(
+                spark, root, dim_rack, dim_facility, profile,
+                tuple(f for f in feeds if f in ("sensor", "power")), available_now=True,
+            ).awaitTermination()
     return root
 
 

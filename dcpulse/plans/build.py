@@ -33,6 +33,7 @@ from dcpulse.sources.tables import (
     materialize,
     read_stored,
     scan_table,
+    spread,
     table_path,
     with_row_position,
 )
@@ -59,7 +60,8 @@ def land_raw_payloads(raw: DataFrame, root: str, feed: str) -> DataFrame:
 
 
 def read_bronze(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    return spark.read.schema("raw_payload STRING").parquet(bronze_path(root, feed))
+    """All rows landed so far in a bronze table, spread for parsing when in few splits."""
+    return spread(spark.read.schema("raw_payload STRING").parquet(bronze_path(root, feed)))
 
 
 def truncate_bronze(spark: SparkSession, root: str) -> None:
@@ -181,7 +183,10 @@ def refresh_rebuild(spark: SparkSession, feeds: dict[str, DataFrame], root: str)
 
 
 def split_by_position(raw: DataFrame, split: int) -> tuple[DataFrame, DataFrame]:
-    """Rows before position ``split`` (in stored order) and the rows from it on."""
+    """Rows before position ``split`` (in stored order) and the rows from it on.
+
+    ``raw`` must be a plain file scan, so that positions follow the stored order.
+    """
     numbered = with_row_position(raw, ROW_POSITION)
     before = numbered.where(F.col(ROW_POSITION) < F.lit(int(split))).drop(ROW_POSITION)
     after = numbered.where(F.col(ROW_POSITION) >= F.lit(int(split))).drop(ROW_POSITION)
@@ -213,10 +218,10 @@ def refresh_late_data(
     for feed, rows in new_rows.items():
         land_raw_payloads(rows, root, feed)
     stored = read_dimensions(spark, root)
-    new_sensors = silver.silver_sensor_readings(new_rows["sensor"], profile)
-    new_power = silver.silver_power_data(new_rows["power"])
+    new_sensors = silver.silver_sensor_readings(spread(new_rows["sensor"]), profile)
+    new_power = silver.silver_power_data(spread(new_rows["power"]))
     for feed, df in (("sensor", new_sensors), ("power", new_power),
-                     ("facility", silver.silver_facility_readings(new_rows["facility"]))):
+                     ("facility", silver.silver_facility_readings(spread(new_rows["facility"])))):
         append_silver(df, root, SILVER_TABLES[feed])
     incremental.apply_batch(spark, partial_store(root), root, 1, new_sensors, new_power,
                             stored["dim_rack"], stored["dim_facility"], profile)

@@ -13,6 +13,13 @@ that runs again (a replayed micro-batch, a retried job) overwrites its own
 earlier output instead of adding to it, so the refreshed tables are the
 same. The NULL time forms its own partition (``event_date`` NULL) and is
 revised like any day.
+
+Partials are bounded by rack-hours, not by readings, but a long-running
+stream adds a folder every micro-batch. Every ``COMPACT_EVERY`` batches the
+folders so far are merged into a *base* snapshot named by the last batch it
+holds; readers take the newest base plus the batches after it. A batch that
+is replayed after being folded into a base does not write its partials again.
+Nothing is deleted: superseded folders are simply no longer read.
 """
 
 from __future__ import annotations
@@ -29,6 +36,8 @@ from dcpulse.sources.tables import PARTITION_COLUMN, STORED_SCHEMAS, read_stored
 SENSOR_PARTIALS = "sensor_partials"
 POWER_PARTIALS = "power_partials"
 GOLD_TABLES = ("rack_performance", "facility_summary", "datacenter_efficiency")
+COMPACT_EVERY = 50
+NO_BASE = -1
 
 
 def partial_path(store: str, name: str) -> str:
@@ -39,16 +48,39 @@ def _with_day(parts: DataFrame) -> DataFrame:
     return parts.withColumn(PARTITION_COLUMN, utc_date("time_window"))
 
 
+def _base_control(store: str) -> str:
+    return f"{store.rstrip('/')}/_base"
+
+
+def _base_path(store: str, base: int, name: str) -> str:
+    return f"{store.rstrip('/')}/base/{int(base)}/{name}"
+
+
+def current_base(spark: SparkSession, store: str) -> int:
+    """The last batch folded into the newest base snapshot, or ``NO_BASE``."""
+    control = read_if_exists(spark, _base_control(store))
+    if control is None:
+        return NO_BASE
+    row = control.agg(F.max("base_batch")).first()
+    return NO_BASE if row is None or row[0] is None else int(row[0])
+
+
+def _set_base(spark: SparkSession, store: str, base: int) -> None:
+    spark.createDataFrame([(int(base),)], "base_batch INT").write.mode("overwrite").parquet(_base_control(store))
+
+
 def write_batch_partials(store: str, batch_id: int, name: str, parts: DataFrame, only: bool = False) -> None:
     """Write (or rewrite) one batch's partials, partitioned by event date.
 
-    With ``only``, the batch replaces the whole store instead of one folder.
+    With ``only``, the batch replaces the whole store (and its base) instead
+    of one folder.
     """
     days = _with_day(parts)
     if only:
         days.withColumn("batch_id", F.lit(int(batch_id))).write.mode("overwrite").partitionBy(
             "batch_id", PARTITION_COLUMN
         ).parquet(partial_path(store, name))
+        _set_base(parts.sparkSession, store, NO_BASE)
         return
     days.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(
         f"{partial_path(store, name)}/batch_id={int(batch_id)}"
@@ -73,15 +105,47 @@ def _day_filter(days: list) -> Column:
     return cond
 
 
-def _read_partials(spark: SparkSession, store: str, name: str, days: list | None) -> DataFrame | None:
+def _read_partials(
+    spark: SparkSession, store: str, name: str, days: list | None, upto: int | None = None
+) -> DataFrame | None:
+    """The newest base snapshot plus the batches after it (up to ``upto``), for ``days``."""
+    base = current_base(spark, store)
+    parts = None
     path = partial_path(store, name)
-    if read_if_exists(spark, path) is None:
+    if read_if_exists(spark, path) is not None:
+        full = f"{STORED_SCHEMAS[name]}, batch_id INT, {PARTITION_COLUMN} DATE"
+        parts = spark.read.schema(full).parquet(path).where(F.col("batch_id") > F.lit(base))
+        if upto is not None:
+            parts = parts.where(F.col("batch_id") <= F.lit(int(upto)))
+        parts = parts.drop("batch_id")
+    if base != NO_BASE and read_if_exists(spark, _base_path(store, base, name)) is not None:
+        snap = spark.read.schema(f"{STORED_SCHEMAS[name]}, {PARTITION_COLUMN} DATE").parquet(
+            _base_path(store, base, name)
+        )
+        parts = snap if parts is None else parts.unionByName(snap)
+    if parts is None:
         return None
-    full = f"{STORED_SCHEMAS[name]}, batch_id INT, {PARTITION_COLUMN} DATE"
-    parts = spark.read.schema(full).parquet(path)
     if days is not None:
         parts = parts.where(_day_filter(days))
-    return parts.drop("batch_id", PARTITION_COLUMN)
+    return parts.drop(PARTITION_COLUMN)
+
+
+def compact_partials(spark: SparkSession, store: str, upto: int) -> None:
+    """Merge the newest base and every batch up to ``upto`` into a new base snapshot.
+
+    The snapshot is written to its own folder before the control table points
+    at it, so a failure in between leaves the previous base in use.
+    """
+    if upto <= current_base(spark, store):
+        return
+    for name, merge in ((SENSOR_PARTIALS, gold.merge_sensor_partials), (POWER_PARTIALS, gold.merge_power_partials)):
+        parts = _read_partials(spark, store, name, None, upto)
+        if parts is None:
+            continue
+        _with_day(merge(parts)).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(
+            _base_path(store, upto, name)
+        )
+    _set_base(spark, store, upto)
 
 
 def touched_days(spark: SparkSession, store: str, batch_id: int) -> list:
@@ -155,19 +219,24 @@ def apply_batch(
     dim_facility: DataFrame,
     profile: str = DEPLOY,
     tables: tuple[str, ...] = GOLD_TABLES,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> None:
     """Fold one batch of new silver rows into the gold tables under ``root``.
 
     Writes the batch's partials, then re-aggregates and overwrites only the
-    days the batch touches. Running the same batch again changes nothing.
+    days the batch touches. Running the same batch again changes nothing;
+    a batch already folded into a base snapshot is not written again.
     """
-    if sensors is not None:
-        write_batch_partials(store, batch_id, SENSOR_PARTIALS, gold.sensor_partials(sensors, dim_rack))
-    if power is not None:
-        write_batch_partials(store, batch_id, POWER_PARTIALS, gold.power_partials(power, dim_rack))
+    if batch_id > current_base(spark, store):
+        if sensors is not None:
+            write_batch_partials(store, batch_id, SENSOR_PARTIALS, gold.sensor_partials(sensors, dim_rack))
+        if power is not None:
+            write_batch_partials(store, batch_id, POWER_PARTIALS, gold.power_partials(power, dim_rack))
     days = touched_days(spark, store, batch_id)
     if days:
         refresh_gold(spark, store, root, dim_rack, dim_facility, profile, days, tables)
+    if compact_every and (batch_id + 1) % int(compact_every) == 0:
+        compact_partials(spark, store, batch_id)
 
 
 def read_gold(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -61,9 +61,14 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """Read a raw feed ('sensor', 'power' or 'facility') as ``raw_payload``."""
-    return spread(read_input(spark, data_dir, FEEDS[feed]).select("raw_payload"))
+def read_feed(spark: SparkSession, data_dir: str, feed: str, in_order: bool = False) -> DataFrame:
+    """Read a raw feed ('sensor', 'power' or 'facility') as ``raw_payload``.
+
+    With ``in_order`` the rows keep the stored order and partitioning (for
+    row positions); otherwise a feed in too few splits is spread first.
+    """
+    raw = read_input(spark, data_dir, FEEDS[feed]).select("raw_payload")
+    return raw if in_order else spread(raw)
 
 
 def spread(raw: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from conftest import assert_matches_sql, rows_of
 from dcpulse import jobs
 from dcpulse.operators import gold, silver
 from dcpulse.plans import build, incremental
-from dcpulse.sources.tables import DIMENSIONS, FEEDS, read_dimension, read_feed
+from dcpulse.sources.tables import DIMENSIONS, FEEDS, read_dimension, read_feed, with_row_position
 
 
 @pytest.fixture(scope="module")
@@ -18,7 +18,7 @@ def small(data_root):
 
 
 def _inputs(spark, d):
-    return ({f: read_feed(spark, d, f) for f in FEEDS}, {n: read_dimension(spark, d, n) for n in DIMENSIONS})
+    return ({f: read_feed(spark, d, f, in_order=True) for f in FEEDS}, {n: read_dimension(spark, d, n) for n in DIMENSIONS})
 
 
 @pytest.mark.parametrize("split", [0, 137, 400, 10**9])
@@ -93,3 +93,21 @@ def test_load_dimensions_keeps_types_and_empty_tables(spark):
     counts = {r.table_name: r.row_count for r in build.load_dimensions(dims, root).collect()}
     assert counts == {n: 0 for n in DIMENSIONS}
     assert dict(build.read_dimensions(spark, root)["dim_facility"].dtypes)["floors"] == "int"
+
+
+def test_compaction_keeps_results_and_ignores_replays(spark, small):
+    feeds, dims = _inputs(spark, small)
+    root = tempfile.mkdtemp(prefix="compact-")
+    store = os.path.join(root, "partials", "live")
+    numbered = with_row_position(feeds["power"], "pos")
+    n = feeds["power"].count()
+    batches = [numbered.where(f"pos >= {n * i // 5} AND pos < {n * (i + 1) // 5}").drop("pos") for i in range(5)]
+    for i, rows in enumerate(batches):
+        incremental.apply_batch(spark, store, root, i, None, silver.silver_power_data(rows),
+                                dims["dim_rack"], dims["dim_facility"], compact_every=2)
+    assert incremental.current_base(spark, store) == 3
+    assert_matches_sql(incremental.read_gold(spark, root, "datacenter_efficiency"), small, gold.DATACENTER_EFFICIENCY_SQL)
+    # Batch 1 is inside the base snapshot now; running it again adds nothing.
+    incremental.apply_batch(spark, store, root, 1, None, silver.silver_power_data(batches[1]),
+                            dims["dim_rack"], dims["dim_facility"], compact_every=2)
+    assert_matches_sql(incremental.read_gold(spark, root, "datacenter_efficiency"), small, gold.DATACENTER_EFFICIENCY_SQL)

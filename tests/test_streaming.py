@@ -19,7 +19,7 @@ def small(data_root):
 
 
 def _land_part(spark, d, root, feed, lo, hi):
-    rows = with_row_position(read_feed(spark, d, feed), "pos").where(f"pos >= {lo} AND pos < {hi}").drop("pos")
+    rows = with_row_position(read_feed(spark, d, feed, in_order=True), "pos").where(f"pos >= {lo} AND pos < {hi}").drop("pos")
     build.land_raw_payloads(rows.coalesce(1), root, feed)
 
 

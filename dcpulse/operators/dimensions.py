@@ -32,9 +32,12 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def lookup(df: DataFrame, dim: DataFrame, on, how: str = "inner") -> DataFrame:
-    """Join facts with a dimension, broadcasting it when its size allows."""
-    side = F.broadcast(dim) if fits_broadcast(dim) else dim
+def lookup(df: DataFrame, dim: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join facts with a small side, broadcasting it when a bounded count shows it fits.
+
+    A side above ``max_rows`` joins by shuffle instead.
+    """
+    side = F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
     return df.join(side, on, how)
 
 

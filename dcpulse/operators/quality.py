@@ -115,8 +115,24 @@ def _tagged(feeds: dict[str, DataFrame]) -> DataFrame:
 
 
 def duplicate_payloads(feeds: dict[str, DataFrame]) -> DataFrame:
-    """Raw texts received two or more times in a feed, byte for byte, with their copies."""
-    counted = _tagged(feeds).groupBy("feed", "raw_payload").agg(F.count(F.lit(1)).alias("copies"))
+    """Raw texts received two or more times in a feed, byte for byte, with their copies.
+
+    Grouping by the text itself would push every raw text through the
+    shuffle. Instead a 96-bit fingerprint (xxhash64 and murmur3) is counted
+    first, which moves a few bytes per row; only rows whose fingerprint occurs
+    more than once are then grouped by their exact text, so two texts that
+    happened to share a fingerprint are still told apart.
+    """
+    tagged = _tagged(feeds).select(
+        "feed", "raw_payload",
+        F.xxhash64("raw_payload").alias("_h1"), F.hash("raw_payload").alias("_h2"),
+    )
+    repeated = (
+        tagged.groupBy("feed", "_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1).drop("_n")
+    )
+    candidates = lookup(tagged, repeated, ["feed", "_h1", "_h2"], "left_semi")
+    counted = candidates.groupBy("feed", "raw_payload").agg(F.count(F.lit(1)).alias("copies"))
     return counted.where(F.col("copies") > 1)
 
 

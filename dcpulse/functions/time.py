@@ -54,3 +54,17 @@ def between_midnights(ts: Column | str, start: dt.date, end: dt.date) -> Column:
     On the end day only its midnight counts; a NULL ``ts`` is never kept.
     """
     return _col(ts).between(midnight_utc(start), midnight_utc(end))
+
+
+def wall_clock(ts: Column | str) -> Column:
+    """The UTC wall-clock time of an instant, without a zone (``TIMESTAMP_NTZ``).
+
+    Casting to ``TIMESTAMP_NTZ`` gives the session zone's wall clock, which is
+    then moved from the session zone to UTC.
+    """
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
+
+
+def iso_text(ts: Column | str) -> Column:
+    """An instant as the power meters write it: zone-less ISO-8601 UTC text with microseconds."""
+    return F.date_format(wall_clock(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dcpulse.functions.metrics import safe_divide
-from dcpulse.functions.time import between_midnights, utc_date
+from dcpulse.functions.time import between_midnights, midnight_utc, utc_date
 from dcpulse.operators.dimensions import lookup
 from dcpulse.operators.gold import (
     DATACENTER_EFFICIENCY_SQL,
@@ -89,11 +89,14 @@ def date_bounds_table(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def filter_date_range(
-    df: DataFrame, start: DateLike = None, end: DateLike = None, col: str = "time_window"
+    df: DataFrame, start: DateLike = None, end: DateLike = None, col: str = "time_window",
+    whole_end_day: bool = False,
 ) -> DataFrame:
     """Keep rows with ``start 00:00 <= col <= end 00:00`` UTC.
 
     Missing bounds default to the first and last date of ``col`` in ``df``.
+    With ``whole_end_day`` every hour of the end day is kept, not only its
+    midnight.
     """
     start, end = _as_date(start), _as_date(end)
     if start is None or end is None:
@@ -102,6 +105,9 @@ def filter_date_range(
         end = last if end is None else end
     if start is None or end is None:
         return df.where(F.lit(False))
+    if whole_end_day:
+        after = end + dt.timedelta(days=1)
+        return df.where((F.col(col) >= midnight_utc(start)) & (F.col(col) < midnight_utc(after)))
     return df.where(between_midnights(col, start, end))
 
 

@@ -195,3 +195,14 @@ def with_row_position(df: DataFrame, col: str = "row_position") -> DataFrame:
         .withColumn(col, F.col("_offset") + local)
         .drop("_part", "_seq", "_offset")
     )
+
+
+def flatten_payloads(df: DataFrame, col: str = "payloads") -> DataFrame:
+    """One ``raw_payload`` row per element of a JSON array text, ready to land in bronze.
+
+    For feeds that deliver a batch of readings as one JSON array. Each element
+    becomes its JSON text; a text that is not an array, or an empty array,
+    gives no rows.
+    """
+    items = F.try_variant_get(F.try_parse_json(F.col(col)), "$", "array<variant>")
+    return df.select(F.explode(items).alias("item")).select(F.to_json("item").alias("raw_payload"))

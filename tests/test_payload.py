@@ -107,3 +107,33 @@ def test_silver_parses_each_text_once(spark, sf01, capsys):
     silver.silver_sensor_readings(read_feed(spark, sf01, "sensor")).explain()
     plan = capsys.readouterr().out
     assert plan.count("parseJson") == 1
+
+
+def test_flatten_payload_arrays(spark):
+    from dcpulse.sources.tables import flatten_payloads
+
+    # Made-up batches: two readings, an empty array, a non-array and broken text.
+    df = spark.createDataFrame(
+        [('[{"rack_id":"R0001","value":1.5},{"rack_id":"R0002"}]',), ("[]",), ('{"rack_id":"R0003"}',), ("[{",)],
+        "payloads string",
+    )
+    got = [r.raw_payload for r in flatten_payloads(df).collect()]
+    assert got == ['{"rack_id":"R0001","value":1.5}', '{"rack_id":"R0002"}']
+
+
+def test_wall_clock_and_iso_text_ignore_the_session_zone(spark):
+    from dcpulse.functions.time import iso_text, utc_hour, wall_clock
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Australia/Sydney")
+        df = spark.createDataFrame([("2026-03-10T11:00:37.5Z",)], "t string").select(
+            F.col("t").cast("timestamp").alias("ts")
+        )
+        row = df.select(iso_text("ts").alias("iso"), wall_clock("ts").cast("string").alias("wc"),
+                        iso_text(utc_hour("ts")).alias("hour")).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert row.iso == "2026-03-10T11:00:37.500000"
+    assert row.wc.startswith("2026-03-10 11:00:37.5")
+    assert row.hour == "2026-03-10T11:00:00.000000"

@@ -99,3 +99,8 @@ def test_rack_extents_of_an_empty_selection(spark, sf01):
 def test_tabs_hold_every_panel(spark, sf01, name):
     panels = {r.panel for r in getattr(jobs, name)(spark, sf01).select("panel").distinct().collect()}
     assert "date_bounds" in panels and len(panels) >= 6
+
+
+def test_whole_end_day_keeps_later_hours(days):
+    kept = views.filter_date_range(days, "2026-03-01", "2026-03-03", whole_end_day=True)
+    assert sorted(r.total_power_kw for r in kept.collect()) == [5.0, 10.0, 20.0, 30.0]

@@ -13,7 +13,7 @@ the partials join one-to-one and every output is a formula over them:
 
 For the facility summary each power row is weighted by the number of sensor
 rows it pairs with (one when it pairs with none), which reproduces the
-many-to-many left join of the original definition exactly:
+many-to-many left join of power and sensor readings exactly:
 ``total_power_kw = sum(power_sum * sensor_rows)`` and
 ``avg_temp_c = sum(temp_sum * power_rows) / sum(temp_count * power_rows)``.
 
@@ -233,7 +233,7 @@ def facility_summary(
 
     Every power reading of a known rack and facility pairs with each sensor
     reading of its rack-hour, or stands alone when there is none; so a power
-    reading counts once per matching sensor reading, as originally defined.
+    reading counts once per matching sensor reading.
     Readings without a time form a NULL-hour row.
     """
     return facility_summary_from_partials(

@@ -12,11 +12,10 @@ Two profiles exist for sensor readings:
 * ``refresh`` keeps every reading, whatever its status, without that column,
   so faulty 0.0 readings flow into the roll-ups.
 
-Power meters send their event time as ISO text under ``timestamp``; the
-original table definition read only ``timestamp_ms``, which meters never
-send. :func:`silver_power_data` reads ``timestamp_ms`` first and falls back to
-the ISO text; ``iso_fallback=False`` reproduces the original definition, in
-which every meter row has a NULL time.
+Power meters send their event time as ISO text under ``timestamp`` and
+never send ``timestamp_ms``. :func:`silver_power_data` reads ``timestamp_ms`` first and falls back to
+the ISO text; ``iso_fallback=False`` reads ``timestamp_ms`` only, so every
+meter row has a NULL time.
 """
 
 from __future__ import annotations
@@ -153,7 +152,7 @@ def silver_power_data(raw: DataFrame, iso_fallback: bool = True) -> DataFrame:
 
 
 def silver_power_data_as_written(raw: DataFrame) -> DataFrame:
-    """Power readings exactly as originally defined: time only from ``timestamp_ms``."""
+    """Power readings with the time taken only from ``timestamp_ms`` (NULL for meter rows)."""
     return silver_power_data(raw, iso_fallback=False)
 
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import _key, assert_matches_sql, rows_of
+from sqlcheck import _key, assert_matches_sql, rows_of
 from dcpulse import jobs
 from dcpulse.operators import gold
 
@@ -15,7 +15,7 @@ def at(minutes: float) -> dt.datetime:
     return T0 + dt.timedelta(minutes=minutes)
 
 
-# Silver-level rows on 2024-01-01: fan-out, hour edges, a zero-power rack,
+# Made-up silver-level rows on 2024-01-01: fan-out, hour edges, a zero-power rack,
 # an unknown rack, a sensor without power and a power row without time.
 SENSORS = [
     ("R001", at(5), "temperature", "Normal", 20.0),

@@ -5,7 +5,7 @@ import tempfile
 
 import pytest
 
-from conftest import assert_matches_sql, rows_of
+from sqlcheck import assert_matches_sql, rows_of
 from dcpulse import jobs
 from dcpulse.operators import gold, silver
 from dcpulse.plans import build, incremental

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql, duck
+from sqlcheck import assert_matches_sql, duck
 from dcpulse import jobs
 from dcpulse.operators import approx, dimensions, quality
 
@@ -32,6 +32,7 @@ def test_quality_matches_sql(spark, request, folder, name, sql):
 
 
 def test_check_keys_reports_duplicates_nulls_and_orphans(spark):
+    # Made-up dimension rows with a duplicate key, a NULL key and an orphan.
     dims = {
         "dim_datacenter": spark.createDataFrame([("DC01", "a", None), ("DC01", "b", None), (None, "c", None)],
                                                 "datacenter_id string, name string, location string"),
@@ -57,6 +58,7 @@ def test_profile_states_add_up(spark, odd):
 
 
 def test_correlation_is_null_for_flat_or_short_series(spark):
+    # Made-up hourly facility rows: a flat series, a single row, no time, a perfect line.
     df = spark.createDataFrame(
         [("F1", "2026-03-01 00:00:00", 1.0, 5.0), ("F1", "2026-03-01 01:00:00", 2.0, 5.0),
          ("F2", "2026-03-01 00:00:00", 1.0, 2.0), ("F3", None, 1.0, 2.0),

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_matches_sql
+from sqlcheck import assert_matches_sql
 from dcpulse import jobs
 from dcpulse.operators import silver
 

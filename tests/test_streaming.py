@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 
-from conftest import assert_matches_sql
+from sqlcheck import assert_matches_sql
 from dcpulse.operators import gold, silver
 from dcpulse.plans import build, incremental
 from dcpulse.sources.tables import read_dimension, read_feed, with_row_position

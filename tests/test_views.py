@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql
+from sqlcheck import assert_matches_sql
 from dcpulse import jobs
 from dcpulse.operators import views
 
@@ -83,6 +83,7 @@ def test_pue_bands_at_their_edges(spark):
 
 
 def test_target_flag_is_strict(spark):
+    # Made-up facility-hours exactly at and just below the target.
     df = spark.createDataFrame([("F01", dt.datetime(2026, 3, 1), 1.5), ("F02", dt.datetime(2026, 3, 1), 1.49)],
                                "facility_id string, time_window timestamp, pue double")
     flags = {r.facility_id: r.efficient for r in views.pue_vs_target(df).collect()}

@@ -11,7 +11,15 @@ from dcpulse.functions.payload import (
     parse_payload,
     reject_reason,
 )
-from dcpulse.functions.time import between_midnights, time_bucket, utc_date, utc_day, utc_hour
+from dcpulse.functions.time import (
+    between_midnights,
+    iso_text,
+    time_bucket,
+    utc_date,
+    utc_day,
+    utc_hour,
+    wall_clock,
+)
 
 __all__ = [
     "between_midnights",
@@ -21,6 +29,7 @@ __all__ = [
     "field_text",
     "field_whole_number",
     "is_object",
+    "iso_text",
     "iso_utc_timestamp",
     "it_load",
     "parse_payload",
@@ -32,4 +41,5 @@ __all__ = [
     "utc_date",
     "utc_day",
     "utc_hour",
+    "wall_clock",
 ]

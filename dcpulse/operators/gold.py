@@ -56,34 +56,6 @@ POWER_PARTIAL_COLUMNS = PARTIAL_KEYS + [
     "cooling_sum",
     "cooling_count",
 ]
-RACK_PERFORMANCE_COLUMNS = [
-    "facility_id",
-    "rack_id",
-    "time_window",
-    "avg_temp_c",
-    "avg_humidity",
-    "avg_power_kw",
-    "avg_cooling_kw",
-    "pue",
-    "efficiency",
-]
-FACILITY_SUMMARY_COLUMNS = [
-    "facility_id",
-    "time_window",
-    "total_power_kw",
-    "avg_temp_c",
-    "racks_active",
-    "pue",
-]
-DATACENTER_EFFICIENCY_COLUMNS = [
-    "datacenter_id",
-    "time_window",
-    "total_power_kw",
-    "it_load_kw",
-    "cooling_kw",
-    "pue",
-    "efficiency",
-]
 
 
 def _typed(kind: str) -> Column:

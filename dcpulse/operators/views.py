@@ -193,9 +193,6 @@ def datacenter_avg_pue(dc: DataFrame, datacenters=None, start=None, end=None) ->
     return kept.groupBy("datacenter_id").agg(F.avg("pue").alias("avg_pue"))
 
 
-TAB_COLUMNS = "panel STRING, entity_id STRING, time_window TIMESTAMP, metric STRING, value DOUBLE"
-
-
 def _panel(df: DataFrame, panel: str, entity: str | None, metrics: Sequence[str], time: bool = True) -> DataFrame:
     """Unpivot a panel's rows into the long ``panel, entity_id, time_window, metric, value`` form."""
     ent = F.col(entity) if entity else F.lit(None).cast("string")

@@ -29,7 +29,6 @@ DIMENSION_SCHEMAS = {
     "dim_rack": "rack_id STRING, facility_id STRING, position STRING, capacity_kw DOUBLE",
     "dim_sensor": "sensor_id STRING, rack_id STRING, type STRING, unit STRING, calibration_date DATE",
 }
-RAW_SCHEMA = "raw_payload STRING"
 
 # Column types of the tables this library writes, so they read back (even
 # empty) without schema inference.
@@ -156,11 +155,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         work_root(spark, "checkpoint")
 
 
-def literal_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A small DataFrame of literal rows with an explicit schema."""
-    return spark.createDataFrame(rows, schema)
-
-
 def count_rows(spark: SparkSession, tables: list[tuple[str, DataFrame]]) -> DataFrame:
     """One row per named table with its row count: ``table_name, row_count``."""
     parts = [

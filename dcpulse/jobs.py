@@ -276,6 +276,10 @@ def selection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.selection_counts(rp, _rp(spark, data_dir, silver.REFRESH), _fwd(spark, data_dir), start, end)
 
 
+def rack_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return views.rack_hot_spots(_rack_performance(spark, data_dir))
+
+
 def rack_tab(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.rack_tab(_rp(spark, data_dir), _rp(spark, data_dir, silver.REFRESH))
 

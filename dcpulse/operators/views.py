@@ -45,6 +45,8 @@ ALERT_MAX_TEMP = 41.0
 ALERT_MIN_EFFICIENCY = 0.69
 PUE_TARGET = 1.5
 LATEST_ROWS = 50
+HOT_SPOT_Z = 2.0
+HOT_SPOT_MIN_RACKS = 3
 
 # Standard PUE bands, checked in order: label, upper limit, whether the
 # limit itself belongs to the band, and description. Above 2.0 is Poor.
@@ -457,6 +459,31 @@ def broken_sensors(rp: DataFrame, start=None, end=None) -> DataFrame:
     return broken_rows(select_rack_hours(rp, start, end))
 
 
+def rack_hot_spots(rp: DataFrame, min_z: float = HOT_SPOT_Z, min_racks: int = HOT_SPOT_MIN_RACKS) -> DataFrame:
+    """Rack-hours much hotter than the other racks of their facility in the same hour.
+
+    Over the rack-hours of one facility and hour with a mean temperature
+    (at least ``min_racks`` of them), a rack is a hot spot when its
+    temperature lies more than ``min_z`` population standard deviations above
+    the facility-hour mean. Each window holds one facility's racks for one
+    hour, so its size is bounded by the rack dimension, not by the readings.
+    Newest first, then facility and rack.
+    """
+    measured = rp.where(F.col("avg_temp_c").isNotNull() & F.col("time_window").isNotNull())
+    w = Window.partitionBy("facility_id", "time_window")
+    scored = measured.select(
+        "facility_id", "rack_id", "time_window", "avg_temp_c",
+        F.count(F.lit(1)).over(w).alias("racks"),
+        F.avg("avg_temp_c").over(w).alias("facility_mean_temp"),
+        F.stddev_pop("avg_temp_c").over(w).alias("sd"),
+    )
+    z = F.try_divide(F.col("avg_temp_c") - F.col("facility_mean_temp"), F.nullif(F.col("sd"), F.lit(0.0)))
+    hot = scored.where((F.col("racks") >= int(min_racks)) & (z > F.lit(float(min_z)))).select(
+        "facility_id", "rack_id", "time_window", "avg_temp_c", "facility_mean_temp", z.alias("z_score")
+    )
+    return order_by_time(hot, True, "facility_id", "rack_id")
+
+
 def rack_facility_options(rp: DataFrame, start=None, end=None) -> DataFrame:
     """Distinct facilities among the rack-hours left by the date filter."""
     return select_rack_hours(rp, start, end).select("facility_id").distinct()
@@ -663,3 +690,11 @@ ORDER BY time_window DESC, facility_id, rack_id"""
 
 STREAM_BROKEN_SENSORS_SQL = f"""SELECT facility_id, rack_id, time_window, avg_temp_c, avg_power_kw, efficiency, pue
 FROM ({RACK_PERFORMANCE_REFRESH_SQL}) WHERE {_BROKEN}"""
+
+RACK_HOT_SPOTS_SQL = f"""SELECT facility_id, rack_id, time_window, avg_temp_c, m AS facility_mean_temp,
+  (avg_temp_c - m) / sd AS z_score
+FROM (SELECT *, count(*) OVER w AS racks, avg(avg_temp_c) OVER w AS m, stddev_pop(avg_temp_c) OVER w AS sd
+      FROM ({RACK_PERFORMANCE_SQL}) WHERE avg_temp_c IS NOT NULL AND time_window IS NOT NULL
+      WINDOW w AS (PARTITION BY facility_id, time_window))
+WHERE racks >= {HOT_SPOT_MIN_RACKS} AND sd > 0 AND (avg_temp_c - m) / sd > {HOT_SPOT_Z}
+ORDER BY time_window DESC, facility_id, rack_id"""

@@ -37,6 +37,7 @@ VIEW_QUERIES = [
     ("rack_efficiency_trend", views.RACK_EFFICIENCY_TREND_SQL, False),
     ("rack_chart_extents", views.RACK_CHART_EXTENTS_SQL, False),
     ("selection_counts", views.SELECTION_COUNTS_SQL, False),
+    ("rack_hot_spots", views.RACK_HOT_SPOTS_SQL, False),
 ]
 
 
@@ -105,3 +106,14 @@ def test_tabs_hold_every_panel(spark, sf01, name):
 def test_whole_end_day_keeps_later_hours(days):
     kept = views.filter_date_range(days, "2026-03-01", "2026-03-03", whole_end_day=True)
     assert sorted(r.total_power_kw for r in kept.collect()) == [5.0, 10.0, 20.0, 30.0]
+
+
+def test_hot_spot_needs_enough_racks_and_spread(spark):
+    # Made-up rack-hours: one facility-hour with an outlier, one with two racks only, one flat.
+    h = dt.datetime(2026, 3, 1, 5)
+    rows = [("F1", f"R{i}", h, 20.0) for i in range(9)] + [("F1", "R9", h, 40.0)]
+    rows += [("F2", "R20", h, 20.0), ("F2", "R21", h, 60.0)]
+    rows += [("F3", f"R3{i}", h, 25.0) for i in range(5)]
+    rp = spark.createDataFrame(rows, "facility_id string, rack_id string, time_window timestamp, avg_temp_c double")
+    got = [(r.facility_id, r.rack_id, round(r.z_score, 6)) for r in views.rack_hot_spots(rp).collect()]
+    assert got == [("F1", "R9", 3.0)]

@@ -2,7 +2,7 @@
 
 * daily rack temperature percentiles with ``percentile_approx`` (a mergeable
   quantile sketch per group, rank error 1/``QUANTILE_ACCURACY`` of the rows);
-* distinct payload texts and distinct reporting sensors with
+* distinct payload texts (in hash buckets) and distinct reporting sensors with
   ``approx_count_distinct`` (HyperLogLog++, a few kilobytes per group).
 
 Both sketches merge map-side, so no group's rows travel to one task and a
@@ -19,7 +19,11 @@ from dcpulse.operators.dimensions import lookup, rack_facility
 
 QUANTILES = [0.5, 0.95, 0.99]
 QUANTILE_ACCURACY = 1000
-PAYLOAD_DISTINCT_RSD = 0.005
+# Distinct payloads are counted in hash buckets: texts of different buckets
+# never coincide, so bucket counts add up, and each bucket's sketch merges in
+# its own task instead of every map task's sketch meeting in one reducer.
+PAYLOAD_BUCKETS = 256
+PAYLOAD_BUCKET_RSD = 0.05
 SENSOR_DISTINCT_RSD = 0.01
 
 
@@ -40,14 +44,24 @@ def approx_rack_temp_quantiles(sensors: DataFrame, dim_rack: DataFrame) -> DataF
 
 
 def approx_distinct_payloads(feeds: dict[str, DataFrame]) -> DataFrame:
-    """Per feed: exact row count and estimated distinct raw texts (byte for byte)."""
-    parts = [
-        raw.agg(
+    """Per feed: exact row count and estimated distinct raw texts (byte for byte).
+
+    Texts are split into ``PAYLOAD_BUCKETS`` buckets by their hash and a small
+    HyperLogLog++ sketch counts each bucket; the bucket estimates are summed.
+    Bucket errors are independent, so the sum's relative error is about
+    ``PAYLOAD_BUCKET_RSD / sqrt(PAYLOAD_BUCKETS)``.
+    """
+    parts = []
+    for feed, raw in feeds.items():
+        bucket = F.pmod(F.xxhash64("raw_payload"), F.lit(PAYLOAD_BUCKETS))
+        per_bucket = raw.groupBy(bucket.alias("bucket")).agg(
             F.count(F.lit(1)).alias("rows"),
-            F.approx_count_distinct("raw_payload", PAYLOAD_DISTINCT_RSD).alias("distinct_estimate"),
-        ).select(F.lit(feed).alias("feed"), "rows", "distinct_estimate")
-        for feed, raw in feeds.items()
-    ]
+            F.approx_count_distinct("raw_payload", PAYLOAD_BUCKET_RSD).alias("distinct_estimate"),
+        )
+        parts.append(per_bucket.agg(
+            F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"),
+            F.coalesce(F.sum("distinct_estimate"), F.lit(0)).cast("bigint").alias("distinct_estimate"),
+        ).select(F.lit(feed).alias("feed"), "rows", "distinct_estimate"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

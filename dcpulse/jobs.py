@@ -329,6 +329,13 @@ def heat_alert_pue_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.heat_alert_pue_comparison(_facility_summary(spark, data_dir), weather)
 
 
+def facility_cooling_vs_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    power = gold.facility_power_hourly(_power(spark, data_dir), _dim(spark, data_dir, "dim_rack"),
+                                       _dim(spark, data_dir, "dim_facility"))
+    weather = quality.facility_weather_hourly(silver.silver_facility_readings(read_feed(spark, data_dir, "facility")))
+    return quality.facility_cooling_vs_weather(power, weather)
+
+
 def rack_capacity_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.rack_capacity_utilization(_rack_performance(spark, data_dir), _dim(spark, data_dir, "dim_rack"))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dcpulse.functions.payload import ISO_TIME_PATTERN, iso_utc_timestamp, json_path
 from dcpulse.functions.time import utc_date, utc_hour
 from dcpulse.operators.dimensions import lookup
-from dcpulse.operators.gold import FACILITY_SUMMARY_SQL, RACK_PERFORMANCE_SQL
+from dcpulse.operators.gold import FACILITY_POWER_HOURLY_SQL, FACILITY_SUMMARY_SQL, RACK_PERFORMANCE_SQL
 from dcpulse.operators.silver import (
     SENSOR_WITH_STATUS_SQL,
     SILVER_FACILITY_READINGS_SQL,
@@ -217,6 +217,31 @@ def heat_alert_pue_comparison(fac: DataFrame, weather_hourly: DataFrame) -> Data
     )
 
 
+def facility_cooling_vs_weather(power_hourly: DataFrame, weather_hourly: DataFrame) -> DataFrame:
+    """Each facility-hour's cooling share of power next to its outside weather.
+
+    ``power_hourly`` is :func:`dcpulse.operators.gold.facility_power_hourly`
+    and ``weather_hourly`` is :func:`facility_weather_hourly`; both hold one
+    row per facility and hour, so the inner join pairs hours one to one. Only
+    hours with a time present in both feeds are kept. ``cooling_share`` is
+    cooling over power (NULL when power is 0 or missing) and ``heat_alert``
+    is true when any weather reading of the hour says 'Heat Alert'.
+    """
+    power = power_hourly.where(F.col("time_window").isNotNull()).select(
+        "facility_id", "time_window", "total_power_kw", "cooling_kw"
+    )
+    weather = weather_hourly.where(F.col("time_window").isNotNull()).select(
+        "facility_id", "time_window", "avg_external_temp_c", "heat_alert_readings"
+    )
+    j = power.join(weather, ["facility_id", "time_window"])
+    return j.select(
+        "facility_id", "time_window", "total_power_kw", "cooling_kw",
+        F.try_divide(F.col("cooling_kw"), F.nullif(F.col("total_power_kw"), F.lit(0.0))).alias("cooling_share"),
+        "avg_external_temp_c",
+        (F.col("heat_alert_readings") > 0).alias("heat_alert"),
+    )
+
+
 def rack_capacity_utilization(rp: DataFrame, dim_rack: DataFrame) -> DataFrame:
     """Hourly rack power as a share of the rack's rated capacity."""
     j = lookup(rp, dim_rack.select("rack_id", "capacity_kw"), "rack_id")
@@ -387,3 +412,9 @@ SENSOR_UNIT_MISMATCHES_SQL = f"""SELECT type, unit, count(*) AS readings FROM ({
 WHERE NOT ((type = 'temperature' AND unit = 'C') OR (type = 'humidity' AND unit = '%'))
   OR type IS NULL OR unit IS NULL OR type NOT IN ('temperature', 'humidity')
 GROUP BY type, unit"""
+
+FACILITY_COOLING_VS_WEATHER_SQL = f"""SELECT p.facility_id, p.time_window, p.total_power_kw, p.cooling_kw,
+  p.cooling_kw / NULLIF(p.total_power_kw, 0) AS cooling_share, w.avg_external_temp_c,
+  w.heat_alert_readings > 0 AS heat_alert
+FROM ({FACILITY_POWER_HOURLY_SQL}) p JOIN ({FACILITY_WEATHER_HOURLY_SQL}) w
+  ON p.facility_id = w.facility_id AND p.time_window = w.time_window"""

@@ -21,6 +21,7 @@ QUALITY_QUERIES = [
     ("facility_power_temp_correlation", quality.FACILITY_POWER_TEMP_CORRELATION_SQL),
     ("rack_outage_hours", quality.RACK_OUTAGE_HOURS_SQL),
     ("sensor_unit_mismatches", quality.SENSOR_UNIT_MISMATCHES_SQL),
+    ("facility_cooling_vs_weather", quality.FACILITY_COOLING_VS_WEATHER_SQL),
 ]
 
 

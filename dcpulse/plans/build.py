@@ -218,12 +218,21 @@ def refresh_late_data(
     for feed, rows in new_rows.items():
         land_raw_payloads(rows, root, feed)
     stored = read_dimensions(spark, root)
-    new_sensors = silver.silver_sensor_readings(spread(new_rows["sensor"]), profile)
-    new_power = silver.silver_power_data(spread(new_rows["power"]))
-    for feed, df in (("sensor", new_sensors), ("power", new_power),
-                     ("facility", silver.silver_facility_readings(spread(new_rows["facility"])))):
-        append_silver(df, root, SILVER_TABLES[feed])
-    incremental.apply_batch(spark, partial_store(root), root, 1, new_sensors, new_power,
+    # Type the new rows once into a staging folder; both the silver append
+    # and the batch's partials read the typed rows from there.
+    staging = table_path(root, "staging", "late_batch_1")
+    typed = {
+        "sensor": silver.silver_sensor_readings(spread(new_rows["sensor"]), profile),
+        "power": silver.silver_power_data(spread(new_rows["power"])),
+        "facility": silver.silver_facility_readings(spread(new_rows["facility"])),
+    }
+    staged = {}
+    for feed, df in typed.items():
+        path = f"{staging}/{SILVER_TABLES[feed]}"
+        df.write.mode("overwrite").parquet(path)
+        staged[feed] = spark.read.schema(", ".join(f"{c} {t}" for c, t in df.dtypes)).parquet(path)
+        append_silver(staged[feed], root, SILVER_TABLES[feed])
+    incremental.apply_batch(spark, partial_store(root), root, 1, staged["sensor"], staged["power"],
                             stored["dim_rack"], stored["dim_facility"], profile)
     return incremental.read_gold(spark, root, "datacenter_efficiency")
 

@@ -58,26 +58,32 @@ def _stored(df: DataFrame) -> DataFrame:
 
 
 def silver_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed sensor readings whose status is exactly 'Normal', with the status column."""
     return _sensors(spark, data_dir, silver.DEPLOY)
 
 
 def silver_sensor_readings_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed sensor readings of every status, without the status column."""
     return _sensors(spark, data_dir, silver.REFRESH)
 
 
 def silver_power_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed power readings, the time read from timestamp_ms or else the meters' ISO text."""
     return _power(spark, data_dir)
 
 
 def silver_power_data_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed power readings with the time read only from timestamp_ms."""
     return silver.silver_power_data_as_written(read_feed(spark, data_dir, "power"))
 
 
 def silver_facility_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed facility weather and grid-status readings."""
     return silver.silver_facility_readings(read_feed(spark, data_dir, "facility"))
 
 
 def quarantine_bad_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows of all three feeds that are not one JSON object, with the reason."""
     return silver.quarantine_bad_payloads(_feeds(spark, data_dir))
 
 
@@ -104,44 +110,54 @@ def _facility_with_datacenter(spark, d) -> DataFrame:
 
 
 def rack_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly rack temperature, humidity, power, cooling, PUE and efficiency (deploy profile)."""
     return _rack_performance(spark, data_dir, silver.DEPLOY)
 
 
 def rack_performance_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly rack metrics over sensor readings of every status (refresh profile)."""
     return _rack_performance(spark, data_dir, silver.REFRESH)
 
 
 def rack_performance_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole rack performance table, newest hour first."""
     return views.order_by_time(_rack_performance(spark, data_dir), True, "facility_id", "rack_id")
 
 
 def facility_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly facility power weighted by the sensor fan-out, temperature, racks and PUE (deploy)."""
     return _facility_summary(spark, data_dir, silver.DEPLOY)
 
 
 def facility_summary_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly facility summary with power as mean power times active racks (refresh)."""
     return _facility_summary(spark, data_dir, silver.REFRESH)
 
 
 def datacenter_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily datacenter power, IT load, cooling, PUE and efficiency."""
     return _datacenter_efficiency(spark, data_dir)
 
 
 def rack_hour_type_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rack and hour: reading count and the mean of each reading type."""
     return gold.rack_hour_type_means(_sensors(spark, data_dir))
 
 
 def active_racks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact number of racks reporting power per facility and hour."""
     return gold.active_racks(_power(spark, data_dir), _dim(spark, data_dir, "dim_rack"),
                              _dim(spark, data_dir, "dim_facility"))
 
 
 def facility_power_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly facility power and cooling summed once per reading, with PUE."""
     return gold.facility_power_hourly(_power(spark, data_dir), _dim(spark, data_dir, "dim_rack"),
                                       _dim(spark, data_dir, "dim_facility"))
 
 
 def facility_with_datacenter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facility summary rows with their datacenter, oldest first."""
     return _facility_with_datacenter(spark, data_dir)
 
 
@@ -149,10 +165,12 @@ def facility_with_datacenter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def datacenter_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Datacenters offered by the datacenter view."""
     return views.datacenter_options(_datacenter_efficiency(spark, data_dir))
 
 
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last date of each gold table."""
     return views.date_bounds_table({
         "rack_performance": _rack_performance(spark, data_dir),
         "facility_summary": _facility_summary(spark, data_dir),
@@ -161,22 +179,27 @@ def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def datacenter_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline datacenter numbers over the default selection."""
     return views.datacenter_kpis(_stored(_datacenter_efficiency(spark, data_dir)))
 
 
 def datacenter_power_cooling_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily power and cooling per datacenter over the default selection."""
     return views.datacenter_power_cooling_trend(_stored(_datacenter_efficiency(spark, data_dir)))
 
 
 def datacenter_efficiency_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily efficiency per datacenter over the default selection."""
     return views.datacenter_efficiency_trend(_stored(_datacenter_efficiency(spark, data_dir)))
 
 
 def datacenter_avg_pue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean daily PUE per datacenter over the default selection."""
     return views.datacenter_avg_pue(_stored(_datacenter_efficiency(spark, data_dir)))
 
 
 def datacenter_tab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every panel of the datacenter view, as long rows."""
     return views.datacenter_tab(_stored(_datacenter_efficiency(spark, data_dir)))
 
 
@@ -188,54 +211,67 @@ def _fwd(spark, d) -> DataFrame:
 
 
 def facility_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Datacenter and facility pairs offered by the facility view."""
     return views.facility_options(_facility_with_datacenter(spark, data_dir))
 
 
 def facility_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-facility totals and means over the default scope and dates."""
     return views.facility_performance(_fwd(spark, data_dir))
 
 
 def facility_power_per_rack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly facility rows with power per active rack."""
     return views.facility_power_per_rack(_fwd(spark, data_dir))
 
 
 def facility_rack_power_temp_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly power per rack and mean temperature per facility."""
     return views.facility_rack_power_temp_trend(_fwd(spark, data_dir))
 
 
 def facility_power_temp_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly total power and mean temperature per facility, whole summary."""
     return views.facility_power_temp_trend(_facility_summary(spark, data_dir))
 
 
 def facility_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Means of power, temperature, PUE and active racks over the whole summary."""
     return views.facility_kpis(_facility_summary(spark, data_dir))
 
 
 def facility_avg_pue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean hourly PUE per facility over the default scope and dates."""
     return views.facility_avg_pue(_fwd(spark, data_dir))
 
 
 def facility_pue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facilities ranked by mean PUE, most efficient first."""
     return views.facility_pue_ranking(_fwd(spark, data_dir))
 
 
 def pue_vs_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each facility's mean PUE flagged against the 1.5 target."""
     return views.pue_vs_target(_fwd(spark, data_dir))
 
 
 def pue_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each facility's mean PUE with its efficiency band."""
     return views.pue_rating(_fwd(spark, data_dir))
 
 
 def facility_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 newest facility-hours with datacenter and power per rack."""
     return views.facility_latest(_fwd(spark, data_dir))
 
 
 def facility_chart_extents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Padded axis ranges of facility power per rack and temperature."""
     return views.facility_chart_extents(_fwd(spark, data_dir))
 
 
 def facility_tab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every panel of the facility view, as long rows."""
     return views.facility_tab(_fwd(spark, data_dir))
 
 
@@ -247,40 +283,49 @@ def _rp(spark, d, profile=silver.DEPLOY) -> DataFrame:
 
 
 def rack_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rack-hours hotter than 41 C or below 0.69 efficiency, newest first."""
     return views.rack_alerts(_rp(spark, data_dir))
 
 
 def broken_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rack-hours with a zero mean temperature, power, efficiency or PUE (refresh profile)."""
     return views.broken_sensors(_rp(spark, data_dir, silver.REFRESH))
 
 
 def rack_facility_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facilities offered by the rack view after its date filter."""
     return views.rack_facility_options(_rp(spark, data_dir))
 
 
 def rack_temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly mean temperature per rack."""
     return views.rack_temperature_trend(_rp(spark, data_dir))
 
 
 def rack_efficiency_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly efficiency per rack."""
     return views.rack_efficiency_trend(_rp(spark, data_dir))
 
 
 def rack_chart_extents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Padded axis ranges of rack temperature and efficiency."""
     return views.rack_chart_extents(_rp(spark, data_dir))
 
 
 def selection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of alerts, broken-sensor rows and facilities selected."""
     rp = _rp(spark, data_dir)
     start, end = views.date_bounds(rp)
     return views.selection_counts(rp, _rp(spark, data_dir, silver.REFRESH), _fwd(spark, data_dir), start, end)
 
 
 def rack_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rack-hours far hotter than the other racks of their facility in the same hour."""
     return views.rack_hot_spots(_rack_performance(spark, data_dir))
 
 
 def rack_tab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every panel of the rack view, as long rows."""
     return views.rack_tab(_rp(spark, data_dir), _rp(spark, data_dir, silver.REFRESH))
 
 
@@ -288,23 +333,28 @@ def rack_tab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duplicate or NULL primary keys and orphan foreign keys of the dimensions."""
     return dimensions.check_keys(_dims(spark, data_dir))
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and expected key: rows present with the right type, missing, null or mistyped."""
     return quality.payload_field_profile(_feeds(spark, data_dir))
 
 
 def duplicate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw texts received more than once per feed, with their copies."""
     return quality.duplicate_payloads(_feeds(spark, data_dir))
 
 
 def unknown_rack_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings whose rack id is NULL or unknown to the rack dimension."""
     return quality.unknown_rack_readings(_sensors(spark, data_dir, silver.REFRESH), _power(spark, data_dir),
                                          _dim(spark, data_dir, "dim_rack"))
 
 
 def feed_time_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed: object rows, rows without a time, first and last event."""
     return quality.feed_time_coverage({
         "sensor": _sensors(spark, data_dir, silver.REFRESH),
         "power": _power(spark, data_dir),
@@ -313,23 +363,28 @@ def feed_time_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def power_reading_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rack: readings whose current can be checked and those that disagree."""
     return quality.power_reading_consistency(_power(spark, data_dir))
 
 
 def sensor_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sensor readings per rack by exact status."""
     return quality.sensor_status_summary(silver.sensor_readings_with_status(read_feed(spark, data_dir, "sensor")))
 
 
 def facility_weather_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly outside weather and grid status per facility."""
     return quality.facility_weather_hourly(silver.silver_facility_readings(read_feed(spark, data_dir, "facility")))
 
 
 def heat_alert_pue_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per facility: hourly PUE in heat-alert hours against the other hours."""
     weather = quality.facility_weather_hourly(silver.silver_facility_readings(read_feed(spark, data_dir, "facility")))
     return quality.heat_alert_pue_comparison(_facility_summary(spark, data_dir), weather)
 
 
 def facility_cooling_vs_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each facility-hour's cooling share of power next to outside weather."""
     power = gold.facility_power_hourly(_power(spark, data_dir), _dim(spark, data_dir, "dim_rack"),
                                        _dim(spark, data_dir, "dim_facility"))
     weather = quality.facility_weather_hourly(silver.silver_facility_readings(read_feed(spark, data_dir, "facility")))
@@ -337,30 +392,37 @@ def facility_cooling_vs_weather(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def rack_capacity_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly rack power as a share of rated capacity."""
     return quality.rack_capacity_utilization(_rack_performance(spark, data_dir), _dim(spark, data_dir, "dim_rack"))
 
 
 def facility_power_temp_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of hourly facility power and temperature."""
     return quality.facility_power_temp_correlation(_facility_summary(spark, data_dir))
 
 
 def rack_outage_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rack-hours in which every sensor reading is Offline."""
     return quality.rack_outage_hours(silver.sensor_readings_with_status(read_feed(spark, data_dir, "sensor")))
 
 
 def sensor_unit_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings whose unit does not match their type."""
     return quality.sensor_unit_mismatches(_sensors(spark, data_dir, silver.REFRESH))
 
 
 def approx_rack_temp_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate daily median, 95th and 99th percentile of rack temperatures."""
     return approx.approx_rack_temp_quantiles(_sensors(spark, data_dir), _dim(spark, data_dir, "dim_rack"))
 
 
 def approx_distinct_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed: row count and estimated distinct raw texts."""
     return approx.approx_distinct_payloads(_feeds(spark, data_dir))
 
 
 def approx_active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct sensors reporting per facility and day."""
     return approx.approx_active_sensors(_sensors(spark, data_dir, silver.REFRESH), _dim(spark, data_dir, "dim_rack"))
 
 
@@ -368,16 +430,19 @@ def approx_active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_raw_payloads(spark: SparkSession, data_dir: str, feed: str = "sensor") -> DataFrame:
+    """Land one feed (default: sensor) unchanged into a fresh bronze table and return it."""
     root = work_root(spark, "land")
     return build.land_raw_payloads(read_feed(spark, data_dir, feed), root, feed)
 
 
 def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the four dimension tables to a fresh root and return their row counts."""
     root = work_root(spark, "dimensions")
     return build.load_dimensions(_dims(spark, data_dir), root)
 
 
 def deploy_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build bronze, silver, dimensions and gold in a fresh root; return the 13 tables' row counts."""
     root = work_root(spark, "deploy")
     return build.deploy_build(spark, _feeds(spark, data_dir), _dims(spark, data_dir), root)
 
@@ -436,40 +501,48 @@ def _run_streams(spark, data_dir, feeds, profile=silver.DEPLOY, gold_stream=True
 
 
 def stream_silver_sensor(spark: SparkSession, data_dir: str, profile: str = silver.DEPLOY) -> DataFrame:
+    """Stream the sensor feed, arriving in row-order slices, into its silver table."""
     root = _run_streams(spark, data_dir, ("sensor",), profile, gold_stream=False)
     return live.read_live_silver(spark, root, "sensor")
 
 
 def stream_silver_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the power feed, arriving in row-order slices, into its silver table."""
     root = _run_streams(spark, data_dir, ("power",), gold_stream=False)
     return live.read_live_silver(spark, root, "power")
 
 
 def stream_silver_facility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the facility feed, arriving in row-order slices, into its silver table."""
     root = _run_streams(spark, data_dir, ("facility",), gold_stream=False)
     return live.read_live_silver(spark, root, "facility")
 
 
 def stream_rack_performance(spark: SparkSession, data_dir: str, profile: str = silver.DEPLOY) -> DataFrame:
+    """Keep rack performance current over streamed sensor and power slices."""
     root = _run_streams(spark, data_dir, ("sensor", "power"), profile)
     return incremental.read_gold(spark, root, "rack_performance")
 
 
 def stream_facility_summary(spark: SparkSession, data_dir: str, profile: str = silver.DEPLOY) -> DataFrame:
+    """Keep the facility summary current over streamed sensor and power slices."""
     root = _run_streams(spark, data_dir, ("sensor", "power"), profile)
     return incremental.read_gold(spark, root, "facility_summary")
 
 
 def stream_datacenter_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep datacenter efficiency current over streamed power slices."""
     root = _run_streams(spark, data_dir, ("power",))
     return incremental.read_gold(spark, root, "datacenter_efficiency")
 
 
 def stream_rack_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rack alerts read from the streamed rack performance table."""
     root = _run_streams(spark, data_dir, ("sensor", "power"), silver.DEPLOY)
     return views.alert_rows(incremental.read_gold(spark, root, "rack_performance"))
 
 
 def stream_broken_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Broken-sensor rack-hours read from the streamed refresh-profile table."""
     root = _run_streams(spark, data_dir, ("sensor", "power"), silver.REFRESH)
     return views.broken_rows(incremental.read_gold(spark, root, "rack_performance"))

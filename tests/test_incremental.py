@@ -111,3 +111,19 @@ def test_compaction_keeps_results_and_ignores_replays(spark, small):
     incremental.apply_batch(spark, store, root, 1, None, silver.silver_power_data(batches[1]),
                             dims["dim_rack"], dims["dim_facility"], compact_every=2)
     assert_matches_sql(incremental.read_gold(spark, root, "datacenter_efficiency"), small, gold.DATACENTER_EFFICIENCY_SQL)
+
+
+def test_deployed_tables_equal_their_queries(spark, small):
+    from dcpulse.sources.tables import scan_table
+
+    feeds, dims = _inputs(spark, small)
+    root = tempfile.mkdtemp(prefix="deployed-")
+    build.deploy_build(spark, feeds, dims, root)
+    assert_matches_sql(build.read_silver(spark, root, "sensor"), small, silver.SILVER_SENSOR_READINGS_SQL)
+    assert_matches_sql(build.read_silver(spark, root, "power"), small, silver.SILVER_POWER_DATA_SQL)
+    assert_matches_sql(build.read_silver(spark, root, "facility"), small, silver.SILVER_FACILITY_READINGS_SQL)
+    assert_matches_sql(scan_table(spark, root, "quarantine", build.QUARANTINE), small, silver.QUARANTINE_BAD_PAYLOADS_SQL)
+    assert_matches_sql(incremental.read_gold(spark, root, "rack_performance"), small, gold.RACK_PERFORMANCE_SQL)
+    assert_matches_sql(incremental.read_gold(spark, root, "facility_summary"), small, gold.FACILITY_SUMMARY_SQL)
+    assert_matches_sql(incremental.read_gold(spark, root, "datacenter_efficiency"), small, gold.DATACENTER_EFFICIENCY_SQL)
+    assert_matches_sql(build.read_bronze(spark, root, "sensor"), small, "SELECT raw_payload FROM sensor_raw")

@@ -143,3 +143,13 @@ def test_gold_plans_join_partials_not_readings(spark, sf01, capsys):
     # Both sides are aggregated before the one join between them.
     assert plan.count("SortMergeJoin") + plan.count("ShuffledHashJoin") <= 1
     assert plan.count("HashAggregate") >= 4
+
+
+def test_buckets_are_utc_whatever_the_session_zone(spark, sf01):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert_matches_sql(jobs.datacenter_efficiency(spark, sf01), sf01, gold.DATACENTER_EFFICIENCY_SQL)
+        assert_matches_sql(jobs.rack_performance(spark, sf01), sf01, gold.RACK_PERFORMANCE_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

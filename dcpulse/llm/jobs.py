@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dcpulse.llm import decontamination, language, mixing, secrets, sharding, simhash, tokens, toxicity, urls
+from dcpulse.llm import decontamination, embeddings, language, mixing, secrets, sharding, simhash, tokens, toxicity, urls
 from dcpulse.llm.folds import fold, held_out
 from dcpulse.sources.tables import read_input
 
@@ -81,3 +81,8 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to read each web page, by rules for its address or else by the list of unwanted hosts."""
     pages = urls.with_host_and_path(read_input(spark, data_dir, "pages").select("page_id", "url"))
     return urls.judge(pages, urls.hosts_named(pages)).select("page_id", "host", "path", "rule", "verdict", "listed")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of near copies of each embedding with the same label, and the group they form."""
+    return embeddings.near_duplicate_vectors(read_input(spark, data_dir, "embeddings"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,7 @@ BLOCK_ROWS, SEARCHED_ROWS = 1000, 128
 CENTRE_NUMBERS = 1 << 21
 #: Shards that hold each vector at first, vectors whose links an audit counts, and the share that must be found.
 OVERLAP, AUDITED, LEAST_RECALL = 2, 200, 0.98
-#: Cosines closer than this count as equal where nodes are compared.
+#: Cosines closer than this count as equal where a search looks for nearer nodes.
 _TIE = 1e-12
 
 
@@ -95,7 +96,7 @@ def pruned_neighbours(units: np.ndarray) -> list[np.ndarray]:
         rows, nearest, open_ = rows[left], nearest[left], open_[left]
         for row, other in zip(rows, nearest):
             found[row].append(other)
-        open_[cosine[nearest] >= open_ - _TIE] = -np.inf
+        open_[cosine[nearest] > open_] = -np.inf
         open_[np.arange(len(rows)), nearest] = -np.inf
     return [np.array(x, "int64") for x in found]
 
@@ -209,26 +210,25 @@ def find_links(nodes: DataFrame, least: float) -> DataFrame:
 
 
 def audited_recall(nodes: DataFrame, links: DataFrame, least: float, seed: int = 3) -> float:
-    """Share of the links of about ``AUDITED`` nodes that were found, by comparing these with all nodes."""
+    """Share of its links that was found for a node, on average over the linked ones of about ``AUDITED`` nodes compared with all."""
     total = nodes.count()
     drawn = F.shiftrightunsigned(F.xxhash64("node", F.lit(seed)), 11) / float(1 << 53) < AUDITED / max(1, total)
-    sample = nodes.where(drawn)
-    known = {space: (rows["node"].to_numpy(), np.stack(rows["unit"].to_list())) for space, rows in sample.select("space", "node", "unit").toPandas().groupby("space")}
+    sample = nodes.where(drawn).select("space", "node", "unit").toPandas()
+    known = {space: (rows["node"].to_numpy(), np.stack(rows["unit"].to_list())) for space, rows in sample.groupby("space")}
     held = nodes.sparkSession.sparkContext.broadcast(known)
 
-    @F.pandas_udf("long")
-    def matches(space: pd.Series, node: pd.Series, unit: pd.Series) -> pd.Series:
-        found = pd.Series(0, index=space.index)
-        for name, rows in unit.groupby(space):
-            if name in held.value:
-                other, units = held.value[name]
-                near = (np.stack(rows.to_list()) @ units.T >= least) & (node[rows.index].to_numpy()[:, None] != other)
-                found[rows.index] = near.sum(1)
-        return found
-
-    there = nodes.select((matches("space", "node", "unit") * F.col("copies")).alias("n")).agg(F.sum("n")).first()[0] or 0
-    found = links.join(sample.select("node"), "node", "left_semi").agg(F.sum("links")).first()[0] or 0
-    return found / there if there else 1.0
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for space, rows in batch.groupby("space"):
+                if space in held.value:
+                    audited, units = held.value[space]
+                    near = (np.stack(rows["unit"].to_list()) @ units.T >= least) & (rows["node"].to_numpy()[:, None] != audited)
+                    yield pd.DataFrame({"node": audited, "there": rows["copies"].to_numpy() @ near})
+
+    there = nodes.select("space", "node", "unit", "copies").mapInPandas(compare, "node long, there long").groupBy("node").agg(F.sum("there").alias("there"))
+    found = links.groupBy("node").agg(F.sum("links").alias("found"))
+    shares = there.where("there > 0").join(found, "node", "left").select((F.coalesce("found", F.lit(0)) / F.col("there")).alias("share"))
+    return shares.agg(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0]
 
 
 def near_duplicate_vectors(

@@ -14,7 +14,7 @@ UNDETERMINED = "und"
 #: Slots that subwords hash into, and the length of their embeddings.
 SLOTS, WIDTH = 8192, 16
 #: Labelled documents drawn for each language, at most and on average, to train and calibrate on.
-DOCUMENTS_PER_LANGUAGE = 1500
+DOCUMENTS_PER_LANGUAGE = 400
 #: Share of rightly labelled calibration documents that rejection may cost.
 RIGHT_REJECTED = 0.0005
 

@@ -18,16 +18,20 @@ Field rules shared by every feed:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import re
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A JSON number as rendered by a VARIANT cast to string, or a quoted decimal.
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
+NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
 # An integer, plain or quoted.
-WHOLE_NUMBER_PATTERN = r"^-?[0-9]{1,18}$"
+WHOLE_NUMBER_PATTERN = r"^-?[0-9]+\z"
 # ISO-8601 wall-clock time in UTC: date, 'T' or one space, time, an optional
 # fraction of 1 to 6 digits and an optional trailing 'Z'.
-ISO_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z?$"
+ISO_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z?\z"
+# Epoch milliseconds of the years 1 to 9999, which timestamps can hold.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 # Reasons a raw text is turned away before the silver layer.
 NOT_JSON = "not_json"
@@ -38,36 +42,28 @@ _JSON_SPACE = " \t\n\r"
 
 
 def parse_payload(raw: Column | str) -> Column:
-    """Parse a JSON text into a VARIANT; NULL when the text is not valid JSON."""
+    """Parse a text into a VARIANT array of its JSON value and the text's hash; NULL when it is not valid JSON.
+
+    The parser stops after the first complete value. With the hash behind it and
+    brackets around both, text that trails the value can't go unnoticed:
+    see :func:`reject_reason`. Fields are read with the functions below.
+    """
     raw = F.col(raw) if isinstance(raw, str) else raw
-    return F.try_parse_json(raw)
+    return F.try_parse_json(F.concat(F.lit("["), raw, F.lit(","), F.xxhash64(raw).cast("string"), F.lit("]")))
 
 
-def _edges(raw: Column) -> tuple[Column, Column]:
-    """First and last non-white-space character; trims a copy only when an edge is white space."""
-    space = F.lit(_JSON_SPACE)
-    head, tail = raw.substr(1, 1), F.right(raw, F.lit(1))
-    blank = [" ", "\t", "\n", "\r"]
-    first = F.when(head.isin(blank), F.ltrim(raw, space).substr(1, 1)).otherwise(head)
-    last = F.when(tail.isin(blank), F.right(F.rtrim(raw, space), F.lit(1))).otherwise(tail)
-    return first, last
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let objects that repeat a key parse, as JSON allows; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def reject_reason(raw: Column | str, v: Column | None = None) -> Column:
-    """'not_json', 'not_object', or NULL for a text that is a JSON object.
-
-    Spark's parser stops after the first complete value, so a container whose
-    last character does not close its first one (text trailing the value) is
-    also reported as not JSON.
-    """
+    """'not_json', 'not_object', or NULL for a text that is one JSON object."""
     raw = F.col(raw) if isinstance(raw, str) else raw
     v = parse_payload(raw) if v is None else v
-    first, last = _edges(raw)
-    unclosed = ((first == "{") & (last != "}")) | ((first == "[") & (last != "]"))
-    return (
-        F.when(v.isNull() | unclosed, F.lit(NOT_JSON))
-        .when(first != "{", F.lit(NOT_OBJECT))
-    )
+    complete = F.coalesce(F.try_variant_get(v, "$[1]", "bigint") == F.xxhash64(raw), F.lit(False))
+    opens = raw.startswith("{") | F.ltrim(raw, F.lit(_JSON_SPACE)).startswith("{")
+    return F.when(~complete, F.lit(NOT_JSON)).when(~opens, F.lit(NOT_OBJECT))
 
 
 def is_object(raw: Column | str, v: Column | None = None) -> Column:
@@ -76,7 +72,8 @@ def is_object(raw: Column | str, v: Column | None = None) -> Column:
 
 
 def json_path(key: str) -> str:
-    return "$." + key if key.isidentifier() else '$["' + key + '"]'
+    """Where a parsed payload holds a key of its object."""
+    return "$[0]." + key if key.isidentifier() else '$[0]["' + key + '"]'
 
 
 def field_string(v: Column, key: str) -> Column:
@@ -84,20 +81,26 @@ def field_string(v: Column, key: str) -> Column:
     return F.try_variant_get(v, json_path(key), "string")
 
 
-def text_from_string(s: Column, v: Column, key: str) -> Column:
-    """Apply the text rule to a field's string form ``s``: arrays and objects give NULL.
+def text_from_string(s: Column, v: Column, key: str, raw: Column) -> Column:
+    """Apply the text rule to a field's string form ``s``: arrays and objects give NULL, numbers their JSON text.
 
-    Only values whose text opens like a container pay for the type check.
+    A VARIANT keeps a number's value but not how it was written (``1.50``), so
+    that is looked up in the raw text. Only values that look like a number or a
+    container pay for the type check.
     """
-    nested = s.substr(1, 1).isin("{", "[") & F.schema_of_variant(
-        F.variant_get(v, json_path(key), "variant")
-    ).rlike("^(OBJECT|ARRAY)")
-    return F.when(nested, F.lit(None).cast("string")).otherwise(s)
+    kind = F.schema_of_variant(F.variant_get(v, json_path(key), "variant"))
+    written = F.regexp_extract_all(raw, F.lit(rf'"{re.escape(key)}"\s*:\s*(-?[0-9][-+.0-9eE]*)'), F.lit(1))
+    same = F.filter(written, lambda number: number.try_cast("double") == s.try_cast("double"))
+    return (
+        F.when(s.substr(1, 1).isin("{", "[") & kind.rlike("^(OBJECT|ARRAY)"), F.lit(None).cast("string"))
+        .when(s.rlike(NUMBER_PATTERN) & kind.rlike("^(DECIMAL|DOUBLE)"), F.coalesce(F.try_element_at(same, F.lit(-1)), s))
+        .otherwise(s)
+    )
 
 
-def field_text(v: Column, key: str) -> Column:
+def field_text(v: Column, key: str, raw: Column | str = "raw_payload") -> Column:
     """A field as text: strings exactly, numbers and booleans as JSON text."""
-    return text_from_string(field_string(v, key), v, key)
+    return text_from_string(field_string(v, key), v, key, F.col(raw) if isinstance(raw, str) else raw)
 
 
 def number_from_string(s: Column) -> Column:
@@ -121,8 +124,8 @@ def field_whole_number(v: Column, key: str) -> Column:
 
 
 def epoch_ms_to_timestamp(ms: Column) -> Column:
-    """Epoch milliseconds (UTC) to a timestamp; small values are taken literally."""
-    return F.timestamp_millis(ms)
+    """Epoch milliseconds (UTC) to a timestamp; small values are taken literally, those beyond the year 9999 give NULL."""
+    return F.when(ms.between(FIRST_MS, LAST_MS), F.timestamp_millis(ms))
 
 
 def iso_utc_timestamp(text: Column) -> Column:

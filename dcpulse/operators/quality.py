@@ -41,7 +41,8 @@ EXPECTED_FIELDS = {
         ("external_temp_c", "number"), ("external_humidity", "number"), ("timestamp_ms", "integer"),
     ],
 }
-_INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,0\))$"
+# A number written without fraction or exponent parses as BIGINT, or beyond that as a long DECIMAL; ``5.0`` as a short one.
+_INTEGER_TYPES = r"^(BIGINT|DECIMAL\((19|[23][0-9]),0\))$"
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\([0-9]+,[0-9]+\))$"
 
 STATUSES = [("normal_rows", "Normal"), ("warning_rows", "WARNING"), ("fault_rows", "FAULT"),
@@ -117,22 +118,10 @@ def _tagged(feeds: dict[str, DataFrame]) -> DataFrame:
 def duplicate_payloads(feeds: dict[str, DataFrame]) -> DataFrame:
     """Raw texts received two or more times in a feed, byte for byte, with their copies.
 
-    Grouping by the text itself would push every raw text through the
-    shuffle. Instead a 96-bit fingerprint (xxhash64 and murmur3) is counted
-    first, which moves a few bytes per row; only rows whose fingerprint occurs
-    more than once are then grouped by their exact text, so two texts that
-    happened to share a fingerprint are still told apart.
+    One scan and one aggregate: copies are counted before the shuffle, so a text
+    sent very often costs one row per task.
     """
-    tagged = _tagged(feeds).select(
-        "feed", "raw_payload",
-        F.xxhash64("raw_payload").alias("_h1"), F.hash("raw_payload").alias("_h2"),
-    )
-    repeated = (
-        tagged.groupBy("feed", "_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1).drop("_n")
-    )
-    candidates = lookup(tagged, repeated, ["feed", "_h1", "_h2"], "left_semi")
-    counted = candidates.groupBy("feed", "raw_payload").agg(F.count(F.lit(1)).alias("copies"))
+    counted = _tagged(feeds).groupBy("feed", "raw_payload").agg(F.count(F.lit(1)).alias("copies"))
     return counted.where(F.col("copies") > 1)
 
 
@@ -321,7 +310,8 @@ def _sql_field_state(key: str, kind: str) -> str:
         "number": f"{t} IN ('BIGINT', 'UBIGINT', 'DOUBLE')",
         "integer": f"{t} IN ('BIGINT', 'UBIGINT')",
         "iso_time": f"{t} = 'VARCHAR' AND regexp_full_match(json_extract_string(r, '$.{key}'), "
-                    f"'{ISO_TIME_PATTERN[1:-1]}') AND TRY_CAST(replace(rtrim(json_extract_string(r, '$.{key}'), 'Z'), "
+                    r"'[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z?') "
+                    f"AND TRY_CAST(replace(rtrim(json_extract_string(r, '$.{key}'), 'Z'), "
                     f"'T', ' ') AS TIMESTAMP) IS NOT NULL",
     }[kind]
     return (f"CASE WHEN {t} IS NULL THEN 'missing' WHEN {t} = 'NULL' THEN 'null' "

@@ -24,9 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dcpulse.functions.payload import (
-    ISO_TIME_PATTERN,
-    NUMBER_PATTERN,
-    WHOLE_NUMBER_PATTERN,
+    accept_repeated_keys,
     epoch_ms_to_timestamp,
     field_string,
     is_object,
@@ -67,10 +65,13 @@ def parsed_objects(raw: DataFrame) -> DataFrame:
     and every later field read use that one parse: Catalyst cannot push a
     filter on ``payload`` below the generator and re-parse the text there.
     """
-    parsed = raw.select(
-        "raw_payload", F.explode(F.array(parse_payload("raw_payload"))).alias("payload")
-    )
-    return parsed.where(is_object(F.col("raw_payload"), F.col("payload")))
+    return parsed(raw).where(is_object(F.col("raw_payload"), F.col("payload")))
+
+
+def parsed(raw: DataFrame) -> DataFrame:
+    """All rows of a raw feed with the parsed VARIANT as ``payload``."""
+    accept_repeated_keys(raw.sparkSession)
+    return raw.select("raw_payload", F.explode(F.array(parse_payload("raw_payload"))).alias("payload"))
 
 
 # Fields of each feed in output order: payload key, reading rule, output column.
@@ -92,26 +93,31 @@ FACILITY_FIELDS = [
 
 
 def typed_fields(raw: DataFrame, fields: list[tuple[str, str, str]]) -> DataFrame:
-    """Object rows of a raw feed with each field read by its rule.
+    """Object rows of a raw feed with each field read by its rule."""
+    return with_fields(parsed_objects(raw), fields).drop("raw_payload", "payload")
+
+
+def with_fields(rows: DataFrame, fields: list[tuple[str, str, str]]) -> DataFrame:
+    """Add each field of the parsed ``payload``, read by its rule.
 
     Each field's string form is extracted once in its own projection; the
     text, number and epoch-time rules then work on that column, so no rule
     reads the VARIANT twice.
     """
     p = F.col("payload")
-    strings = parsed_objects(raw).select(
-        "payload", *[field_string(p, key).alias(f"_s_{i}") for i, (key, _, _) in enumerate(fields)]
+    strings = rows.select(
+        "raw_payload", "payload", *[field_string(p, key).alias(f"_s_{i}") for i, (key, _, _) in enumerate(fields)]
     )
     out = []
     for i, (key, rule, name) in enumerate(fields):
         s = F.col(f"_s_{i}")
         if rule == "text":
-            out.append(text_from_string(s, p, key).alias(name))
+            out.append(text_from_string(s, p, key, F.col("raw_payload")).alias(name))
         elif rule == "number":
             out.append(number_from_string(s).alias(name))
         else:
             out.append(epoch_ms_to_timestamp(whole_number_from_string(s)).alias(name))
-    return strings.select(*out)
+    return strings.select("raw_payload", "payload", *out)
 
 
 def silver_sensor_readings(raw: DataFrame, profile: str = DEPLOY) -> DataFrame:
@@ -170,9 +176,8 @@ def quarantine_bad_payloads(feeds: dict[str, DataFrame]) -> DataFrame:
     """
     out = None
     for feed, raw in feeds.items():
-        part = raw.select(
-            F.lit(feed).alias("feed"), "raw_payload", reject_reason("raw_payload").alias("reason")
-        ).where(F.col("reason").isNotNull())
+        reason = reject_reason(F.col("raw_payload"), F.col("payload"))
+        part = parsed(raw).select(F.lit(feed).alias("feed"), "raw_payload", reason.alias("reason")).where(F.col("reason").isNotNull())
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -200,7 +205,7 @@ def sql_number(key: str) -> str:
         f"CASE WHEN json_type(r, '$.{key}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
         f"THEN TRY_CAST(json_extract(r, '$.{key}') AS DOUBLE) "
         f"WHEN json_type(r, '$.{key}') = 'VARCHAR' AND regexp_full_match("
-        f"json_extract_string(r, '$.{key}'), '{NUMBER_PATTERN[1:-1]}') "
+        f"json_extract_string(r, '$.{key}'), '-?[0-9]+(\\.[0-9]+)?([eE][-+]?[0-9]+)?') "
         f"THEN TRY_CAST(json_extract_string(r, '$.{key}') AS DOUBLE) END"
     )
 
@@ -210,7 +215,7 @@ def sql_ms_time(key: str = "timestamp_ms") -> str:
         f"CASE WHEN json_type(r, '$.{key}') IN ('BIGINT', 'UBIGINT') "
         f"THEN TRY_CAST(json_extract(r, '$.{key}') AS BIGINT) "
         f"WHEN json_type(r, '$.{key}') = 'VARCHAR' AND regexp_full_match("
-        f"json_extract_string(r, '$.{key}'), '{WHOLE_NUMBER_PATTERN[1:-1]}') "
+        f"json_extract_string(r, '$.{key}'), '-?[0-9]+') "
         f"THEN TRY_CAST(json_extract_string(r, '$.{key}') AS BIGINT) END"
     )
     return f"make_timestamp(({whole}) * 1000)"
@@ -219,7 +224,7 @@ def sql_ms_time(key: str = "timestamp_ms") -> str:
 def sql_iso_time(key: str = "timestamp") -> str:
     s = sql_text(key)
     return (
-        f"CASE WHEN regexp_full_match({s}, '{ISO_TIME_PATTERN[1:-1]}') "
+        f"CASE WHEN regexp_full_match({s}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?Z?') "
         f"THEN TRY_CAST(replace(rtrim({s}, 'Z'), 'T', ' ') AS TIMESTAMP) END"
     )
 

@@ -137,3 +137,29 @@ def test_wall_clock_and_iso_text_ignore_the_session_zone(spark):
     assert row.iso == "2026-03-10T11:00:37.500000"
     assert row.wc.startswith("2026-03-10 11:00:37.5")
     assert row.hour == "2026-03-10T11:00:00.000000"
+
+
+def test_only_one_complete_value_is_accepted(spark):
+    # Deliberately broken texts: more than one value, stray brackets, and values that are no object.
+    bad = ['{"a":1} {"a":2}', '{"a":1}}', "42 abc", "null x", "[1] [2]", '{"a":1},{"a":2}', '{"a":1}],[2', "1,2", '{"a":01}']
+    raw = spark.createDataFrame([(t,) for t in [*bad, "[1]", '{"rack_id":"R1","rack_id":"R2"}']], "raw_payload string")
+    found = {r.raw_payload: r.reason for r in silver.quarantine_bad_payloads({"power": raw}).collect()}
+    assert found == {**dict.fromkeys(bad, "not_json"), "[1]": "not_object"}
+    assert [r.rack_id for r in silver.silver_power_data(raw).collect()] == ["R2"]
+
+
+def test_numbers_keep_their_text_and_never_stop_a_job(spark):
+    texts = ['{"rack_id":1.50,"x":{"rack_id":9}}', '{"rack_id":1e3,"timestamp_ms":9999999999999999999}',
+             '{"rack_id":"1.50","timestamp_ms":"999999999999999999"}', '{"timestamp_ms":"5\\n"}', '{"rack_id":12,"timestamp_ms":253402300800000}']
+    raw = spark.createDataFrame([(t,) for t in texts], "raw_payload string")
+    rows = silver.silver_power_data(raw).collect()
+    assert [r.rack_id for r in rows] == ["1.50", "1e3", "1.50", None, "12"]
+    assert {r.timestamp for r in rows} == {None}
+
+
+def test_an_integer_has_no_fraction(spark):
+    from dcpulse.operators.quality import payload_field_profile
+
+    raw = spark.createDataFrame([('{"racks_active":5}',), ('{"racks_active":5.0}',), ('{"racks_active":5e0}',), ('{"racks_active":12345678901234567890}',)], "raw_payload string")
+    row = payload_field_profile({"power": raw}).where("field = 'racks_active'").first()
+    assert (row.ok_rows, row.wrong_type_rows) == (2, 2)

@@ -50,9 +50,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     fourth turns their ratios into probabilities, and the fifth is held out.
     """
     docs, labels = read_input(spark, data_dir, "documents"), read_input(spark, data_dir, "labels")
-    model = toxicity.train(docs, labels.where(fold() > 1))
-    known = labels.where(fold() == 1).select("doc_id", "toxic")
-    curve = toxicity.calibrate(toxicity.toxic_ratio(docs.join(known, "doc_id", "left_semi"), model).join(known, "doc_id"))
+    model = toxicity.train(docs.where(fold() > 1), labels)
+    curve = toxicity.calibrate(toxicity.toxic_ratio(docs.where(fold() == 1), model).join(labels.select("doc_id", "toxic"), "doc_id"))
     scored = toxicity.with_score(toxicity.toxic_ratio(docs, model), *curve)
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 

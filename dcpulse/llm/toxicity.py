@@ -5,18 +5,23 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from heapq import nlargest
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from dcpulse.sources.tables import ensure_checkpoint_dir
 
-#: Bytes in the longest n-gram, and what is taken off each count for unseen ones.
-ORDER, DISCOUNT = 6, 0.75
+#: Bytes in the longest n-gram, and in the shorter ones that both classes back off to, one after another.
+ORDER, SHARED_ORDERS = 8, (5, 3, 1)
+#: Taken off counts of 1, 2 and more in favour of unseen n-grams, and off the counts of shorter n-grams.
+DISCOUNTS, SHARED_DISCOUNT = (1.0, 1.1, 1.4), 0.75
+#: A text is as toxic as this many of its most toxic words on average.
+WORDS_COMPARED = 2
 #: Slots of the table that holds the models, whatever the size of the corpus.
 SLOTS = 1 << 21
 #: Bytes added to a word's length, so that very short words need as much evidence as others.
@@ -36,7 +41,7 @@ def _ngrams(word: bytes) -> list[bytes]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """N-grams of the words in a task's documents, counted by class."""
+    """N-grams of the words in a task's documents, counted by class; a word counts once in a document."""
     words = Counter(), Counter()
 
     def counted() -> pa.RecordBatch:
@@ -54,12 +59,39 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
-            words[toxic].update(text.as_py().translate(_LETTER_BYTES).split())
+            words[toxic].update(set(text.as_py().translate(_LETTER_BYTES).split()))
             if len(words[0]) + len(words[1]) > REMEMBERED_WORDS:
                 yield counted()
     yield counted()
 
 
+def _weights(kind: str) -> tuple[Column, Column]:
+    """An n-gram's own probability in a class given its context, and the weight of the shared one."""
+    context, count = Window.partitionBy("context"), F.col(kind)
+    off = F.when(count > 2, DISCOUNTS[2]).when(count > 1, DISCOUNTS[1]).otherwise(DISCOUNTS[0] * count)
+    seen = F.sum(kind).over(context)
+    return (
+        F.when(seen > 0, (count - off) / seen).otherwise(0.0).alias(f"{kind}_own"),
+        F.when(seen > 0, F.sum(off).over(context) / seen).otherwise(1.0).alias(f"{kind}_rest"),
+    )
+
+
+def _shared_probabilities(ngrams: DataFrame) -> DataFrame:
+    """``p`` for each ``end`` of the longest shared order: how many different n-grams it ends, smoothed by shorter ends."""
+    levels = []
+    for length in SHARED_ORDERS:
+        ngrams = ngrams.groupBy(F.substring("ngram", -length, length).alias("ngram")).agg(F.count("*").alias("n")).checkpoint()
+        levels.append((length, ngrams))
+    shared, shorter = None, 0
+    for length, level in reversed(levels):
+        context = Window.partitionBy(F.substring("ngram", 1, length - 1))
+        seen, kinds = F.sum("n").over(context), F.count("*").over(context)
+        level = level.select("ngram", ((F.col("n") - SHARED_DISCOUNT) / seen).alias("own"), (SHARED_DISCOUNT * kinds / seen).alias("rest"))
+        below = level.withColumn("p", F.lit(1 / 256)) if shared is None else level.join(shared, F.substring("ngram", -shorter, shorter) == F.col("end"))
+        shared, shorter = below.select(F.col("ngram").alias("end"), (F.col("own") + F.col("rest") * F.col("p")).alias("p")), length
+    return shared
+
+
 def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic") -> ToxicityModel:
     """Count all labelled documents and compare the two classes' probabilities of every n-gram.
 
@@ -67,59 +99,38 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     ``ORDER`` - 1 before it. Both back off to the same shorter n-grams, counted
     by how many different longer ones they end, so a word that neither class
     knows says nothing about either. What is kept is the log ratio of the two
-    probabilities: of each seen n-gram, and of backing off for each seen
-    context. These go into a table of ``SLOTS`` hashed slots; the most frequent
-    n-gram keeps a slot that several hash to. Documents with a null text or
+    probabilities: of each n-gram seen more than once, and of backing off for
+    each seen context. These go into a table of ``SLOTS`` hashed slots; the most
+    frequent n-gram keeps a slot that several hash to. Documents with a null text or
     label teach nothing; without any of either class all ratios are 0.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     known = labels.where(F.col(toxic).isin(0, 1)).select(F.col(doc_id).alias("id"), F.col(toxic).cast("int").alias("toxic"))
     texts = docs.where(F.col(text).isNotNull()).select(F.col(doc_id).alias("id"), F.col(text).cast("binary").alias("text"))
+    known = known.hint("shuffle_hash")  # whole texts needn't be sorted
     counts = texts.join(known, "id").select("text", "toxic").mapInArrow(_count, "ngram binary, ordinary long, toxic long")
-    top = counts.groupBy("ngram").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).checkpoint()
-    if top.where("ordinary > 0").isEmpty() or top.where("toxic > 0").isEmpty():
+    # Dealt by context once, n-grams can be added up and compared with others of their context in place.
+    counts = counts.withColumn("context", F.substring("ngram", 1, ORDER - 1)).repartition("context")
+    top = counts.groupBy("context", "ngram").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+    weighed = top.select("context", "ngram", "ordinary", "toxic", *_weights("ordinary"), *_weights("toxic")).checkpoint()
+    if weighed.where("ordinary > 0").isEmpty() or weighed.where("toxic > 0").isEmpty():
         return ToxicityModel(np.zeros(SLOTS, "uint32"), np.zeros(SLOTS, "float32"))
 
-    levels = [top]
-    for length in range(ORDER - 1, 0, -1):
-        ends = levels[-1].groupBy(F.substring("ngram", 2, length).alias("ngram")).agg(F.count("*").alias("n"))
-        levels.append(ends.checkpoint())
-    shared = None
-    for length, level in enumerate(reversed(levels[1:]), 1):
-        context = Window.partitionBy(F.substring("ngram", 1, length - 1))
-        seen, kinds = F.sum("n").over(context), F.count("*").over(context)
-        level = level.select("ngram", ((F.col("n") - DISCOUNT) / seen).alias("own"), (DISCOUNT * kinds / seen).alias("rest"))
-        if shared is None:
-            shared = level.select("ngram", (F.col("own") + F.col("rest") / 256).alias("p"))
-        else:
-            shorter = shared.select(F.col("ngram").alias("end"), F.col("p").alias("shorter"))
-            shared = level.join(shorter, F.substring("ngram", 2, length - 1) == F.col("end")).select(
-                "ngram", (F.col("own") + F.col("rest") * F.col("shorter")).alias("p"))
-
-    context = F.substring("ngram", 1, ORDER - 1)
-    over = Window.partitionBy(context)
-    own, rest = {}, {}
-    for kind in ("ordinary", "toxic"):
-        seen = F.sum(kind).over(over)
-        own[kind] = F.when(seen > 0, F.greatest(F.col(kind) - DISCOUNT, F.lit(0)) / seen).otherwise(0.0)
-        rest[kind] = F.when(seen > 0, DISCOUNT * F.count_if(F.col(kind) > 0).over(over) / seen).otherwise(1.0)
-    weighed = top.select(
-        "ngram", context.alias("context"), (F.col("ordinary") + F.col("toxic")).alias("n"),
-        *[x[kind].alias(f"{kind}_{name}") for kind in own for name, x in (("own", own), ("rest", rest))],
-    )
-    ends = shared.select(F.col("ngram").alias("end"), "p")
-    seen = weighed.join(ends, F.substring("ngram", 2, ORDER - 1) == F.col("end")).select(
-        "ngram", "n", F.log((F.col("toxic_own") + F.col("toxic_rest") * F.col("p")) / (F.col("ordinary_own") + F.col("ordinary_rest") * F.col("p"))).alias("ratio"))
+    ends = _shared_probabilities(weighed.select("ngram"))
+    own = weighed.where("toxic_own > 0 or ordinary_own > 0")
+    seen = own.join(ends, F.substring("ngram", -SHARED_ORDERS[0], SHARED_ORDERS[0]) == F.col("end")).select(
+        "ngram", (F.col("ordinary") + F.col("toxic")).alias("n"),
+        F.log((F.col("toxic_own") + F.col("toxic_rest") * F.col("p")) / (F.col("ordinary_own") + F.col("ordinary_rest") * F.col("p"))).alias("ratio"))
     backed_off = weighed.groupBy(F.col("context").alias("ngram")).agg(
-        F.sum("n").alias("n"), F.log(F.first("toxic_rest") / F.first("ordinary_rest")).alias("ratio"))
+        F.sum(F.col("ordinary") + F.col("toxic")).alias("n"), F.log(F.first("toxic_rest") / F.first("ordinary_rest")).alias("ratio")).where("ratio != 0")
     key = F.xxhash64("ngram")
     slots = seen.unionByName(backed_off).select(
         key.bitwiseAND(F.lit(SLOTS - 1)).cast("int").alias("slot"), "n",
         F.struct("n", key.alias("key"), F.col("ratio").cast("float").alias("ratio")).alias("entry"),
     ).groupBy("slot").agg(F.max("entry").alias("entry"))
-    kept = slots.select("slot", F.shiftrightunsigned("entry.key", 32).alias("check"), "entry.ratio").toPandas()
+    kept = slots.select("slot", F.shiftrightunsigned("entry.key", 32).alias("check"), "entry.ratio").toArrow()
     check, ratio = np.zeros(SLOTS, "uint32"), np.zeros(SLOTS, "float32")
-    check[kept["slot"]], ratio[kept["slot"]] = kept["check"], kept["ratio"]
+    check[kept["slot"].to_numpy()], ratio[kept["slot"].to_numpy()] = kept["check"].to_numpy(), kept["ratio"].to_numpy()
     return ToxicityModel(check, ratio)
 
 
@@ -144,21 +155,20 @@ class ToxicityModel:
         return total / (len(word) + LENGTH_PRIOR)
 
     def of_text(self, text: bytes | None) -> float:
-        """The highest length-normalised log ratio of the text's words; 0 without words."""
-        highest, words = 0.0, self.words
+        """Mean of the highest length-normalised log ratios of the text's words; missing and negative ones count 0."""
+        ratios, words = [0.0] * WORDS_COMPARED, self.words
         for word in set(text.translate(_LETTER_BYTES).split()) if text else ():
             ratio = words.get(word)
             if ratio is None:
                 if len(words) >= REMEMBERED_WORDS:
                     words.clear()
                 ratio = words[word] = self._of_word(word)
-            if ratio > highest:
-                highest = ratio
-        return highest
+            ratios.append(ratio)
+        return sum(nlargest(WORDS_COMPARED, ratios)) / WORDS_COMPARED
 
 
 def toxic_ratio(docs: DataFrame, model: ToxicityModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document row: its identifier and ``ratio``, that of its most toxic word.
+    """One row per document row: its identifier and ``ratio``, that of its most toxic words.
 
     A few insults make a long text toxic, so words are compared one by one and
     not averaged over the text. Null and empty texts have ratio 0.
@@ -176,8 +186,8 @@ def calibrate(ratios: DataFrame, toxic: str = "toxic", rounds: int = 60) -> tupl
     """Middle and slope of the logistic curve from ratio to probability, for rows with ``ratio`` and a 0/1 label.
 
     Fitted by Newton's method on at most about ``CALIBRATION_ROWS`` rows, drawn
-    by hash, with both classes weighing the same; a weak prior keeps the curve
-    finite where a class is missing or the classes do not overlap.
+    by hash; a weak prior keeps the curve finite where the classes do not overlap,
+    and a fixed curve is returned where a class is missing.
     """
     rows = ratios.where(F.col(toxic).isin(0, 1)).select("ratio", F.col(toxic).cast("int").alias("toxic"), F.xxhash64("*").alias("key"))
     total = rows.count()
@@ -185,14 +195,13 @@ def calibrate(ratios: DataFrame, toxic: str = "toxic", rounds: int = 60) -> tupl
     x, y = drawn["ratio"].to_numpy("float64"), drawn["toxic"].to_numpy("float64")
     if not 0 < y.sum() < len(y):
         return 1.0, 8.0
-    weight = np.where(y == 1, 0.5 / y.sum(), 0.5 / (len(y) - y.sum())) * 200
-    middle, design = (x[y == 1].mean() + x[y == 0].mean()) / 2, None
+    middle = (x[y == 1].mean() + x[y == 0].mean()) / 2
     design = np.stack([np.ones(len(x)), x - middle], 1)
     beta = np.array([0.0, 1.0])
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(design @ beta, -30, 30)))
-        slope = design.T @ (weight * (p - y)) + beta * [0.01, 0.01]
-        bend = (design * (weight * p * (1 - p))[:, None]).T @ design + np.eye(2) * 0.01
+        slope = design.T @ (p - y) + beta * [0.01, 0.01]
+        bend = (design * (p * (1 - p))[:, None]).T @ design + np.eye(2) * 0.01
         beta = beta - np.clip(np.linalg.solve(bend, slope), -2, 2)
     return float(middle - beta[0] / beta[1]), float(beta[1])
 

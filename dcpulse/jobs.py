@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dcpulse.operators import approx, dimensions, gold, quality, silver, views
-from dcpulse.plans import build, incremental
+from dcpulse.plans import build
 from dcpulse.sources.tables import (
     DIMENSIONS,
     FEEDS,
-    ensure_checkpoint_dir,
     read_dimension,
     read_feed,
+    read_input,
+    store,
     with_row_position,
     work_root,
 )
@@ -48,28 +49,37 @@ def _dim(spark, d, name) -> DataFrame:
     return read_dimension(spark, d, name)
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    """Compute a small gold table once and cut its lineage, as a stored table would be read."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _stored(df: DataFrame, name: str, layer: str = "gold", time_col: str = "time_window") -> DataFrame:
+    """Write a derived table under a fresh root and return it as stored."""
+    return store(df, work_root(df.sparkSession, name), layer, name, time_col)
 
 
 # ------------------------------------------------------------------ silver
 
 
+def _silver_root(spark: SparkSession, data_dir: str, feeds: tuple[str, ...], profile: str = silver.DEPLOY) -> str:
+    """Land feeds in a fresh root and type them into its silver and quarantine tables."""
+    root = work_root(spark, "silver")
+    build.start_generation(spark, root, profile)
+    for feed in feeds:
+        build.land_raw_payloads(read_feed(spark, data_dir, feed), root, feed)
+    live.start_refresh(spark, root, available_now=True, gold=False).awaitTermination()
+    return root
+
+
 def silver_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed sensor readings whose status is exactly 'Normal', with the status column."""
-    return _sensors(spark, data_dir, silver.DEPLOY)
+    return build.read_silver(spark, _silver_root(spark, data_dir, ("sensor",)), "sensor")
 
 
 def silver_sensor_readings_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed sensor readings of every status, without the status column."""
-    return _sensors(spark, data_dir, silver.REFRESH)
+    return build.read_silver(spark, _silver_root(spark, data_dir, ("sensor",), silver.REFRESH), "sensor")
 
 
 def silver_power_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed power readings, the time read from timestamp_ms or else the meters' ISO text."""
-    return _power(spark, data_dir)
+    return build.read_silver(spark, _silver_root(spark, data_dir, ("power",)), "power")
 
 
 def silver_power_data_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,12 +89,12 @@ def silver_power_data_as_written(spark: SparkSession, data_dir: str) -> DataFram
 
 def silver_facility_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed facility weather and grid-status readings."""
-    return silver.silver_facility_readings(read_feed(spark, data_dir, "facility"))
+    return build.read_silver(spark, _silver_root(spark, data_dir, ("facility",)), "facility")
 
 
 def quarantine_bad_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows of all three feeds that are not one JSON object, with the reason."""
-    return silver.quarantine_bad_payloads(_feeds(spark, data_dir))
+    return build.read_quarantine(spark, _silver_root(spark, data_dir, tuple(FEEDS)))
 
 
 # -------------------------------------------------------------------- gold
@@ -111,12 +121,12 @@ def _facility_with_datacenter(spark, d) -> DataFrame:
 
 def rack_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly rack temperature, humidity, power, cooling, PUE and efficiency (deploy profile)."""
-    return _rack_performance(spark, data_dir, silver.DEPLOY)
+    return _rp(spark, data_dir)
 
 
 def rack_performance_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly rack metrics over sensor readings of every status (refresh profile)."""
-    return _rack_performance(spark, data_dir, silver.REFRESH)
+    return _rp(spark, data_dir, silver.REFRESH)
 
 
 def rack_performance_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,17 +136,17 @@ def rack_performance_newest_first(spark: SparkSession, data_dir: str) -> DataFra
 
 def facility_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly facility power weighted by the sensor fan-out, temperature, racks and PUE (deploy)."""
-    return _facility_summary(spark, data_dir, silver.DEPLOY)
+    return _stored(_facility_summary(spark, data_dir), "facility_summary")
 
 
 def facility_summary_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly facility summary with power as mean power times active racks (refresh)."""
-    return _facility_summary(spark, data_dir, silver.REFRESH)
+    return _stored(_facility_summary(spark, data_dir, silver.REFRESH), "facility_summary")
 
 
 def datacenter_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily datacenter power, IT load, cooling, PUE and efficiency."""
-    return _datacenter_efficiency(spark, data_dir)
+    return _stored(_datacenter_efficiency(spark, data_dir), "datacenter_efficiency")
 
 
 def rack_hour_type_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,34 +190,34 @@ def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def datacenter_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline datacenter numbers over the default selection."""
-    return views.datacenter_kpis(_stored(_datacenter_efficiency(spark, data_dir)))
+    return views.datacenter_kpis(_stored(_datacenter_efficiency(spark, data_dir), "datacenter_efficiency"))
 
 
 def datacenter_power_cooling_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily power and cooling per datacenter over the default selection."""
-    return views.datacenter_power_cooling_trend(_stored(_datacenter_efficiency(spark, data_dir)))
+    return views.datacenter_power_cooling_trend(_stored(_datacenter_efficiency(spark, data_dir), "datacenter_efficiency"))
 
 
 def datacenter_efficiency_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily efficiency per datacenter over the default selection."""
-    return views.datacenter_efficiency_trend(_stored(_datacenter_efficiency(spark, data_dir)))
+    return views.datacenter_efficiency_trend(_stored(_datacenter_efficiency(spark, data_dir), "datacenter_efficiency"))
 
 
 def datacenter_avg_pue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean daily PUE per datacenter over the default selection."""
-    return views.datacenter_avg_pue(_stored(_datacenter_efficiency(spark, data_dir)))
+    return views.datacenter_avg_pue(_stored(_datacenter_efficiency(spark, data_dir), "datacenter_efficiency"))
 
 
 def datacenter_tab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every panel of the datacenter view, as long rows."""
-    return views.datacenter_tab(_stored(_datacenter_efficiency(spark, data_dir)))
+    return views.datacenter_tab(_stored(_datacenter_efficiency(spark, data_dir), "datacenter_efficiency"))
 
 
 # ----------------------------------------------------------- facility view
 
 
 def _fwd(spark, d) -> DataFrame:
-    return _stored(_facility_with_datacenter(spark, d))
+    return _stored(_facility_with_datacenter(spark, d), "facility_with_datacenter")
 
 
 def facility_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,7 +289,7 @@ def facility_tab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rp(spark, d, profile=silver.DEPLOY) -> DataFrame:
-    return _stored(_rack_performance(spark, d, profile))
+    return _stored(_rack_performance(spark, d, profile), "rack_performance")
 
 
 def rack_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -458,9 +468,35 @@ def refresh_late_data(spark: SparkSession, data_dir: str, split: int | None = No
     """Build gold over the rows before ``split`` (default: half the power feed), then add the rest."""
     root = work_root(spark, "late")
     feeds = {feed: read_feed(spark, data_dir, feed, in_order=True) for feed in FEEDS}
-    if split is None:
-        split = feeds["power"].count() // 2
-    return build.refresh_late_data(spark, feeds, _dims(spark, data_dir), root, split)
+    split = feeds["power"].count() // 2 if split is None else split
+    halves = {feed: build.split_by_position(raw, split) for feed, raw in feeds.items()}
+    build.load_dimensions(_dims(spark, data_dir), root)
+    for part in (0, 1):
+        for feed in FEEDS:
+            build.land_raw_payloads(halves[feed][part], root, feed)
+        build.refresh(spark, root)
+    return build.read_gold(spark, root, "datacenter_efficiency")
+
+
+def refresh_existing_root(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deploy a root, land the later rows of the landing log in it, and show what changed in the facility summary."""
+    root = work_root(spark, "refresh")
+    build.deploy_build(spark, _feeds(spark, data_dir), _dims(spark, data_dir), root)
+    return build.refresh_existing_root(spark, read_input(spark, data_dir, "landing_log"), root)
+
+
+def resume_after_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild a root while its stream runs, then land the landing log; the restarted stream keeps the tables current."""
+    root = work_root(spark, "resume")
+    build.deploy_build(spark, _feeds(spark, data_dir), _dims(spark, data_dir), root)
+    live.start_refresh(spark, root)
+    build.refresh_rebuild(spark, _feeds(spark, data_dir), root)
+    landed = read_input(spark, data_dir, "landing_log")
+    for feed in FEEDS:
+        build.land_raw_payloads(landed.where(F.col("feed") == feed), root, feed)
+    live.stop_streams(spark, root)
+    build.refresh(spark, root)
+    return build.read_gold(spark, root, "rack_performance")
 
 
 # ------------------------------------------------------- streaming jobs
@@ -479,70 +515,55 @@ def _chunks(spark: SparkSession, data_dir: str, feed: str, chunks: int = LIVE_CH
     ]
 
 
-def _run_streams(spark, data_dir, feeds, profile=silver.DEPLOY, gold_stream=True) -> str:
-    """Land each feed in row-order slices; after each slice lands, let the streams catch up.
-
-    Every slice becomes new bronze files, then new silver rows, then one gold
-    micro-batch that revises the hours and days it touches.
-    """
+def _run_streams(spark, data_dir, feeds, profile=silver.DEPLOY, gold_tables=True) -> str:
+    """Land each feed in row-order slices; after each slice lands, a restarted stream catches up."""
     root = work_root(spark, "live")
+    build.start_generation(spark, root, profile)
+    if gold_tables:
+        build.load_dimensions(_dims(spark, data_dir), root)
     slices = {feed: _chunks(spark, data_dir, feed) for feed in feeds}
-    dim_rack, dim_facility = _dim(spark, data_dir, "dim_rack"), _dim(spark, data_dir, "dim_facility")
     for i in range(LIVE_CHUNKS):
         for feed in feeds:
             build.land_raw_payloads(slices[feed][i], root, feed)
-            live.start_silver_stream(spark, root, feed, profile, available_now=True).awaitTermination()
-        if gold_stream:
-            live.start_gold_stream(
-                spark, root, dim_rack, dim_facility, profile,
-                tuple(f for f in feeds if f in ("sensor", "power")), available_now=True,
-            ).awaitTermination()
+        live.start_refresh(spark, root, available_now=True, gold=gold_tables).awaitTermination()
     return root
 
 
 def stream_silver_sensor(spark: SparkSession, data_dir: str, profile: str = silver.DEPLOY) -> DataFrame:
     """Stream the sensor feed, arriving in row-order slices, into its silver table."""
-    root = _run_streams(spark, data_dir, ("sensor",), profile, gold_stream=False)
-    return live.read_live_silver(spark, root, "sensor")
+    return build.read_silver(spark, _run_streams(spark, data_dir, ("sensor",), profile, gold_tables=False), "sensor")
 
 
 def stream_silver_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the power feed, arriving in row-order slices, into its silver table."""
-    root = _run_streams(spark, data_dir, ("power",), gold_stream=False)
-    return live.read_live_silver(spark, root, "power")
+    return build.read_silver(spark, _run_streams(spark, data_dir, ("power",), gold_tables=False), "power")
 
 
 def stream_silver_facility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the facility feed, arriving in row-order slices, into its silver table."""
-    root = _run_streams(spark, data_dir, ("facility",), gold_stream=False)
-    return live.read_live_silver(spark, root, "facility")
+    return build.read_silver(spark, _run_streams(spark, data_dir, ("facility",), gold_tables=False), "facility")
 
 
 def stream_rack_performance(spark: SparkSession, data_dir: str, profile: str = silver.DEPLOY) -> DataFrame:
     """Keep rack performance current over streamed sensor and power slices."""
-    root = _run_streams(spark, data_dir, ("sensor", "power"), profile)
-    return incremental.read_gold(spark, root, "rack_performance")
+    return build.read_gold(spark, _run_streams(spark, data_dir, ("sensor", "power"), profile), "rack_performance")
 
 
 def stream_facility_summary(spark: SparkSession, data_dir: str, profile: str = silver.DEPLOY) -> DataFrame:
     """Keep the facility summary current over streamed sensor and power slices."""
-    root = _run_streams(spark, data_dir, ("sensor", "power"), profile)
-    return incremental.read_gold(spark, root, "facility_summary")
+    return build.read_gold(spark, _run_streams(spark, data_dir, ("sensor", "power"), profile), "facility_summary")
 
 
 def stream_datacenter_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep datacenter efficiency current over streamed power slices."""
-    root = _run_streams(spark, data_dir, ("power",))
-    return incremental.read_gold(spark, root, "datacenter_efficiency")
+    return build.read_gold(spark, _run_streams(spark, data_dir, ("power",)), "datacenter_efficiency")
 
 
 def stream_rack_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rack alerts read from the streamed rack performance table."""
-    root = _run_streams(spark, data_dir, ("sensor", "power"), silver.DEPLOY)
-    return views.alert_rows(incremental.read_gold(spark, root, "rack_performance"))
+    return views.alert_rows(stream_rack_performance(spark, data_dir))
 
 
 def stream_broken_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broken-sensor rack-hours read from the streamed refresh-profile table."""
-    root = _run_streams(spark, data_dir, ("sensor", "power"), silver.REFRESH)
-    return views.broken_rows(incremental.read_gold(spark, root, "rack_performance"))
+    return views.broken_rows(stream_rack_performance(spark, data_dir, silver.REFRESH))

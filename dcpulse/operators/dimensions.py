@@ -1,9 +1,7 @@
 """The datacenter -> facility -> rack -> sensor hierarchy and joins against it.
 
-Dimension tables are small and fixed in size while the feeds grow, so facts
-join them by broadcast. The size is checked rather than assumed: a dimension
-is broadcast only when a bounded count shows it has at most
-``BROADCAST_MAX_ROWS`` rows; a larger one falls back to a shuffled join.
+Dimension tables are small and fixed in size while the feeds grow, so roll-ups
+reduce the feeds first and join what is left.
 """
 
 from __future__ import annotations
@@ -11,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS = 1_000_000
-
 # Primary keys and the foreign keys that point at them.
 PRIMARY_KEYS = {
     "dim_datacenter": "datacenter_id",
@@ -27,18 +23,9 @@ FOREIGN_KEYS = [
 ]
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counts at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup(df: DataFrame, dim: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join facts with a small side, broadcasting it when a bounded count shows it fits.
-
-    A side above ``max_rows`` joins by shuffle instead.
-    """
-    side = F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
-    return df.join(side, on, how)
+def lookup(df: DataFrame, dim: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join facts with a dimension. Spark broadcasts it if its stored size allows, and else shuffles both sides."""
+    return df.join(dim, on, how)
 
 
 def rack_facility(dim_rack: DataFrame) -> DataFrame:

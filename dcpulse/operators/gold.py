@@ -67,25 +67,15 @@ def sensor_partials(sensors: DataFrame, dim_rack: DataFrame) -> DataFrame:
 
     Readings without a time never pair with power, so they are left out.
     """
-    rows = lookup(
-        sensors.where(F.col("timestamp").isNotNull()).select(
-            "rack_id", "type", "value", utc_hour("timestamp").alias("time_window")
-        ),
-        rack_facility(dim_rack),
-        "rack_id",
-    )
-    return sensor_partials_of(rows)
-
-
-def sensor_partials_of(rows: DataFrame) -> DataFrame:
-    """Aggregate sensor rows already carrying ``facility_id`` and ``time_window``."""
-    return rows.groupBy(*PARTIAL_KEYS).agg(
+    rows = sensors.where("timestamp is not null and rack_id is not null")
+    hours = rows.groupBy("rack_id", utc_hour("timestamp").alias("time_window")).agg(
         F.count(F.lit(1)).alias("sensor_rows"),
         F.sum(_typed("temperature")).alias("temp_sum"),
         F.count(_typed("temperature")).alias("temp_count"),
         F.sum(_typed("humidity")).alias("humidity_sum"),
         F.count(_typed("humidity")).alias("humidity_count"),
     )
+    return lookup(hours, rack_facility(dim_rack), "rack_id").select(*SENSOR_PARTIAL_COLUMNS)
 
 
 def power_partials(power: DataFrame, dim_rack: DataFrame) -> DataFrame:
@@ -93,25 +83,14 @@ def power_partials(power: DataFrame, dim_rack: DataFrame) -> DataFrame:
 
     Readings without a time form their own NULL-hour partial.
     """
-    rows = lookup(
-        power.select(
-            "rack_id", "power_kw", "cooling_kw", utc_hour("timestamp").alias("time_window")
-        ),
-        rack_facility(dim_rack),
-        "rack_id",
-    )
-    return power_partials_of(rows)
-
-
-def power_partials_of(rows: DataFrame) -> DataFrame:
-    """Aggregate power rows already carrying ``facility_id`` and ``time_window``."""
-    return rows.groupBy(*PARTIAL_KEYS).agg(
+    hours = power.where("rack_id is not null").groupBy("rack_id", utc_hour("timestamp").alias("time_window")).agg(
         F.count(F.lit(1)).alias("power_rows"),
         F.sum("power_kw").alias("power_sum"),
         F.count("power_kw").alias("power_count"),
         F.sum("cooling_kw").alias("cooling_sum"),
         F.count("cooling_kw").alias("cooling_count"),
     )
+    return lookup(hours, rack_facility(dim_rack), "rack_id").select(*POWER_PARTIAL_COLUMNS)
 
 
 def merge_sensor_partials(parts: DataFrame) -> DataFrame:

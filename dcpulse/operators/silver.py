@@ -71,7 +71,7 @@ def parsed_objects(raw: DataFrame) -> DataFrame:
 def parsed(raw: DataFrame) -> DataFrame:
     """All rows of a raw feed with the parsed VARIANT as ``payload``."""
     accept_repeated_keys(raw.sparkSession)
-    return raw.select("raw_payload", F.explode(F.array(parse_payload("raw_payload"))).alias("payload"))
+    return raw.select("*", F.explode(F.array(parse_payload("raw_payload"))).alias("payload"))
 
 
 # Fields of each feed in output order: payload key, reading rule, output column.
@@ -92,6 +92,29 @@ FACILITY_FIELDS = [
 ]
 
 
+def typed_feeds(raw: DataFrame) -> DataFrame:
+    """All rows of several feeds, parsed once: ``feed``, ``raw_payload``, ``reason`` and every field of any feed.
+
+    ``raw`` has ``feed`` and ``raw_payload``. ``reason`` tells why a text is turned
+    away, and is NULL for objects; :func:`of_feed` takes one feed's readings.
+    """
+    fields = {key: (key, rule, key) for key, rule, _ in [*SENSOR_FIELDS, *POWER_FIELDS, *FACILITY_FIELDS]}
+    reason = reject_reason(F.col("raw_payload"), F.col("payload"))
+    return with_fields(parsed(raw).withColumn("reason", reason), list(fields.values())).drop("payload")
+
+
+def of_feed(rows: DataFrame, feed: str, profile: str = DEPLOY) -> DataFrame:
+    """Silver readings of one feed among the object rows of :func:`typed_feeds`."""
+    rows = rows.where(F.col("feed") == feed)
+    if feed == "power":
+        time = F.coalesce("timestamp_ms", iso_utc_timestamp(F.col("timestamp")))
+        return rows.select(*POWER_COLUMNS[:-1], time.alias("timestamp"))
+    rows = rows.withColumn("timestamp", F.col("timestamp_ms"))
+    if feed == "facility":
+        return rows.select(*FACILITY_COLUMNS)
+    return rows.where("status = 'Normal'").select(*SENSOR_COLUMNS) if profile == DEPLOY else rows.select(*SENSOR_COLUMNS_ALL)
+
+
 def typed_fields(raw: DataFrame, fields: list[tuple[str, str, str]]) -> DataFrame:
     """Object rows of a raw feed with each field read by its rule."""
     return with_fields(parsed_objects(raw), fields).drop("raw_payload", "payload")
@@ -106,7 +129,7 @@ def with_fields(rows: DataFrame, fields: list[tuple[str, str, str]]) -> DataFram
     """
     p = F.col("payload")
     strings = rows.select(
-        "raw_payload", "payload", *[field_string(p, key).alias(f"_s_{i}") for i, (key, _, _) in enumerate(fields)]
+        "*", *[field_string(p, key).alias(f"_s_{i}") for i, (key, _, _) in enumerate(fields)]
     )
     out = []
     for i, (key, rule, name) in enumerate(fields):
@@ -117,7 +140,7 @@ def with_fields(rows: DataFrame, fields: list[tuple[str, str, str]]) -> DataFram
             out.append(number_from_string(s).alias(name))
         else:
             out.append(epoch_ms_to_timestamp(whole_number_from_string(s)).alias(name))
-    return strings.select("raw_payload", "payload", *out)
+    return strings.select(*rows.columns, *out)
 
 
 def silver_sensor_readings(raw: DataFrame, profile: str = DEPLOY) -> DataFrame:

@@ -2,16 +2,16 @@
 
 * :func:`land_raw_payloads` appends raw texts, unchanged, to a bronze table;
 * :func:`load_dimensions` replaces the four dimension tables;
-* :func:`deploy_build` is the first deployment: land, type (deploy profile),
-  load dimensions and build the three gold tables;
-* :func:`refresh_rebuild` resets and reloads: bronze emptied and reloaded,
-  derived tables replaced with the refresh profile, dimensions kept;
-* :func:`refresh_late_data` folds a batch of new, possibly days-old rows into
-  built gold tables, rewriting only the days it touches.
-
-Gold tables are built from silver through the rack-hour partial store of
-:mod:`dcpulse.plans.incremental`, so a later batch of rows (from a job or a
-stream) revises them without a full recompute.
+* :func:`refresh` brings all derived tables up to date with what has landed;
+* :func:`deploy_build` is the first deployment: all of these;
+* :func:`refresh_rebuild` starts over with the refresh profile.
+
+A root has one set of tables, whoever keeps it current. Scheduled jobs and
+running streams fold rows in by the same query with the same checkpoint (see
+:mod:`dcpulse.streaming.jobs`), so every landed row counts once.
+
+Bronze and derived tables lie in a numbered *generation* of the root. A rebuild
+starts the next one, on fresh checkpoints; nothing of the old one is read again.
 """
 
 from __future__ import annotations
@@ -19,32 +19,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dcpulse.functions.time import utc_date
 from dcpulse.operators import gold, silver
 from dcpulse.operators.silver import DEPLOY, REFRESH, check_profile
-from dcpulse.plans import incremental
+from dcpulse.plans.incremental import GOLD_TABLES, QUARANTINE, SILVER_TABLES
 from dcpulse.sources.tables import (
     DIMENSION_SCHEMAS,
     DIMENSIONS,
     FEEDS,
     PARTITION_COLUMN,
-    count_rows,
     STORED_SCHEMAS,
-    materialize,
+    count_rows,
+    ensure_checkpoint_dir,
     read_stored,
-    scan_table,
-    spread,
     table_path,
     with_row_position,
 )
 
-SILVER_TABLES = {"sensor": "sensor_readings", "power": "power_data", "facility": "facility_readings"}
-QUARANTINE = "bad_payloads"
-ROW_POSITION = "row_position"
+CONTROL_SCHEMA = "generation INT, profile STRING"
+BATCH_PARTITIONS = f"batch_id BIGINT, {PARTITION_COLUMN} DATE"
 
 
-def bronze_path(root: str, feed: str) -> str:
-    return table_path(root, "bronze", FEEDS[feed])
+def _control(spark: SparkSession, root: str) -> tuple[int, str] | None:
+    row = read_stored(spark, table_path(root, "control", "generations"), CONTROL_SCHEMA, "").orderBy(F.desc("generation")).first()
+    return (row[0], row[1]) if row else None
+
+
+def start_generation(spark: SparkSession, root: str, profile: str = DEPLOY) -> str:
+    """Give the root a new set of tables, empty at first and kept with ``profile``; returns their folder."""
+    check_profile(profile)
+    known = _control(spark, root)
+    number = known[0] + 1 if known else 0
+    base = f"{root.rstrip('/')}/g{number}"
+    for table in FEEDS.values():
+        spark.sql("SELECT '' AS raw_payload LIMIT 0").write.mode("append").parquet(table_path(base, "bronze", table))
+    spark.sql(f"SELECT {number} AS generation, '{profile}' AS profile").write.mode("append").parquet(table_path(root, "control", "generations"))
+    return base
+
+
+def current(spark: SparkSession, root: str) -> tuple[str, str]:
+    """Folder of the root's current tables and the profile they are kept with; a new root gets its first ones."""
+    known = _control(spark, root)
+    return (f"{root.rstrip('/')}/g{known[0]}", known[1]) if known else (start_generation(spark, root), DEPLOY)
 
 
 def land_raw_payloads(raw: DataFrame, root: str, feed: str) -> DataFrame:
@@ -54,21 +69,32 @@ def land_raw_payloads(raw: DataFrame, root: str, feed: str) -> DataFrame:
     deduplicated or dropped; landing the same input twice stores it twice.
     Returns the bronze table.
     """
-    path = bronze_path(root, feed)
-    raw.select(F.col("raw_payload").cast("string")).write.mode("append").parquet(path)
-    return raw.sparkSession.read.parquet(path)
+    base, _ = current(raw.sparkSession, root)
+    raw.select(F.col("raw_payload").cast("string")).write.mode("append").parquet(table_path(base, "bronze", FEEDS[feed]))
+    return read_bronze(raw.sparkSession, root, feed)
 
 
 def read_bronze(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    """All rows landed so far in a bronze table, spread for parsing when in few splits."""
-    return spread(spark.read.schema("raw_payload STRING").parquet(bronze_path(root, feed)))
+    """All rows landed so far in a bronze table."""
+    return read_stored(spark, table_path(current(spark, root)[0], "bronze", FEEDS[feed]), "raw_payload STRING", "")
 
 
-def truncate_bronze(spark: SparkSession, root: str) -> None:
-    """Empty the three bronze tables; they keep existing with their column."""
-    empty = spark.createDataFrame([], "raw_payload STRING")
-    for feed in FEEDS:
-        empty.write.mode("overwrite").parquet(bronze_path(root, feed))
+def read_silver(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    """The silver table of a feed, in the profile of the root."""
+    base, profile = current(spark, root)
+    schema = STORED_SCHEMAS["sensor_readings_all" if feed == "sensor" and profile == REFRESH else SILVER_TABLES[feed]]
+    return read_stored(spark, table_path(base, "silver", SILVER_TABLES[feed]), schema, BATCH_PARTITIONS)
+
+
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Landed texts that are no JSON object: ``feed, raw_payload, reason``."""
+    path = table_path(current(spark, root)[0], "quarantine", QUARANTINE)
+    return read_stored(spark, path, "feed STRING, raw_payload STRING, reason STRING", "batch_id BIGINT")
+
+
+def read_gold(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A gold table of the root as it stands."""
+    return read_stored(spark, table_path(current(spark, root)[0], "gold", name), STORED_SCHEMAS[name])
 
 
 def load_dimensions(dims: dict[str, DataFrame], root: str) -> DataFrame:
@@ -77,172 +103,92 @@ def load_dimensions(dims: dict[str, DataFrame], root: str) -> DataFrame:
     An empty input gives an empty table that still exists. Returns one row
     per table: ``table_name, row_count``.
     """
-    written = []
     for name in DIMENSIONS:
-        schema = DIMENSION_SCHEMAS[name]
-        cols = [c.strip().split(" ") for c in schema.split(",")]
-        typed = dims[name].select(*[F.col(c).cast(t).alias(c) for c, t in cols])
-        path = table_path(root, "gold", name)
-        typed.write.mode("overwrite").parquet(path)
-        written.append((name, typed.sparkSession.read.parquet(path)))
-    return count_rows(written[0][1].sparkSession, written)
+        cols = [c.strip().split(" ") for c in DIMENSION_SCHEMAS[name].split(",")]
+        dims[name].select(*[F.col(c).cast(t).alias(c) for c, t in cols]).write.mode("overwrite").parquet(table_path(root, "dimensions", name))
+    spark = dims[DIMENSIONS[0]].sparkSession
+    return count_rows(spark, list(read_dimensions(spark, root).items()))
 
 
 def read_dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {name: scan_table(spark, root, "gold", name) for name in DIMENSIONS}
-
-
-def build_silver(spark: SparkSession, root: str, profile: str = DEPLOY) -> None:
-    """Replace the silver tables and the quarantine from all bronze rows."""
-    check_profile(profile)
-    raw = {feed: read_bronze(spark, root, feed) for feed in FEEDS}
-    materialize(silver.silver_sensor_readings(raw["sensor"], profile), root, "silver",
-                SILVER_TABLES["sensor"], "timestamp")
-    materialize(silver.silver_power_data(raw["power"]), root, "silver", SILVER_TABLES["power"], "timestamp")
-    materialize(silver.silver_facility_readings(raw["facility"]), root, "silver",
-                SILVER_TABLES["facility"], "timestamp")
-    materialize(silver.quarantine_bad_payloads(raw), root, "quarantine", QUARANTINE, None)
-
-
-def read_silver(spark: SparkSession, root: str, feed: str, profile: str = DEPLOY) -> DataFrame:
-    name = SILVER_TABLES[feed]
-    schema = STORED_SCHEMAS["sensor_readings_all" if feed == "sensor" and profile == REFRESH else name]
-    return read_stored(spark, table_path(root, "silver", name), schema)
+    return {name: read_stored(spark, table_path(root, "dimensions", name), DIMENSION_SCHEMAS[name], "") for name in DIMENSIONS}
 
 
-def partial_store(root: str) -> str:
-    """The partial store the batch jobs keep for later incremental refreshes."""
-    return table_path(root, "partials", "batch")
+def refresh(spark: SparkSession, root: str) -> None:
+    """Bring silver, quarantine and gold up to date with all rows that have landed.
 
+    Rows that were folded in before aren't read again, and only the days that new
+    rows fall on are rewritten.
+    """
+    from dcpulse.streaming.jobs import start_refresh
 
-def build_gold(spark: SparkSession, root: str, profile: str = DEPLOY) -> None:
-    """Replace the partial store and the three gold tables from all silver rows."""
-    dims = read_dimensions(spark, root)
-    store = partial_store(root)
-    incremental.write_batch_partials(
-        store, 0, incremental.SENSOR_PARTIALS,
-        gold.sensor_partials(read_silver(spark, root, "sensor", profile), dims["dim_rack"]), only=True,
-    )
-    incremental.write_batch_partials(
-        store, 0, incremental.POWER_PARTIALS,
-        gold.power_partials(read_silver(spark, root, "power"), dims["dim_rack"]), only=True,
-    )
-    incremental.refresh_gold(spark, store, root, dims["dim_rack"], dims["dim_facility"], profile)
+    start_refresh(spark, root, available_now=True).awaitTermination()
 
 
-def _table_counts(spark: SparkSession, root: str, layers: list[str]) -> DataFrame:
-    names = []
-    if "bronze" in layers:
-        names += [("bronze", FEEDS[f]) for f in FEEDS]
-    if "silver" in layers:
-        names += [("silver", SILVER_TABLES[f]) for f in FEEDS]
-    if "dimensions" in layers:
-        names += [("gold", d) for d in DIMENSIONS]
-    if "gold" in layers:
-        names += [("gold", g) for g in incremental.GOLD_TABLES]
-    return count_rows(spark, [(name, spark.read.format("parquet").load(table_path(root, layer, name)))
-                              for layer, name in names])
+def _table_counts(spark: SparkSession, root: str, dimensions: bool) -> DataFrame:
+    tables = [(FEEDS[f], read_bronze(spark, root, f)) for f in FEEDS]
+    tables += [(SILVER_TABLES[f], read_silver(spark, root, f)) for f in FEEDS]
+    tables += list(read_dimensions(spark, root).items()) if dimensions else []
+    return count_rows(spark, tables + [(name, read_gold(spark, root, name)) for name in GOLD_TABLES])
 
 
 def deploy_build(spark: SparkSession, feeds: dict[str, DataFrame], dims: dict[str, DataFrame], root: str) -> DataFrame:
     """First deployment end to end, under ``root``.
 
-    Lands the three feeds (appending), types them into silver with the deploy
-    profile, quarantines non-object texts, loads the dimensions and builds
-    rack_performance, facility_summary and datacenter_efficiency. Running it
-    again appends bronze again and rebuilds everything else from all bronze
-    rows. Returns the 13 written tables with their row counts.
+    Lands the three feeds (appending), loads the dimensions, and brings silver
+    (deploy profile), quarantine and gold up to date. Running it again lands the
+    feeds again, and every table then reflects all bronze rows. Returns the 13
+    written tables with their row counts.
     """
     for feed, raw in feeds.items():
         land_raw_payloads(raw, root, feed)
-    build_silver(spark, root, DEPLOY)
     load_dimensions(dims, root)
-    build_gold(spark, root, DEPLOY)
-    return _table_counts(spark, root, ["bronze", "silver", "dimensions", "gold"])
+    refresh(spark, root)
+    return _table_counts(spark, root, dimensions=True)
 
 
 def refresh_rebuild(spark: SparkSession, feeds: dict[str, DataFrame], root: str) -> DataFrame:
     """Reset and reload an existing root with the refresh profile.
 
-    Stops the streams running on this root (they restart on fresh
-    checkpoints), empties bronze and reloads it with ``feeds``, replaces the
-    silver and gold tables (all sensor statuses, facility power as mean times
-    racks) and keeps the dimension tables. Returns the 9 bronze, silver and
-    gold tables with their row counts.
+    Stops the streams running on this root, starts with empty tables on fresh
+    checkpoints, reloads bronze with ``feeds`` and fills silver and gold again
+    (all sensor statuses, facility power as mean times racks). Dimension tables
+    are kept, and streams that were running run again. Returns the 9 bronze,
+    silver and gold tables with their row counts.
     """
-    from dcpulse.streaming.jobs import start_new_generation, stop_streams
+    from dcpulse.streaming.jobs import start_refresh, stop_streams
 
-    stop_streams(spark, root)
-    start_new_generation(spark, root)
-    truncate_bronze(spark, root)
+    running = stop_streams(spark, root)
+    start_generation(spark, root, REFRESH)
     for feed, raw in feeds.items():
         land_raw_payloads(raw, root, feed)
-    build_silver(spark, root, REFRESH)
-    build_gold(spark, root, REFRESH)
-    return _table_counts(spark, root, ["bronze", "silver", "gold"])
+    refresh(spark, root)
+    if running:
+        start_refresh(spark, root)
+    return _table_counts(spark, root, dimensions=False)
 
 
-def split_by_position(raw: DataFrame, split: int) -> tuple[DataFrame, DataFrame]:
-    """Rows before position ``split`` (in stored order) and the rows from it on.
+def refresh_existing_root(spark: SparkSession, landed: DataFrame, root: str) -> DataFrame:
+    """Land new rows (``feed``, ``raw_payload``) in a built root and bring all its tables up to date.
 
-    ``raw`` must be a plain file scan, so that positions follow the stored order.
+    Rows of unknown feeds are left out. Returns the facility summary with each
+    hour's total power and PUE as they were before, NULL for new hours.
     """
-    numbered = with_row_position(raw, ROW_POSITION)
-    before = numbered.where(F.col(ROW_POSITION) < F.lit(int(split))).drop(ROW_POSITION)
-    after = numbered.where(F.col(ROW_POSITION) >= F.lit(int(split))).drop(ROW_POSITION)
-    return before, after
-
-
-def refresh_late_data(
-    spark: SparkSession,
-    feeds: dict[str, DataFrame],
-    dims: dict[str, DataFrame],
-    root: str,
-    split: int,
-    profile: str = DEPLOY,
-) -> DataFrame:
-    """Build gold over each feed's rows before ``split``, then fold in the rest as one batch.
-
-    The new batch is landed in bronze, typed, reduced to partials and merged
-    into the gold tables by rewriting only the event days it touches (the
-    NULL time included). Returns datacenter_efficiency after the revision.
-    """
-    halves = {feed: split_by_position(raw, split) for feed, raw in feeds.items()}
-    for feed, (before, _) in halves.items():
-        land_raw_payloads(before, root, feed)
-    build_silver(spark, root, profile)
-    load_dimensions(dims, root)
-    build_gold(spark, root, profile)
-
-    new_rows = {feed: after for feed, (_, after) in halves.items()}
-    for feed, rows in new_rows.items():
-        land_raw_payloads(rows, root, feed)
-    stored = read_dimensions(spark, root)
-    # Type the new rows once into a staging folder; both the silver append
-    # and the batch's partials read the typed rows from there.
-    staging = table_path(root, "staging", "late_batch_1")
-    typed = {
-        "sensor": silver.silver_sensor_readings(spread(new_rows["sensor"]), profile),
-        "power": silver.silver_power_data(spread(new_rows["power"])),
-        "facility": silver.silver_facility_readings(spread(new_rows["facility"])),
-    }
-    staged = {}
-    for feed, df in typed.items():
-        path = f"{staging}/{SILVER_TABLES[feed]}"
-        df.write.mode("overwrite").parquet(path)
-        staged[feed] = spark.read.schema(", ".join(f"{c} {t}" for c, t in df.dtypes)).parquet(path)
-        append_silver(staged[feed], root, SILVER_TABLES[feed])
-    incremental.apply_batch(spark, partial_store(root), root, 1, staged["sensor"], staged["power"],
-                            stored["dim_rack"], stored["dim_facility"], profile)
-    return incremental.read_gold(spark, root, "datacenter_efficiency")
-
-
-def append_silver(df: DataFrame, root: str, name: str) -> None:
-    """Append rows to a silver table, in its event-date partitions."""
-    (
-        df.withColumn(PARTITION_COLUMN, utc_date("timestamp")).write.mode("append")
-        .partitionBy(PARTITION_COLUMN).parquet(table_path(root, "silver", name))
-    )
+    ensure_checkpoint_dir(spark)
+    before = read_gold(spark, root, "facility_summary").select(
+        "facility_id", "time_window", F.col("total_power_kw").alias("previous_total_power_kw"), F.col("pue").alias("previous_pue")).checkpoint()
+    for feed in FEEDS:
+        land_raw_payloads(landed.where(F.col("feed") == feed), root, feed)
+    refresh(spark, root)
+    now = read_gold(spark, root, "facility_summary")
+    same = now["facility_id"].eqNullSafe(before["facility_id"]) & now["time_window"].eqNullSafe(before["time_window"])
+    return now.join(before, same, "left").select(now["*"], "previous_total_power_kw", "previous_pue")
+
+
+def split_by_position(raw: DataFrame, split: int) -> tuple[DataFrame, DataFrame]:
+    """Rows before position ``split`` (in stored order) and the rows from it on; ``raw`` must be a plain file scan."""
+    numbered = with_row_position(raw, "row_position")
+    return numbered.where(F.col("row_position") < split).drop("row_position"), numbered.where(F.col("row_position") >= split).drop("row_position")
 
 
 # DuckDB statements of the jobs' outputs over the input tables.

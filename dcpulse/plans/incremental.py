@@ -1,244 +1,117 @@
-"""Keeping the gold tables current as new readings arrive.
-
-Gold tables are never recomputed from all silver rows on each refresh.
-Every batch of new silver rows is reduced to rack-hour *partials* (see
-:mod:`dcpulse.operators.gold`), written under its own ``batch_id`` folder of
-the partial store. The days the batch touches are then re-aggregated from
-the partials of *all* batches for those days, and only those day partitions
-of the gold tables are overwritten (dynamic partition overwrite). Days no new
-row falls on keep their stored files untouched.
-
-Because a batch's partials are written to a folder named by its id, a batch
-that runs again (a replayed micro-batch, a retried job) overwrites its own
-earlier output instead of adding to it, so the refreshed tables are the
-same. The NULL time forms its own partition (``event_date`` NULL) and is
-revised like any day.
-
-Partials are bounded by rack-hours, not by readings, but a long-running
-stream adds a folder every micro-batch. Every ``COMPACT_EVERY`` batches the
-folders so far are merged into a *base* snapshot named by the last batch it
-holds; readers take the newest base plus the batches after it. A batch that
-is replayed after being folded into a base does not write its partials again.
-Nothing is deleted: superseded folders are simply no longer read.
+"""Folding newly landed rows into the silver, quarantine and gold tables of a root.
+
+A batch of raw rows is parsed once. Its typed rows go to silver, texts that are
+no object to the quarantine, and its readings are reduced to rack-hour *partials*
+(see :mod:`dcpulse.operators.gold`). These are added to the partials stored for
+the days that the batch touches, and only those days of the gold tables are
+computed again and overwritten, the NULL time like any day.
+
+A day's partials are stored in two slots. A batch reads the slot that the
+batch before it left current and writes the other one, then a ledger names the
+current slot of every day. So a batch that runs again, after a crash at any
+point, starts from the same state and gives the same tables. Silver and
+quarantine rows lie in a folder of their batch, which a repeated run replaces.
+However many batches there were, a batch reads and writes two slots of its own
+days and one ledger.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dcpulse.functions.payload import reject_reason
 from dcpulse.functions.time import utc_date
-from dcpulse.operators import gold
-from dcpulse.operators.silver import DEPLOY, check_profile
-from dcpulse.sources.tables import PARTITION_COLUMN, STORED_SCHEMAS, read_stored, table_path
+from dcpulse.operators import gold, silver
+from dcpulse.operators.silver import DEPLOY
+from dcpulse.sources.tables import PARTITION_COLUMN, STORED_SCHEMAS, by_day, ensure_checkpoint_dir, read_stored, table_path
 
 SENSOR_PARTIALS = "sensor_partials"
 POWER_PARTIALS = "power_partials"
 GOLD_TABLES = ("rack_performance", "facility_summary", "datacenter_efficiency")
-COMPACT_EVERY = 50
-NO_BASE = -1
-
-
-def partial_path(store: str, name: str) -> str:
-    return f"{store.rstrip('/')}/{name}"
-
+SILVER_TABLES = {"sensor": "sensor_readings", "power": "power_data", "facility": "facility_readings"}
+QUARANTINE = "bad_payloads"
 
-def _with_day(parts: DataFrame) -> DataFrame:
-    return parts.withColumn(PARTITION_COLUMN, utc_date("time_window"))
+Day = dt.date | None
 
 
-def _base_control(store: str) -> str:
-    return f"{store.rstrip('/')}/_base"
+def _on(days: list[Day]) -> Column:
+    """Rows whose event date is one of the days; None stands for the NULL time."""
+    return F.coalesce(F.col(PARTITION_COLUMN).isin([d for d in days if d]), F.lit(None in days))
 
 
-def _base_path(store: str, base: int, name: str) -> str:
-    return f"{store.rstrip('/')}/base/{int(base)}/{name}"
+def _read_slots(spark: SparkSession, base: str, batch_id: int) -> dict[Day, int]:
+    """The slot of each day's partials that the batches before this one left current."""
+    if batch_id == 0:
+        return {}
+    rows = spark.read.schema(f"{PARTITION_COLUMN} DATE, slot INT").parquet(f"{base}/partials/ledger/{batch_id - 1}")
+    return {row[0]: row[1] for row in rows.collect()}
 
 
-def current_base(spark: SparkSession, store: str) -> int:
-    """The last batch folded into the newest base snapshot, or ``NO_BASE``."""
-    control = read_if_exists(spark, _base_control(store))
-    if control is None:
-        return NO_BASE
-    row = control.agg(F.max("base_batch")).first()
-    return NO_BASE if row is None or row[0] is None else int(row[0])
+def _stored_partials(spark: SparkSession, base: str, name: str, slots: dict[Day, int]) -> DataFrame:
+    """Current partials of the given days."""
+    if not slots:
+        return spark.createDataFrame([], STORED_SCHEMAS[name])
+    current = reduce(lambda a, b: a | b, ((F.col("slot") == s) & _on([d for d in slots if slots[d] == s]) for s in (0, 1)))
+    schema = f"{STORED_SCHEMAS[name]}, slot INT, {PARTITION_COLUMN} DATE"
+    return read_stored(spark, table_path(base, "partials", name), schema, "").where(current).drop("slot", PARTITION_COLUMN)
 
 
-def _set_base(spark: SparkSession, store: str, base: int) -> None:
-    spark.createDataFrame([(int(base),)], "base_batch INT").write.mode("overwrite").parquet(_base_control(store))
+def write_days(df: DataFrame, path: str, *partitions: str) -> None:
+    """Replace the partitions that ``df`` has rows of, and no others."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions, PARTITION_COLUMN).parquet(path)
 
 
-def write_batch_partials(store: str, batch_id: int, name: str, parts: DataFrame, only: bool = False) -> None:
-    """Write (or rewrite) one batch's partials, partitioned by event date.
-
-    With ``only``, the batch replaces the whole store (and its base) instead
-    of one folder.
-    """
-    days = _with_day(parts)
-    if only:
-        days.withColumn("batch_id", F.lit(int(batch_id))).write.mode("overwrite").partitionBy(
-            "batch_id", PARTITION_COLUMN
-        ).parquet(partial_path(store, name))
-        _set_base(parts.sparkSession, store, NO_BASE)
-        return
-    days.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(
-        f"{partial_path(store, name)}/batch_id={int(batch_id)}"
-    )
-
-
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """Read a Parquet folder, or None when nothing has been written there yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-
-
-def _day_filter(days: list) -> Column:
-    known = [d for d in days if d is not None]
-    cond = F.col(PARTITION_COLUMN).isin(known) if known else F.lit(False)
-    if any(d is None for d in days):
-        cond = cond | F.col(PARTITION_COLUMN).isNull()
-    return cond
-
-
-def _read_partials(
-    spark: SparkSession, store: str, name: str, days: list | None, upto: int | None = None
-) -> DataFrame | None:
-    """The newest base snapshot plus the batches after it (up to ``upto``), for ``days``."""
-    base = current_base(spark, store)
-    parts = None
-    path = partial_path(store, name)
-    if read_if_exists(spark, path) is not None:
-        full = f"{STORED_SCHEMAS[name]}, batch_id INT, {PARTITION_COLUMN} DATE"
-        parts = spark.read.schema(full).parquet(path).where(F.col("batch_id") > F.lit(base))
-        if upto is not None:
-            parts = parts.where(F.col("batch_id") <= F.lit(int(upto)))
-        parts = parts.drop("batch_id")
-    if base != NO_BASE and read_if_exists(spark, _base_path(store, base, name)) is not None:
-        snap = spark.read.schema(f"{STORED_SCHEMAS[name]}, {PARTITION_COLUMN} DATE").parquet(
-            _base_path(store, base, name)
-        )
-        parts = snap if parts is None else parts.unionByName(snap)
-    if parts is None:
-        return None
-    if days is not None:
-        parts = parts.where(_day_filter(days))
-    return parts.drop(PARTITION_COLUMN)
-
-
-def compact_partials(spark: SparkSession, store: str, upto: int) -> None:
-    """Merge the newest base and every batch up to ``upto`` into a new base snapshot.
-
-    The snapshot is written to its own folder before the control table points
-    at it, so a failure in between leaves the previous base in use.
-    """
-    if upto <= current_base(spark, store):
-        return
-    for name, merge in ((SENSOR_PARTIALS, gold.merge_sensor_partials), (POWER_PARTIALS, gold.merge_power_partials)):
-        parts = _read_partials(spark, store, name, None, upto)
-        if parts is None:
-            continue
-        _with_day(merge(parts)).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(
-            _base_path(store, upto, name)
-        )
-    _set_base(spark, store, upto)
-
-
-def touched_days(spark: SparkSession, store: str, batch_id: int) -> list:
-    """The distinct event dates (None for the NULL time) of one batch's partials.
-
-    A short list, one entry per day the batch touches, so the refresh can
-    prune the partial store and the gold tables to those partitions.
-    """
-    days: set = set()
-    for name in (SENSOR_PARTIALS, POWER_PARTIALS):
-        parts = read_if_exists(spark, f"{partial_path(store, name)}/batch_id={int(batch_id)}")
-        if parts is not None:
-            days |= {r[0] for r in parts.select(PARTITION_COLUMN).distinct().collect()}
-    return sorted(days, key=lambda d: (d is not None, d))
-
-
-def _write_gold(df: DataFrame, root: str, name: str, time_col: str, whole: bool) -> None:
-    out = df.withColumn(PARTITION_COLUMN, utc_date(time_col))
-    writer = out.write.mode("overwrite").partitionBy(PARTITION_COLUMN)
-    if not whole:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(table_path(root, "gold", name))
-
-
-def refresh_gold(
-    spark: SparkSession,
-    store: str,
-    root: str,
-    dim_rack: DataFrame,
-    dim_facility: DataFrame,
-    profile: str = DEPLOY,
-    days: list | None = None,
-    tables: tuple[str, ...] = GOLD_TABLES,
+def fold_readings(
+    base: str, batch_id: int, sensors: DataFrame, power: DataFrame, dim_rack: DataFrame, dim_facility: DataFrame, profile: str = DEPLOY,
 ) -> None:
-    """Recompute the gold tables under ``root`` from the partial store ``store``.
-
-    With ``days`` (a list of dates, None for the NULL time), only those event-date partitions
-    are re-aggregated and overwritten; without it every table is replaced.
-    The partial store holds the silver profile's readings, so ``profile``
-    only chooses how facility power is totalled.
-    """
-    check_profile(profile)
-    sensor = _read_partials(spark, store, SENSOR_PARTIALS, days)
-    power = _read_partials(spark, store, POWER_PARTIALS, days)
-    if power is None:
-        return
-    power = gold.merge_power_partials(power)
-    whole = days is None
-    if "datacenter_efficiency" in tables:
-        dc = gold.datacenter_efficiency_from_partials(power, dim_facility)
-        _write_gold(dc, root, "datacenter_efficiency", "time_window", whole)
-    if sensor is None:
-        return
-    sensor = gold.merge_sensor_partials(sensor)
-    if "rack_performance" in tables:
-        rp = gold.rack_performance_from_partials(sensor, power)
-        _write_gold(rp, root, "rack_performance", "time_window", whole)
-    if "facility_summary" in tables:
-        fs = gold.facility_summary_from_partials(sensor, power, dim_facility, profile)
-        _write_gold(fs, root, "facility_summary", "time_window", whole)
-
-
-def apply_batch(
-    spark: SparkSession,
-    store: str,
-    root: str,
-    batch_id: int,
-    sensors: DataFrame | None,
-    power: DataFrame | None,
-    dim_rack: DataFrame,
-    dim_facility: DataFrame,
-    profile: str = DEPLOY,
-    tables: tuple[str, ...] = GOLD_TABLES,
-    compact_every: int | None = COMPACT_EVERY,
+    """Add a batch of silver readings to the partials and gold tables under ``base``."""
+    spark = sensors.sparkSession
+    ensure_checkpoint_dir(spark)
+    merge = {SENSOR_PARTIALS: gold.merge_sensor_partials, POWER_PARTIALS: gold.merge_power_partials}
+    new = {SENSOR_PARTIALS: gold.sensor_partials(sensors, dim_rack), POWER_PARTIALS: gold.power_partials(power, dim_rack)}
+    new = {name: parts.persist() for name, parts in new.items()}
+    touched = reduce(DataFrame.unionByName, (parts.select(utc_date("time_window").alias("day")) for parts in new.values()))
+    slots, days = _read_slots(spark, base, batch_id), [row[0] for row in touched.distinct().collect()]
+    following = {day: 1 - slots.get(day, 1) for day in days}
+    if days:
+        target = F.when(_on([d for d in days if following[d] == 0]), 0).otherwise(1)
+        merged = {}
+        for name, parts in new.items():
+            known = _stored_partials(spark, base, name, {d: slots[d] for d in days if d in slots})
+            merged[name] = merge[name](known.unionByName(parts)).checkpoint()  # the next line writes to what it was read from
+            write_days(by_day(merged[name], "time_window").withColumn("slot", target), table_path(base, "partials", name), "slot")
+        sensor, meter = merged[SENSOR_PARTIALS], merged[POWER_PARTIALS]
+        tables = {
+            "rack_performance": gold.rack_performance_from_partials(sensor, meter),
+            "facility_summary": gold.facility_summary_from_partials(sensor, meter, dim_facility, profile),
+            "datacenter_efficiency": gold.datacenter_efficiency_from_partials(meter, dim_facility),
+        }
+        for name, table in tables.items():
+            write_days(by_day(table, "time_window"), table_path(base, "gold", name))
+    for parts in new.values():
+        parts.unpersist()
+    ledger = spark.createDataFrame(list((slots | following).items()), f"{PARTITION_COLUMN} DATE, slot INT")
+    ledger.coalesce(1).write.mode("overwrite").parquet(f"{base}/partials/ledger/{batch_id}")
+
+
+def fold_raw(
+    base: str, batch_id: int, batch: DataFrame, dims: dict[str, DataFrame] | None, profile: str = DEPLOY,
 ) -> None:
-    """Fold one batch of new silver rows into the gold tables under ``root``.
+    """Bring silver, quarantine and, if dimensions are given, gold under ``base`` up to date with raw rows.
 
-    Writes the batch's partials, then re-aggregates and overwrites only the
-    days the batch touches. Running the same batch again changes nothing;
-    a batch already folded into a base snapshot is not written again.
+    ``batch`` has ``feed`` ('sensor', 'power' or 'facility') and ``raw_payload``.
     """
-    if batch_id > current_base(spark, store):
-        if sensors is not None:
-            write_batch_partials(store, batch_id, SENSOR_PARTIALS, gold.sensor_partials(sensors, dim_rack))
-        if power is not None:
-            write_batch_partials(store, batch_id, POWER_PARTIALS, gold.power_partials(power, dim_rack))
-    days = touched_days(spark, store, batch_id)
-    if days:
-        refresh_gold(spark, store, root, dim_rack, dim_facility, profile, days, tables)
-    if compact_every and (batch_id + 1) % int(compact_every) == 0:
-        compact_partials(spark, store, batch_id)
-
-
-def read_gold(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a gold table written by this module, without its storage column."""
-    return read_stored(spark, table_path(root, "gold", name), STORED_SCHEMAS[name])
+    rows = silver.typed_feeds(batch).persist()
+    accepted = {feed: silver.of_feed(rows.where("reason is null"), feed, profile) for feed in SILVER_TABLES}
+    for feed, name in SILVER_TABLES.items():
+        by_day(accepted[feed], "timestamp").write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(
+            f"{table_path(base, 'silver', name)}/batch_id={batch_id}")
+    rejected = rows.where("reason is not null").select("feed", "raw_payload", "reason")
+    rejected.write.mode("overwrite").parquet(f"{table_path(base, 'quarantine', QUARANTINE)}/batch_id={batch_id}")
+    if dims:
+        fold_readings(base, batch_id, accepted["sensor"], accepted["power"], dims["dim_rack"], dims["dim_facility"], profile)
+    rows.unpersist()

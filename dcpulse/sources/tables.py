@@ -14,6 +14,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -96,34 +97,33 @@ def table_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
 
 
-def scan_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
-    """Read every row and column of a stored table, without storage-only columns."""
-    df = spark.read.parquet(table_path(root, layer, name))
-    return df.drop(PARTITION_COLUMN)
-
-
-def read_stored(spark: SparkSession, path: str, schema: str, partitions: tuple[str, ...] = (PARTITION_COLUMN,)) -> DataFrame:
-    """Read a table this library wrote, with its known column types (empty when it has no rows).
+def read_stored(spark: SparkSession, path: str, schema: str, partitions: str = f"{PARTITION_COLUMN} DATE") -> DataFrame:
+    """Read a table this library writes, with its known column types; empty while nothing has been written.
 
     Partition columns are read from the folder names and dropped.
     """
-    extra = {"event_date": "DATE", "batch_id": "INT"}
-    full = ", ".join([schema] + [f"{c} {extra[c]}" for c in partitions])
-    return spark.read.schema(full).parquet(path).drop(*partitions)
+    full = f"{schema}, {partitions}" if partitions else schema
+    try:
+        return spark.read.schema(full).parquet(path).drop(*[c.split()[0] for c in partitions.split(", ") if c])
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
-def with_event_date(df: DataFrame, time_col: str) -> DataFrame:
-    return df.withColumn(PARTITION_COLUMN, utc_date(F.col(time_col)))
+def by_day(df: DataFrame, time_col: str) -> DataFrame:
+    """Add the event date and bring each day's rows together, so that the files of a day follow its size.
+
+    Large days are spread over several tasks and small ones share one.
+    """
+    return df.withColumn(PARTITION_COLUMN, utc_date(time_col)).hint("rebalance", F.col(PARTITION_COLUMN))
 
 
-def materialize(df: DataFrame, root: str, layer: str, name: str, time_col: str | None) -> str:
-    """Create or replace a derived table, partitioned by event date when it has a time."""
-    path = table_path(root, layer, name)
-    writer = (with_event_date(df, time_col) if time_col else df).write.mode("overwrite")
-    if time_col:
-        writer = writer.partitionBy(PARTITION_COLUMN)
-    writer.parquet(path)
-    return path
+def store(df: DataFrame, root: str, layer: str, name: str, time_col: str) -> DataFrame:
+    """Write a derived table, partitioned by event date, and return it as stored."""
+    path, schema = table_path(root, layer, name), ", ".join(f"`{c}` {t}" for c, t in df.dtypes)
+    by_day(df, time_col).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path)
+    return read_stored(df.sparkSession, path, schema)
 
 
 def work_root(spark: SparkSession, purpose: str) -> str:
@@ -169,26 +169,15 @@ def count_rows(spark: SparkSession, tables: list[tuple[str, DataFrame]]) -> Data
 
 
 def with_row_position(df: DataFrame, col: str = "row_position") -> DataFrame:
-    """Number rows from 0 in their stored order, without gathering them in one task.
+    """Number the rows of a file scan from 0 in stored order: by file name, then by place in the file.
 
-    Like ``zipWithIndex``: one pass counts the rows of each input partition,
-    a running sum over those counts (one row per partition) gives each
-    partition's first position, and every row adds its index within the
-    partition. Requires a deterministic partitioning, as a file scan has.
+    Only the row count of each file is summed up in one task.
     """
-    tagged = df.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_seq", F.monotonically_increasing_id()
-    )
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    side = F.broadcast(offsets) if offsets.limit(1_000_001).count() <= 1_000_000 else offsets
-    local = F.col("_seq") - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    return (
-        tagged.join(side, "_part")
-        .withColumn(col, F.col("_offset") + local)
-        .drop("_part", "_seq", "_offset")
-    )
+    tagged = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    sizes = tagged.groupBy("_file").agg(F.count("*").alias("_rows"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    return tagged.join(offsets, "_file").withColumn(col, F.col("_offset") + F.col("_index")).drop("_file", "_index", "_offset")
 
 
 def flatten_payloads(df: DataFrame, col: str = "payloads") -> DataFrame:

@@ -1,202 +1,80 @@
-"""Structured Streaming jobs that keep silver and gold current as the feeds grow.
+"""The Structured Streaming query that keeps a root's tables current as its feeds grow.
 
-Silver: each raw feed is read as a file stream from its bronze table and
-appended, typed, to a silver table by the Parquet file sink. The sink's
-commit log and the query checkpoint make every bronze file land exactly once,
-across stops and restarts.
-
-Gold: one query reads the silver sensor and power tables as streams, unions
-them, and in ``foreachBatch`` folds each micro-batch into the gold tables
-with :func:`dcpulse.plans.incremental.apply_batch`: the batch's rack-hour
-partials are written under the batch id, then only the days the batch touches
-are re-aggregated and overwritten. No watermark is used, so rows of any age
-revise their hour or day; a replayed micro-batch rewrites its own partials
-and leaves the tables unchanged.
+The three bronze tables are read as file streams. ``foreachBatch`` folds each
+micro-batch into silver, quarantine and gold with
+:func:`dcpulse.plans.incremental.fold_raw`. The checkpoint records which bronze
+files were read, so each lands exactly once across stops and restarts, and a
+repeated micro-batch leaves the tables as they were. No watermark is used: rows
+of any age revise their hour or day.
 
 Why not a streaming aggregation: joining two windowed aggregates needs a
 watermark, which drops late rows, and append mode withholds open windows;
-streaming aggregates also reject exact distinct counts. Partials sidestep
-all three and add up across batches.
+streaming aggregates also reject exact distinct counts. Stored partials
+sidestep all three and add up across batches.
 
-Queries are named after their root so :func:`stop_streams` can find them;
-checkpoints and live tables live in a numbered *generation*, and a rebuild
-starts a new generation so restarted streams begin on fresh checkpoints.
+The query is named after its root so :func:`stop_streams` can find it. One query
+runs on a root at a time, as its checkpoint demands.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dcpulse.functions.time import utc_date
 from dcpulse.operators import gold as gold_sql
 from dcpulse.operators import silver, views
-from dcpulse.operators.silver import DEPLOY, check_profile
 from dcpulse.plans import incremental
-from dcpulse.sources.tables import FEEDS, PARTITION_COLUMN, table_path
+from dcpulse.plans.build import current, read_dimensions
+from dcpulse.sources.tables import FEEDS, table_path
 
 DEFAULT_TRIGGER_SECONDS = 20
-SILVER_SCHEMAS = {
-    "sensor": "sensor_id STRING, rack_id STRING, type STRING, status STRING, unit STRING, value DOUBLE, "
-              "timestamp TIMESTAMP, event_date DATE",
-    "sensor_all": "sensor_id STRING, rack_id STRING, type STRING, unit STRING, value DOUBLE, "
-                  "timestamp TIMESTAMP, event_date DATE",
-    "power": "rack_id STRING, power_kw DOUBLE, voltage_v DOUBLE, current_a DOUBLE, cooling_kw DOUBLE, "
-             "timestamp TIMESTAMP, event_date DATE",
-    "facility": "facility_id STRING, external_temp_c DOUBLE, external_humidity DOUBLE, "
-                "weather_condition STRING, power_status STRING, timestamp TIMESTAMP, event_date DATE",
-}
-LIVE_TABLES = {"sensor": "sensor_readings", "power": "power_data", "facility": "facility_readings"}
-
-
-def _control_path(root: str) -> str:
-    return table_path(root, "_control", "generation")
-
 
-def generation(spark: SparkSession, root: str) -> int:
-    """The root's current stream generation (0 before any rebuild)."""
-    stored = incremental.read_if_exists(spark, _control_path(root))
-    if stored is None:
-        return 0
-    row = stored.agg(F.max("generation")).first()
-    return int(row[0]) if row and row[0] is not None else 0
 
-
-def start_new_generation(spark: SparkSession, root: str) -> int:
-    """Move the root to a new generation: later streams use fresh checkpoints and tables."""
-    nxt = generation(spark, root) + 1
-    spark.createDataFrame([(nxt,)], "generation INT").write.mode("overwrite").parquet(_control_path(root))
-    return nxt
-
-
-def _prefix(root: str) -> str:
+def _name(root: str) -> str:
     return f"dcpulse[{root.rstrip('/')}]"
 
 
 def stop_streams(spark: SparkSession, root: str) -> int:
     """Stop the active streaming queries of this root; returns how many were stopped."""
-    stopped = 0
-    for q in spark.streams.active:
-        if q.name and q.name.startswith(_prefix(root)):
-            q.stop()
-            stopped += 1
-    return stopped
-
+    own = [query for query in spark.streams.active if query.name == _name(root)]
+    for query in own:
+        query.stop()
+    return len(own)
 
-def live_path(root: str, gen: int, kind: str, name: str) -> str:
-    return table_path(root, f"live/g{gen}/{kind}", name)
 
-
-def checkpoint_path(root: str, gen: int, name: str) -> str:
-    return table_path(root, f"_checkpoints/g{gen}", name)
-
-
-def _trigger(writer, available_now: bool, seconds: int):
-    if available_now:
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=f"{int(seconds)} seconds")
-
-
-def start_silver_stream(
+def start_refresh(
     spark: SparkSession,
     root: str,
-    feed: str,
-    profile: str = DEPLOY,
     available_now: bool = False,
     trigger_seconds: int = DEFAULT_TRIGGER_SECONDS,
     max_files_per_trigger: int | None = None,
+    gold: bool = True,
 ) -> StreamingQuery:
-    """Stream one bronze feed into its silver table, starting with the backlog."""
-    check_profile(profile)
-    gen = generation(spark, root)
-    reader = spark.readStream.schema("raw_payload STRING")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    raw = reader.parquet(table_path(root, "bronze", FEEDS[feed]))
-    if feed == "sensor":
-        typed = silver.silver_sensor_readings(raw, profile)
-    elif feed == "power":
-        typed = silver.silver_power_data(raw)
-    else:
-        typed = silver.silver_facility_readings(raw)
-    name = f"silver_{feed}"
-    writer = (
-        typed.withColumn(PARTITION_COLUMN, utc_date("timestamp")).writeStream
-        .format("parquet").outputMode("append").partitionBy(PARTITION_COLUMN)
-        .option("checkpointLocation", checkpoint_path(root, gen, name))
-        .queryName(f"{_prefix(root)}:{name}")
-    )
-    return _trigger(writer, available_now, trigger_seconds).start(live_path(root, gen, "silver", LIVE_TABLES[feed]))
-
-
-def read_live_silver(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    """The rows a silver stream has committed so far."""
-    gen = generation(spark, root)
-    df = spark.read.parquet(live_path(root, gen, "silver", LIVE_TABLES[feed]))
-    return df.drop(PARTITION_COLUMN)
-
-
-def _silver_stream(spark, root, gen, feed, schema_key, max_files):
-    reader = spark.readStream.schema(SILVER_SCHEMAS[schema_key])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", int(max_files))
-    return reader.parquet(live_path(root, gen, "silver", LIVE_TABLES[feed]))
-
-
-def start_gold_stream(
-    spark: SparkSession,
-    root: str,
-    dim_rack: DataFrame,
-    dim_facility: DataFrame,
-    profile: str = DEPLOY,
-    feeds: tuple[str, ...] = ("sensor", "power"),
-    available_now: bool = False,
-    trigger_seconds: int = DEFAULT_TRIGGER_SECONDS,
-    max_files_per_trigger: int | None = None,
-) -> StreamingQuery:
-    """Keep the gold tables current from the silver streams of ``feeds``.
+    """Fold everything that has landed under ``root``, and with ``available_now`` false also what will, into its tables.
 
-    With only the power feed, datacenter_efficiency is kept; with both,
-    rack_performance and facility_summary too. ``profile`` must match the
-    silver sensor stream's profile.
+    ``gold=False`` keeps silver and the quarantine only, which needs no dimension tables.
     """
-    check_profile(profile)
-    gen = generation(spark, root)
-    store = live_path(root, gen, "partials", "gold")
-    parts = []
-    if "sensor" in feeds:
-        s = _silver_stream(spark, root, gen, "sensor", "sensor" if profile == DEPLOY else "sensor_all",
-                           max_files_per_trigger)
-        parts.append(s.select(
-            F.lit("sensor").alias("feed"), "rack_id", "type", "value",
-            F.lit(None).cast("double").alias("power_kw"), F.lit(None).cast("double").alias("cooling_kw"), "timestamp",
-        ))
-    if "power" in feeds:
-        p = _silver_stream(spark, root, gen, "power", "power", max_files_per_trigger)
-        parts.append(p.select(
-            F.lit("power").alias("feed"), "rack_id", F.lit(None).cast("string").alias("type"),
-            F.lit(None).cast("double").alias("value"), "power_kw", "cooling_kw", "timestamp",
-        ))
-    readings = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    tables = incremental.GOLD_TABLES if "sensor" in feeds else ("datacenter_efficiency",)
+    base, profile = current(spark, root)
+    reader = spark.readStream.schema("raw_payload STRING")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    feeds = [
+        reader.parquet(table_path(base, "bronze", table)).select(F.lit(feed).alias("feed"), "raw_payload") for feed, table in FEEDS.items()
+    ]
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        sensors = batch.where(F.col("feed") == "sensor").select("rack_id", "type", "value", "timestamp")
-        power = batch.where(F.col("feed") == "power").select("rack_id", "power_kw", "cooling_kw", "timestamp")
-        incremental.apply_batch(
-            batch.sparkSession, store, root, batch_id,
-            sensors if "sensor" in feeds else None, power if "power" in feeds else None,
-            dim_rack, dim_facility, profile, tables,
-        )
-
-    name = "gold_" + "_".join(feeds)
+        dims = read_dimensions(batch.sparkSession, root) if gold else None
+        incremental.fold_raw(base, batch_id, batch, dims, profile)
+
     writer = (
-        readings.writeStream.foreachBatch(fold)
-        .option("checkpointLocation", checkpoint_path(root, gen, name))
-        .queryName(f"{_prefix(root)}:{name}")
+        reduce(DataFrame.unionByName, feeds).writeStream.foreachBatch(fold).queryName(_name(root))
+        .option("checkpointLocation", table_path(base, "checkpoints", "refresh"))
     )
-    return _trigger(writer, available_now, trigger_seconds).start()
+    trigger = {"availableNow": True} if available_now else {"processingTime": f"{trigger_seconds} seconds"}
+    return writer.trigger(**trigger).start()
 
 
 # DuckDB statements of what each stream's table holds once its input is read:

@@ -1,4 +1,4 @@
-"""Late-data refresh: any split of the feeds ends in the batch result, touching only new days."""
+"""A root's tables equal their batch queries, however and in whatever order its rows arrive."""
 
 import os
 import tempfile
@@ -9,7 +9,8 @@ from sqlcheck import assert_matches_sql, rows_of
 from dcpulse import jobs
 from dcpulse.operators import gold, silver
 from dcpulse.plans import build, incremental
-from dcpulse.sources.tables import DIMENSIONS, FEEDS, read_dimension, read_feed, with_row_position
+from dcpulse.sources.tables import DIMENSION_SCHEMAS, DIMENSIONS, FEEDS, read_dimension, read_feed, with_row_position
+from dcpulse.streaming.jobs import start_refresh, stop_streams
 
 
 @pytest.fixture(scope="module")
@@ -21,109 +22,122 @@ def _inputs(spark, d):
     return ({f: read_feed(spark, d, f, in_order=True) for f in FEEDS}, {n: read_dimension(spark, d, n) for n in DIMENSIONS})
 
 
+def _matches(spark, root, small, profile="deploy"):
+    refresh = profile == "refresh"
+    assert_matches_sql(build.read_silver(spark, root, "sensor"), small, silver.SILVER_SENSOR_READINGS_ALL_SQL if refresh else silver.SILVER_SENSOR_READINGS_SQL)
+    assert_matches_sql(build.read_silver(spark, root, "power"), small, silver.SILVER_POWER_DATA_SQL)
+    assert_matches_sql(build.read_gold(spark, root, "rack_performance"), small, gold.RACK_PERFORMANCE_REFRESH_SQL if refresh else gold.RACK_PERFORMANCE_SQL)
+    assert_matches_sql(build.read_gold(spark, root, "facility_summary"), small, gold.FACILITY_SUMMARY_SCALED_SQL if refresh else gold.FACILITY_SUMMARY_SQL)
+    assert_matches_sql(build.read_gold(spark, root, "datacenter_efficiency"), small, gold.DATACENTER_EFFICIENCY_SQL)
+
+
 @pytest.mark.parametrize("split", [0, 137, 400, 10**9])
 def test_any_split_ends_in_the_batch_result(spark, small, split):
+    assert_matches_sql(jobs.refresh_late_data(spark, small, split), small, gold.DATACENTER_EFFICIENCY_SQL)
+
+
+@pytest.mark.parametrize("order", [("power", "sensor", "facility"), ("sensor", "facility", "power")])
+def test_feeds_may_arrive_one_after_the_other(spark, small, order):
     feeds, dims = _inputs(spark, small)
-    root = tempfile.mkdtemp(prefix="late-")
-    out = build.refresh_late_data(spark, feeds, dims, root, split)
-    assert_matches_sql(out, small, gold.DATACENTER_EFFICIENCY_SQL)
-    assert_matches_sql(incremental.read_gold(spark, root, "rack_performance"), small, gold.RACK_PERFORMANCE_SQL)
-    assert_matches_sql(incremental.read_gold(spark, root, "facility_summary"), small, gold.FACILITY_SUMMARY_SQL)
+    root = tempfile.mkdtemp(prefix="order-")
+    build.load_dimensions(dims, root)
+    for feed in order:
+        build.land_raw_payloads(feeds[feed], root, feed)
+        build.refresh(spark, root)
+    _matches(spark, root, small)
+
+
+def test_deploy_stream_and_late_rows_share_one_root(spark, small):
+    feeds, dims = _inputs(spark, small)
+    root = tempfile.mkdtemp(prefix="shared-")
+    thirds = {}
+    for feed, raw in feeds.items():
+        first, rest = build.split_by_position(raw, 300)
+        second = with_row_position(raw, "pos").where("pos >= 300 and pos < 700").drop("pos")
+        thirds[feed] = first, second, build.split_by_position(raw, 700)[1]
+    build.deploy_build(spark, {f: t[0] for f, t in thirds.items()}, dims, root)
+    query = start_refresh(spark, root, trigger_seconds=1)
+    for feed in FEEDS:
+        build.land_raw_payloads(thirds[feed][1], root, feed)
+    query.processAllAvailable()
+    assert stop_streams(spark, root) == 1
+    for feed in FEEDS:
+        build.land_raw_payloads(thirds[feed][2], root, feed)
+    build.refresh(spark, root)
+    _matches(spark, root, small)
+    assert_matches_sql(build.read_quarantine(spark, root), small, silver.QUARANTINE_BAD_PAYLOADS_SQL)
+    assert_matches_sql(build.read_silver(spark, root, "facility"), small, silver.SILVER_FACILITY_READINGS_SQL)
+    assert_matches_sql(build.read_bronze(spark, root, "sensor"), small, "SELECT raw_payload FROM sensor_raw")
 
 
-def _day_files(root):
-    base = os.path.join(root, "gold", "datacenter_efficiency")
-    return {d: sorted(f for f in os.listdir(os.path.join(base, d)) if f.endswith(".parquet"))
-            for d in os.listdir(base) if d.startswith("event_date=")}
+def _files(folder):
+    return {os.path.join(at, f) for at, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
 
 
-def test_new_rows_rewrite_only_their_days(spark, small):
+def test_new_rows_rewrite_only_their_day_and_a_repeated_batch_changes_nothing(spark, small):
     feeds, dims = _inputs(spark, small)
-    root = tempfile.mkdtemp(prefix="days-")
-    for f, raw in feeds.items():
-        build.land_raw_payloads(raw, root, f)
-    build.build_silver(spark, root)
-    build.load_dimensions(dims, root)
-    build.build_gold(spark, root)
-    before = _day_files(root)
+    base = tempfile.mkdtemp(prefix="days-")
+    facts = lambda raw: (silver.silver_sensor_readings(raw.limit(0)), silver.silver_power_data(raw))
+    read = lambda: rows_of(spark.read.parquet(f"{base}/gold/datacenter_efficiency"))
+    fold = lambda batch, raw: incremental.fold_readings(base, batch, *facts(raw), dims["dim_rack"], dims["dim_facility"])
+    fold(0, feeds["power"])
+    before, old = _files(base), read()
     # Made-up late power reading for a rack that exists, one day only.
-    late = spark.createDataFrame(
-        [('{"rack_id":"R0001","power_kw":5.0,"cooling_kw":1.0,"timestamp":"2026-03-05T10:00:00"}',)],
-        "raw_payload string",
-    )
-    stored = build.read_dimensions(spark, root)
-    incremental.apply_batch(spark, build.partial_store(root), root, 7, None, silver.silver_power_data(late),
-                            stored["dim_rack"], stored["dim_facility"])
-    after = _day_files(root)
-    changed = {d for d in after if after[d] != before.get(d)}
-    assert changed == {"event_date=2026-03-05"}
-    new = {(r.datacenter_id, r.time_window): r.total_power_kw
-           for r in incremental.read_gold(spark, root, "datacenter_efficiency").collect()}
-    old = {(r.datacenter_id, r.time_window): r.total_power_kw for r in jobs.datacenter_efficiency(spark, small).collect()}
-    diff = {k: new[k] - old[k] for k in new if abs(new[k] - (old.get(k) or 0)) > 1e-9}
-    assert len(diff) == 1 and abs(list(diff.values())[0] - 5.0) < 1e-9
-
-    # Replaying the same batch changes nothing.
-    revised = rows_of(incremental.read_gold(spark, root, "datacenter_efficiency"))
-    incremental.apply_batch(spark, build.partial_store(root), root, 7, None, silver.silver_power_data(late),
-                            stored["dim_rack"], stored["dim_facility"])
-    assert rows_of(incremental.read_gold(spark, root, "datacenter_efficiency")) == revised
-
-
-def test_deploy_then_rebuild_counts(spark, small):
+    late = spark.createDataFrame([('{"rack_id":"R0001","power_kw":5.0,"cooling_kw":1.0,"timestamp":"2026-03-05T10:00:00"}',)], "raw_payload string")
+    fold(1, late)
+    changed = {f for f in before ^ _files(base) if "ledger" not in f}
+    assert changed and all("event_date=2026-03-05" in f for f in changed)
+    new = read()
+    assert sum(a != b for a, b in zip(old, new)) == 1 and sum(r[2] for r in new if r[2]) == pytest.approx(sum(r[2] for r in old if r[2]) + 5)
+    fold(1, late)
+    assert read() == new
+
+
+def test_deploy_twice_then_rebuild(spark, small):
     feeds, dims = _inputs(spark, small)
     root = tempfile.mkdtemp(prefix="deploy-")
     first = {r.table_name: r.row_count for r in build.deploy_build(spark, feeds, dims, root).collect()}
     assert len(first) == 13
     again = {r.table_name: r.row_count for r in build.deploy_build(spark, feeds, dims, root).collect()}
-    assert again["sensor_raw"] == 2 * first["sensor_raw"]
-    assert again["sensor_readings"] == 2 * first["sensor_readings"]
+    assert again["sensor_raw"] == 2 * first["sensor_raw"] and again["sensor_readings"] == 2 * first["sensor_readings"]
+    start_refresh(spark, root, trigger_seconds=1)
     rebuilt = {r.table_name: r.row_count for r in build.refresh_rebuild(spark, feeds, root).collect()}
+    assert stop_streams(spark, root) == 1
     assert len(rebuilt) == 9 and rebuilt["sensor_raw"] == first["sensor_raw"]
-    assert_matches_sql(incremental.read_gold(spark, root, "rack_performance"), small, gold.RACK_PERFORMANCE_REFRESH_SQL)
-    assert_matches_sql(incremental.read_gold(spark, root, "facility_summary"), small, gold.FACILITY_SUMMARY_SCALED_SQL)
-    assert {r.table_name: r.row_count for r in build.read_dimensions(spark, root)["dim_rack"].groupBy().count()
-            .selectExpr("'dim_rack' AS table_name", "count AS row_count").collect()} == {"dim_rack": 243}
+    _matches(spark, root, small, "refresh")
+    assert build.read_dimensions(spark, root)["dim_rack"].count() == 243
+    nothing = {r.table_name: r.row_count for r in build.refresh_rebuild(spark, {"power": feeds["power"].limit(0)}, root).collect()}
+    assert len(nothing) == 9 and set(nothing.values()) == {0}
+
+
+def test_deploy_without_normal_readings(spark, small):
+    # A made-up reading of a faulty sensor, and no power.
+    raw = spark.createDataFrame([('{"rack_id":"R0001","status":"FAULT","value":1}',)], "raw_payload string")
+    _, dims = _inputs(spark, small)
+    counts = build.deploy_build(spark, {"sensor": raw}, dims, tempfile.mkdtemp(prefix="faulty-")).collect()
+    assert len(counts) == 13 and {r.row_count for r in counts if r.table_name in ("sensor_readings", "rack_performance", "facility_summary")} == {0}
 
 
 def test_load_dimensions_keeps_types_and_empty_tables(spark):
     root = tempfile.mkdtemp(prefix="dims-")
-    dims = {n: spark.createDataFrame([], s) for n, s in
-            __import__("dcpulse.sources.tables", fromlist=["DIMENSION_SCHEMAS"]).DIMENSION_SCHEMAS.items()}
-    counts = {r.table_name: r.row_count for r in build.load_dimensions(dims, root).collect()}
-    assert counts == {n: 0 for n in DIMENSIONS}
+    dims = {n: spark.createDataFrame([], s) for n, s in DIMENSION_SCHEMAS.items()}
+    assert {r.table_name: r.row_count for r in build.load_dimensions(dims, root).collect()} == {n: 0 for n in DIMENSIONS}
     assert dict(build.read_dimensions(spark, root)["dim_facility"].dtypes)["floors"] == "int"
 
 
-def test_compaction_keeps_results_and_ignores_replays(spark, small):
-    feeds, dims = _inputs(spark, small)
-    root = tempfile.mkdtemp(prefix="compact-")
-    store = os.path.join(root, "partials", "live")
-    numbered = with_row_position(feeds["power"], "pos")
-    n = feeds["power"].count()
-    batches = [numbered.where(f"pos >= {n * i // 5} AND pos < {n * (i + 1) // 5}").drop("pos") for i in range(5)]
-    for i, rows in enumerate(batches):
-        incremental.apply_batch(spark, store, root, i, None, silver.silver_power_data(rows),
-                                dims["dim_rack"], dims["dim_facility"], compact_every=2)
-    assert incremental.current_base(spark, store) == 3
-    assert_matches_sql(incremental.read_gold(spark, root, "datacenter_efficiency"), small, gold.DATACENTER_EFFICIENCY_SQL)
-    # Batch 1 is inside the base snapshot now; running it again adds nothing.
-    incremental.apply_batch(spark, store, root, 1, None, silver.silver_power_data(batches[1]),
-                            dims["dim_rack"], dims["dim_facility"], compact_every=2)
-    assert_matches_sql(incremental.read_gold(spark, root, "datacenter_efficiency"), small, gold.DATACENTER_EFFICIENCY_SQL)
-
-
-def test_deployed_tables_equal_their_queries(spark, small):
-    from dcpulse.sources.tables import scan_table
+def test_rows_are_numbered_by_file_and_place(spark, tmp_path):
+    for name, rows in (("a", range(3)), ("b", range(3, 5000))):
+        spark.createDataFrame([(i,) for i in rows], "n int").coalesce(1).sortWithinPartitions("n").write.parquet(f"{tmp_path}/{name}")
+    found = with_row_position(spark.read.parquet(f"{tmp_path}/a", f"{tmp_path}/b"), "pos")
+    assert found.where("pos <> n").count() == 0 and found.count() == 5000
 
-    feeds, dims = _inputs(spark, small)
-    root = tempfile.mkdtemp(prefix="deployed-")
-    build.deploy_build(spark, feeds, dims, root)
-    assert_matches_sql(build.read_silver(spark, root, "sensor"), small, silver.SILVER_SENSOR_READINGS_SQL)
-    assert_matches_sql(build.read_silver(spark, root, "power"), small, silver.SILVER_POWER_DATA_SQL)
-    assert_matches_sql(build.read_silver(spark, root, "facility"), small, silver.SILVER_FACILITY_READINGS_SQL)
-    assert_matches_sql(scan_table(spark, root, "quarantine", build.QUARANTINE), small, silver.QUARANTINE_BAD_PAYLOADS_SQL)
-    assert_matches_sql(incremental.read_gold(spark, root, "rack_performance"), small, gold.RACK_PERFORMANCE_SQL)
-    assert_matches_sql(incremental.read_gold(spark, root, "facility_summary"), small, gold.FACILITY_SUMMARY_SQL)
-    assert_matches_sql(incremental.read_gold(spark, root, "datacenter_efficiency"), small, gold.DATACENTER_EFFICIENCY_SQL)
-    assert_matches_sql(build.read_bronze(spark, root, "sensor"), small, "SELECT raw_payload FROM sensor_raw")
+
+def test_landed_rows_show_what_changed(spark, small):
+    landed = os.path.join(small, "landing_log.parquet")
+    out = jobs.refresh_existing_root(spark, small)
+    old = {(r[0], r[1]): r[2] for r in rows_of(jobs.facility_summary(spark, small))}
+    rows = rows_of(out)
+    assert {(r[0], r[1]): r[6] for r in rows if r[6] is not None} == {k: v for k, v in old.items() if v is not None}
+    power = gold.FACILITY_SUMMARY_SQL.replace("FROM power_raw", f"FROM (FROM power_raw UNION ALL SELECT raw_payload FROM '{landed}' WHERE feed = 'power')")
+    both = power.replace("FROM sensor_raw", f"FROM (FROM sensor_raw UNION ALL SELECT raw_payload FROM '{landed}' WHERE feed = 'sensor')")
+    assert_matches_sql(out.drop("previous_total_power_kw", "previous_pue"), small, both)

@@ -1,4 +1,4 @@
-"""Streaming silver and gold: backlog, restart and a replayed micro-batch end in the batch result."""
+"""Streaming jobs end in the batch result, also after a micro-batch runs a second time."""
 
 import glob
 import os
@@ -7,9 +7,10 @@ import tempfile
 import pytest
 
 from sqlcheck import assert_matches_sql
+from dcpulse import jobs
 from dcpulse.operators import gold, silver
-from dcpulse.plans import build, incremental
-from dcpulse.sources.tables import read_dimension, read_feed, with_row_position
+from dcpulse.plans import build
+from dcpulse.sources.tables import DIMENSIONS, read_dimension, read_feed
 from dcpulse.streaming import jobs as live
 
 
@@ -18,51 +19,32 @@ def small(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
-def _land_part(spark, d, root, feed, lo, hi):
-    rows = with_row_position(read_feed(spark, d, feed, in_order=True), "pos").where(f"pos >= {lo} AND pos < {hi}").drop("pos")
-    build.land_raw_payloads(rows.coalesce(1), root, feed)
-
-
-def _run(spark, d, root, profile):
-    for feed in ("sensor", "power"):
-        live.start_silver_stream(spark, root, feed, profile, available_now=True, max_files_per_trigger=1).awaitTermination()
-    live.start_gold_stream(spark, root, read_dimension(spark, d, "dim_rack"), read_dimension(spark, d, "dim_facility"),
-                           profile, available_now=True, max_files_per_trigger=8).awaitTermination()
-
-
 @pytest.mark.parametrize("profile", ["deploy", "refresh"])
 def test_streams_survive_a_restart_and_a_replay(spark, small, profile):
     root = tempfile.mkdtemp(prefix="live-")
-    for feed in ("sensor", "power"):
-        _land_part(spark, small, root, feed, 0, 500)
-    _run(spark, small, root, profile)
-    for feed in ("sensor", "power"):
-        _land_part(spark, small, root, feed, 500, 10**9)
-    _run(spark, small, root, profile)
-
-    sensor_sql = silver.SILVER_SENSOR_READINGS_SQL if profile == "deploy" else silver.SILVER_SENSOR_READINGS_ALL_SQL
-    assert_matches_sql(live.read_live_silver(spark, root, "sensor"), small, sensor_sql)
-    rp_sql = gold.RACK_PERFORMANCE_SQL if profile == "deploy" else gold.RACK_PERFORMANCE_REFRESH_SQL
-    fs_sql = gold.FACILITY_SUMMARY_SQL if profile == "deploy" else gold.FACILITY_SUMMARY_SCALED_SQL
-    assert_matches_sql(incremental.read_gold(spark, root, "rack_performance"), small, rp_sql)
-    assert_matches_sql(incremental.read_gold(spark, root, "facility_summary"), small, fs_sql)
-    assert_matches_sql(incremental.read_gold(spark, root, "datacenter_efficiency"), small, gold.DATACENTER_EFFICIENCY_SQL)
-
-    # Forget the last committed gold micro-batch: the restarted query runs it again.
-    commits = sorted(glob.glob(os.path.join(live.checkpoint_path(root, 0, "gold_sensor_power"), "commits", "*")),
-                     key=lambda p: int(os.path.basename(p)) if os.path.basename(p).isdigit() else -1)
-    last = commits[-1]
-    for path in (last, os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc")):
-        if os.path.exists(path):
-            os.remove(path)
-    _run(spark, small, root, profile)
-    assert_matches_sql(incremental.read_gold(spark, root, "rack_performance"), small, rp_sql)
-    assert_matches_sql(incremental.read_gold(spark, root, "facility_summary"), small, fs_sql)
-
-
-def test_rebuild_moves_streams_to_a_new_generation(spark, small):
-    root = tempfile.mkdtemp(prefix="gen-")
-    assert live.generation(spark, root) == 0
-    assert live.start_new_generation(spark, root) == 1
-    assert live.checkpoint_path(root, 1, "x") != live.checkpoint_path(root, 0, "x")
-    assert live.stop_streams(spark, root) == 0
+    build.start_generation(spark, root, profile)
+    build.load_dimensions({n: read_dimension(spark, small, n) for n in DIMENSIONS}, root)
+    halves = {feed: build.split_by_position(read_feed(spark, small, feed, in_order=True), 500) for feed in ("sensor", "power")}
+    for part in (0, 1):
+        for feed in halves:
+            build.land_raw_payloads(halves[feed][part].coalesce(1), root, feed)
+        live.start_refresh(spark, root, available_now=True, max_files_per_trigger=1).awaitTermination()
+
+    def check():
+        refresh = profile == "refresh"
+        assert_matches_sql(build.read_silver(spark, root, "sensor"), small, silver.SILVER_SENSOR_READINGS_ALL_SQL if refresh else silver.SILVER_SENSOR_READINGS_SQL)
+        assert_matches_sql(build.read_gold(spark, root, "rack_performance"), small, gold.RACK_PERFORMANCE_REFRESH_SQL if refresh else gold.RACK_PERFORMANCE_SQL)
+        assert_matches_sql(build.read_gold(spark, root, "facility_summary"), small, gold.FACILITY_SUMMARY_SCALED_SQL if refresh else gold.FACILITY_SUMMARY_SQL)
+
+    check()
+    # Forget the last committed micro-batch: the restarted query runs it again.
+    commits = glob.glob(os.path.join(build.current(spark, root)[0], "checkpoints", "refresh", "commits", "[0-9]*"))
+    last = max(commits, key=lambda p: int(os.path.basename(p)))
+    os.remove(last)
+    os.remove(os.path.join(os.path.dirname(last), f".{os.path.basename(last)}.crc"))
+    build.refresh(spark, root)
+    check()
+
+
+def test_facility_stream(spark, small):
+    assert_matches_sql(jobs.stream_silver_facility(spark, small), small, silver.SILVER_FACILITY_READINGS_SQL)

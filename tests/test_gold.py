@@ -1,4 +1,4 @@
-"""Gold roll-ups: a hand-computed fixture and the naive-join statements at scale."""
+"""Gold roll-ups: a hand-computed fixture and SQL statements of the same results at scale."""
 
 import datetime as dt
 
@@ -6,7 +6,8 @@ import pytest
 
 from sqlcheck import _key, assert_matches_sql, rows_of
 from dcpulse import jobs
-from dcpulse.operators import gold
+from dcpulse.operators import gold, silver
+from dcpulse.sources.tables import read_dimension, read_feed
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -18,23 +19,23 @@ def at(minutes: float) -> dt.datetime:
 # Made-up silver-level rows on 2024-01-01: fan-out, hour edges, a zero-power rack,
 # an unknown rack, a sensor without power and a power row without time.
 SENSORS = [
-    ("R001", at(5), "temperature", "Normal", 20.0),
-    ("R001", at(15), "temperature", "Normal", 30.0),
-    ("R001", at(15), "humidity", "Normal", 40.0),
-    ("R001", at(25), "temperature", "FAULT", 0.0),
-    ("R002", at(10), "temperature", "Normal", 42.0),
-    ("R003", at(70), "temperature", "Offline", 0.0),
-    ("R005", at(30), "temperature", "Normal", 25.0),
-    ("R004", at(130), "humidity", "Normal", 50.0),
+    ("north-a", at(5), "temperature", "Normal", 20.0),
+    ("north-a", at(15), "temperature", "Normal", 30.0),
+    ("north-a", at(15), "humidity", "Normal", 40.0),
+    ("north-a", at(25), "temperature", "FAULT", 0.0),
+    ("north-b", at(10), "temperature", "Normal", 42.0),
+    ("south-a", at(70), "temperature", "Offline", 0.0),
+    ("east-b", at(30), "temperature", "Normal", 25.0),
+    ("east-a", at(130), "humidity", "Normal", 50.0),
 ]
 POWER = [
-    ("R001", at(0), 10.0, 3.0),
-    ("R001", T0 + dt.timedelta(minutes=59, seconds=59.999), 14.0, 3.0),
-    ("R002", at(20), 15.0, 6.0),
-    ("R003", at(60), 10.0, 2.5),
-    ("R004", at(120), 0.0, 0.0),
-    ("R999", at(0), 99.0, 9.0),
-    ("R003", None, 12.0, 3.0),
+    ("north-a", at(0), 10.0, 3.0),
+    ("north-a", T0 + dt.timedelta(minutes=59, seconds=59.999), 14.0, 3.0),
+    ("north-b", at(20), 15.0, 6.0),
+    ("south-a", at(60), 10.0, 2.5),
+    ("east-a", at(120), 0.0, 0.0),
+    ("nowhere", at(0), 99.0, 9.0),
+    ("south-a", None, 12.0, 3.0),
 ]
 
 
@@ -51,12 +52,11 @@ def fixture(spark):
         "rack_id string, power_kw double, voltage_v double, current_a double, cooling_kw double, timestamp timestamp",
     )
     dim_rack = spark.createDataFrame(
-        [("R001", "F01", "A1", 10.0), ("R002", "F01", "A2", 12.0), ("R003", "F02", "B1", 15.0),
-         ("R004", "F03", "C1", 10.0), ("R005", "F03", "C2", 12.0)],
+        [(rack, rack.split("-")[0], f"row {i}", 7.5 + i) for i, rack in enumerate(["north-a", "north-b", "south-a", "east-a", "east-b"])],
         "rack_id string, facility_id string, position string, capacity_kw double",
     )
     dim_facility = spark.createDataFrame(
-        [("F01", "DC01", "Facility 1", 3), ("F02", "DC01", "Facility 2", 2), ("F03", "DC02", "Facility 3", 4)],
+        [("north", "inland", "Hilltop", 1), ("south", "inland", "Old mill", 2), ("east", "coast", "Harbour", None)],
         "facility_id string, datacenter_id string, name string, floors int",
     )
     return {"deploy": deploy, "refresh": refresh, "power": power, "dim_rack": dim_rack, "dim_facility": dim_facility}
@@ -70,16 +70,16 @@ def test_rack_performance_fixture(fixture):
     f = fixture
     deploy = rows_of(gold.rack_performance(f["deploy"], f["power"], f["dim_rack"]))
     assert deploy == sorted([
-        ("F01", "R001", _hour(0), 25.0, 40.0, 12.0, 3.0, 1.25, 0.75),
-        ("F01", "R002", _hour(0), 42.0, None, 15.0, 6.0, 1.4, 0.6),
-        ("F03", "R004", _hour(2), None, 50.0, 0.0, 0.0, None, None),
+        ("north", "north-a", _hour(0), 25.0, 40.0, 12.0, 3.0, 1.25, 0.75),
+        ("north", "north-b", _hour(0), 42.0, None, 15.0, 6.0, 1.4, 0.6),
+        ("east", "east-a", _hour(2), None, 50.0, 0.0, 0.0, None, None),
     ], key=_key)
     refresh = rows_of(gold.rack_performance(f["refresh"], f["power"], f["dim_rack"]))
     assert refresh == sorted([
-        ("F01", "R001", _hour(0), 16.666667, 40.0, 12.0, 3.0, 1.25, 0.75),
-        ("F01", "R002", _hour(0), 42.0, None, 15.0, 6.0, 1.4, 0.6),
-        ("F02", "R003", _hour(1), 0.0, None, 10.0, 2.5, 1.25, 0.75),
-        ("F03", "R004", _hour(2), None, 50.0, 0.0, 0.0, None, None),
+        ("north", "north-a", _hour(0), 16.666667, 40.0, 12.0, 3.0, 1.25, 0.75),
+        ("north", "north-b", _hour(0), 42.0, None, 15.0, 6.0, 1.4, 0.6),
+        ("south", "south-a", _hour(1), 0.0, None, 10.0, 2.5, 1.25, 0.75),
+        ("east", "east-a", _hour(2), None, 50.0, 0.0, 0.0, None, None),
     ], key=_key)
 
 
@@ -87,17 +87,17 @@ def test_facility_summary_fixture(fixture):
     f = fixture
     deploy = rows_of(gold.facility_summary(f["deploy"], f["power"], f["dim_rack"], f["dim_facility"], "deploy"))
     assert deploy == sorted([
-        ("F01", _hour(0), 87.0, 28.4, 2, 1.275862),
-        ("F02", _hour(1), 10.0, None, 1, 1.25),
-        ("F03", _hour(2), 0.0, None, 1, None),
-        ("F02", None, 12.0, None, 1, 1.25),
+        ("north", _hour(0), 87.0, 28.4, 2, 1.275862),
+        ("south", _hour(1), 10.0, None, 1, 1.25),
+        ("east", _hour(2), 0.0, None, 1, None),
+        ("south", None, 12.0, None, 1, 1.25),
     ], key=_key)
     refresh = rows_of(gold.facility_summary(f["refresh"], f["power"], f["dim_rack"], f["dim_facility"], "refresh"))
     assert refresh == sorted([
-        ("F01", _hour(0), 24.666667, 20.285714, 2, 1.27027),
-        ("F02", _hour(1), 10.0, 0.0, 1, 1.25),
-        ("F03", _hour(2), 0.0, None, 1, None),
-        ("F02", None, 12.0, None, 1, 1.25),
+        ("north", _hour(0), 24.666667, 20.285714, 2, 1.27027),
+        ("south", _hour(1), 10.0, 0.0, 1, 1.25),
+        ("east", _hour(2), 0.0, None, 1, None),
+        ("south", None, 12.0, None, 1, 1.25),
     ], key=_key)
 
 
@@ -105,9 +105,9 @@ def test_datacenter_efficiency_fixture(fixture):
     f = fixture
     got = rows_of(gold.datacenter_efficiency(f["power"], f["dim_rack"], f["dim_facility"]))
     assert got == sorted([
-        ("DC01", dt.datetime(2024, 1, 1), 49.0, 34.5, 14.5, 1.295918, 0.704082),
-        ("DC02", dt.datetime(2024, 1, 1), 0.0, 0.0, 0.0, None, None),
-        ("DC01", None, 12.0, 9.0, 3.0, 1.25, 0.75),
+        ("inland", dt.datetime(2024, 1, 1), 49.0, 34.5, 14.5, 1.295918, 0.704082),
+        ("coast", dt.datetime(2024, 1, 1), 0.0, 0.0, 0.0, None, None),
+        ("inland", None, 12.0, 9.0, 3.0, 1.25, 0.75),
     ], key=_key)
 
 
@@ -130,13 +130,16 @@ GOLD_QUERIES = [
 
 @pytest.mark.parametrize("query,sql", GOLD_QUERIES, ids=[q.__name__ for q, _ in GOLD_QUERIES])
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
-def test_gold_matches_naive_join(spark, request, folder, query, sql):
+def test_gold_matches_sql(spark, request, folder, query, sql):
     data_dir = request.getfixturevalue(folder)
     assert_matches_sql(query(spark, data_dir), data_dir, sql)
 
 
 def test_gold_plans_join_partials_not_readings(spark, sf01, capsys):
-    jobs.facility_summary(spark, sf01).explain()
+    sensors = silver.silver_sensor_readings(read_feed(spark, sf01, "sensor"))
+    power = silver.silver_power_data(read_feed(spark, sf01, "power"))
+    dims = [read_dimension(spark, sf01, name) for name in ("dim_rack", "dim_facility")]
+    gold.facility_summary(sensors, power, *dims).explain()
     plan = capsys.readouterr().out
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan

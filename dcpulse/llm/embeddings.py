@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from dcpulse.llm.links import connected_components, spanning_links
 from dcpulse.sources.tables import ensure_checkpoint_dir
 
-#: Vectors that one piece of the graph holds, and that one task searches for at a time.
-BLOCK_ROWS, SEARCHED_ROWS = 1000, 128
+#: Vectors for each shard centre, vectors that one block of a shard holds, and vectors searched for at a time.
+SHARD_ROWS, BLOCK_ROWS, SEARCHED_ROWS = 1000, 4000, 128
 #: Numbers that all shard centres together have at most; they are sent to every task.
 CENTRE_NUMBERS = 1 << 21
 #: Shards that hold each vector at first, vectors whose links an audit counts, and the share that must be found.
-OVERLAP, AUDITED, LEAST_RECALL = 2, 200, 0.98
+OVERLAP, AUDITED, LEAST_RECALL = 2, 200, 0.95
 #: Cosines closer than this count as equal where a search looks for nearer nodes.
 _TIE = 1e-12
 
@@ -49,7 +49,7 @@ def distinct_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str
 def shard_centres(nodes: DataFrame, least: float, seed: int = 5) -> dict[str, np.ndarray]:
     """Centres of shards by space: nodes drawn by hash, without those so near to another that links would cross between them."""
     total, numbers = nodes.agg(F.count("*"), F.max(F.size("unit"))).first()
-    rate = min(1 / BLOCK_ROWS, CENTRE_NUMBERS / max(1, total * (numbers or 1)))
+    rate = min(1 / SHARD_ROWS, CENTRE_NUMBERS / max(1, total * (numbers or 1)))
     chance = F.shiftrightunsigned(F.xxhash64("node", F.lit(seed)), 11) / float(1 << 53)
     drawn = nodes.where(chance < rate).select("space", "unit").toPandas()
     apart, centres = np.cos(3 * np.arccos(least)), {}
@@ -62,17 +62,25 @@ def shard_centres(nodes: DataFrame, least: float, seed: int = 5) -> dict[str, np
     return centres
 
 
-def assign_shards(nodes: DataFrame, centres: dict[str, np.ndarray], overlap: int) -> DataFrame:
-    """Add ``shards``: the sorted numbers of the ``overlap`` nearest centres of the node's space; 0 where it has none."""
+def assign_shards(nodes: DataFrame, centres: dict[str, np.ndarray], overlap: int, least: float) -> DataFrame:
+    """Add ``shards``: the ``overlap`` nearest centres of the node's space, or 0 where it has none.
+
+    A centre much further away than the nearest one can't be the nearest of a
+    linked vector, but for rare cases, so the nearest stands in its place.
+    """
     held = nodes.sparkSession.sparkContext.broadcast(centres)
+    reach = 2 * overlap * np.sqrt(2 - 2 * least)
 
     @F.pandas_udf("array<int>")
     def nearest(space: pd.Series, unit: pd.Series) -> pd.Series:
-        found = pd.Series([[0]] * len(space), index=space.index)
+        found = pd.Series([[0] * overlap] * len(space), index=space.index)
         for name, rows in unit.groupby(space):
             if name in held.value:
-                cosine = np.stack(rows.to_list()) @ held.value[name].T
-                first = np.sort(np.argsort(-cosine, axis=1)[:, :overlap], axis=1)
+                units = np.stack(rows.to_list())
+                cosine = units @ held.value[name].T
+                first = np.argsort(-cosine, axis=1)[:, np.minimum(np.arange(overlap), cosine.shape[1] - 1)]
+                near = np.take_along_axis(cosine, first, 1)
+                first = np.where(near >= near[:, :1] - reach / np.sqrt(units.shape[1]), first, first[:, :1])
                 found[rows.index] = pd.Series(list(first), index=rows.index)
         return found
 
@@ -85,20 +93,23 @@ def pruned_neighbours(units: np.ndarray) -> list[np.ndarray]:
     The nearest vector becomes a neighbour and takes out all that are nearer to
     it than to the vector itself, then the nearest of the rest, until none is left.
     """
-    cosine = units @ units.T
-    open_ = cosine.copy()
+    cosine = units.astype("float32") @ units.astype("float32").T
+    open_, rows = cosine.copy(), np.arange(len(units))
     np.fill_diagonal(open_, -np.inf)
-    found: list[list[int]] = [[] for _ in units]
-    rows = np.arange(len(units))
-    while len(rows):
+    found = []
+    while True:
         nearest = open_.argmax(1)
         left = open_[np.arange(len(rows)), nearest] > -np.inf
-        rows, nearest, open_ = rows[left], nearest[left], open_[left]
-        for row, other in zip(rows, nearest):
-            found[row].append(other)
+        found.append(np.stack([rows[left], nearest[left]]))
+        if not left.any():
+            break
+        if left.mean() < 0.8:
+            rows, nearest, open_ = rows[left], nearest[left], open_[left]
         open_[cosine[nearest] > open_] = -np.inf
         open_[np.arange(len(rows)), nearest] = -np.inf
-    return [np.array(x, "int64") for x in found]
+    row, neighbour = np.concatenate(found, 1)
+    order = np.argsort(row, kind="stable")
+    return np.split(neighbour[order], np.cumsum(np.bincount(row, minlength=len(units)))[:-1])
 
 
 @dataclass
@@ -113,11 +124,11 @@ class Graph:
     def _cosine(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return np.concatenate([np.einsum("ij,ij->i", self.units[a[i: i + 16384]], self.units[b[i: i + 16384]]) for i in range(0, len(a), 16384)] or [np.zeros(0)])
 
-    def within(self, searched: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    def within(self, searched: np.ndarray, least: float, slack: float = _TIE) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a searched node and another node that have at least this cosine.
 
         Each search starts at the medoids and follows every neighbour that is
-        nearer than all before. Around the searched node it widens to all
+        nearer than all before, or further away by ``slack`` at most. Around the searched node it widens to all
         neighbours within twice the range, since a way between two nodes in range
         doesn't leave that.
         """
@@ -132,7 +143,7 @@ class Graph:
             cosine = self._cosine(searched[query], node)
             hit = (cosine >= least) & (searched[query] != node)
             pairs.append((searched[query[hit]], node[hit]))
-            go = cosine >= np.minimum(best[query] - _TIE, wide)
+            go = cosine >= np.minimum(best[query] - slack, wide)
             np.maximum.at(best, query, cosine)
             query, node = query[go], node[go]
             counts = self.starts[node + 1] - self.starts[node]
@@ -144,7 +155,7 @@ class Graph:
 
 def _in_blocks(nodes: DataFrame) -> DataFrame:
     """One row per node and shard, with the shard's number of blocks and the node's block in it."""
-    spread = nodes.select("*", F.explode("shards").alias("shard"))
+    spread = nodes.select("*", F.explode(F.array_distinct("shards")).alias("shard"))
     sizes = spread.groupBy("space", "shard").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     return spread.join(sizes, ["space", "shard"]).withColumn("block", F.pmod(F.hash("node"), "blocks"))
 
@@ -178,9 +189,11 @@ def _search(rows: pd.DataFrame, least: float) -> pd.DataFrame:
     graph = Graph(units, starts, place[here], np.array(medoids))
     shards = np.stack([np.asarray(x) for x in rows["shards"]])
     across, copies = rows["low"][0] != rows["high"][0], rows["copies"].to_numpy()
+    # A searched node has no neighbours in the other block, so the way to those near it may lead away at times.
+    slack = np.sqrt((2 - 2 * least) / units.shape[1]) * 1.5 if across else _TIE
     links, ends = np.zeros(len(node), "int64"), []
     for at in range(0, len(node), SEARCHED_ROWS):
-        a, b = graph.within(np.arange(at, min(at + SEARCHED_ROWS, len(node))), least)
+        a, b = graph.within(np.arange(at, min(at + SEARCHED_ROWS, len(node))), least, slack)
         if across:
             a, b = a[block[a] != block[b]], b[block[a] != block[b]]
         shared = (shards[a][:, :, None] == shards[b][:, None, :]).any(2)
@@ -251,7 +264,7 @@ def near_duplicate_vectors(
     centres = shard_centres(nodes, least)
     overlap, most = OVERLAP, max(map(len, centres.values()), default=1)
     while True:
-        links = find_links(assign_shards(nodes, centres, overlap).checkpoint(), least).checkpoint()
+        links = find_links(assign_shards(nodes, centres, overlap, least).checkpoint(), least).checkpoint()
         if overlap >= most or audited_recall(nodes, links, least) >= LEAST_RECALL:
             break
         overlap *= 2

@@ -40,6 +40,7 @@ def test_same_as_comparing_all_pairs(spark, vectors):
 
 
 def test_many_small_shards_find_nearly_all_links_and_no_others(spark, vectors, monkeypatch):
+    monkeypatch.setattr(embeddings, "SHARD_ROWS", 60)
     monkeypatch.setattr(embeddings, "BLOCK_ROWS", 60)
     found = sorted(map(tuple, embeddings.near_duplicate_vectors(spark.createDataFrame(vectors, SCHEMA)).collect()))
     expected = all_pairs(vectors, 0.98)

@@ -1,4 +1,4 @@
-"""Mixing sources of text in target proportions, in whole blocks of words."""
+"""Mixing sources of text in target proportions, to the word."""
 
 from __future__ import annotations
 
@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from dcpulse.sources.tables import ensure_checkpoint_dir
 
-#: Documents in a shard on average, and blocks that the whole mix has.
-SHARD_ROWS, BLOCKS = 5000, 1_000_000
+#: Documents in a shard on average.
+SHARD_ROWS = 5000
 
 
 def word_count(text: str) -> Column:
@@ -77,12 +77,14 @@ def mix(
     """Add how much of each document a mix of sources takes: ``size``, ``source_size``, ``target``, ``taken``.
 
     Sizes count words. Targets are those of ``source_targets``; sources go by
-    code point, null last, and null is a source of its own. Documents are dealt
-    into shards by a seeded hash, so that a large source is spread. Each shard
-    gives every source whole blocks of equal length, and the source's documents
-    there, in seeded order, fill them from the start, again and again if the
-    quota exceeds them. So the mix takes whole documents but for one per shard
-    and source, and the same ones on every run. No document is taken more than
+    code point, null last, and null is a source of its own. The words of the mix
+    are apportioned to the sources once, for all documents together, so a source
+    gets its target to the word however thinly it is spread. Documents are dealt
+    into shards by a seeded hash, so that a large source is put in order by many
+    tasks; a source's documents, shard after shard and in seeded order within
+    each, fill its quota from the start, again and again if the quota exceeds
+    them. So the mix takes whole documents but for one per source, and the same
+    ones on every run. No document is taken more than
     ``most_repeats`` times; one without words has size and ``taken`` 0. Columns
     of these names are replaced; an empty table gives an empty result.
     """
@@ -97,18 +99,17 @@ def mix(
     )
     held = dealt.groupBy("source_key", "shard").agg(F.sum("size").alias("held")).checkpoint()
     targets = source_targets(held.groupBy("source_key").agg(F.sum("held").alias("source_size")), weights, epochs, most_repeats)
-    words = held.agg(F.coalesce(F.sum("held"), F.lit(0))).first()[0]
-    block = max(1, -(-int(words * epochs) // BLOCKS))
-    shares = held.join(targets, "source_key")
-    votes = shares.where("held > 0").select("shard", "source_key", (F.col("target") * F.col("held") / F.col("source_size")).alias("votes"))
-    plan = shares.join(block_quotas(votes, block), ["source_key", "shard"], "left").select(
-        "source_key", "shard", "held", "source_size", "target",
-        F.least(F.coalesce("quota", F.lit(0)) * block, F.col("held") * most_repeats).alias("wanted"),
-    )
+    votes = targets.where("source_size > 0").select("source_key", F.lit(0).alias("shard"), F.col("target").alias("votes"))
+    quotas = block_quotas(votes, 1).select("source_key", "quota")
+    earlier = Window.partitionBy("source_key").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    plan = held.select("source_key", "shard", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("before")).join(
+        targets.join(quotas, "source_key", "left").select(
+            "source_key", "source_size", "target", F.least(F.coalesce("quota", F.lit(0)), F.col("source_size") * most_repeats).alias("wanted"),
+        ), "source_key")
     order = Window.partitionBy("source_key", "shard").orderBy(F.xxhash64(f"_record.{doc_id}", F.lit(seed + 1)), f"_record.{doc_id}", "size")
     start = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    passes = F.when(F.col("held") > 0, F.floor(F.col("wanted") / F.col("held"))).otherwise(0)
-    rest = F.col("wanted") - passes * F.col("held") - F.col("start")
+    passes = F.when(F.col("source_size") > 0, F.floor(F.col("wanted") / F.col("source_size"))).otherwise(0)
+    rest = F.col("wanted") - passes * F.col("source_size") - F.col("before") - F.col("start")
     return dealt.select("*", start.alias("start")).join(plan, ["source_key", "shard"]).select(
         *[F.col(f"_record.`{c}`") for c in kept], "size", "source_size", "target",
         (passes * F.col("size") + F.greatest(F.lit(0), F.least("size", rest))).cast("long").alias("taken"),

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from dcpulse.llm import mixing
 
@@ -30,6 +31,16 @@ def test_taken_words_meet_targets(spark):
     assert (found["taken"] <= 2 * found["size"]).all()
 
 
+def test_thinly_spread_source_is_taken_whole(spark):
+    rare = F.col("doc_id") % 5000 == 0
+    docs = spark.range(20_000).withColumnRenamed("id", "doc_id").select(
+        "doc_id", F.when(rare, "a few rare words").otherwise(F.repeat(F.lit("w "), 2500)).alias("text"),
+        F.when(rare, "rare").otherwise("common").alias("source"),
+    )
+    found = mixing.mix(docs).where("source = 'rare'").select("size", "taken").collect()
+    assert found == [(4, 8)] * 4
+
+
 def test_odd_rows_and_repeatability(documents, no_documents):
     taken = lambda: sorted(mixing.mix(documents).select("doc_id", "taken").collect(), key=str)
     assert taken() == taken() and len(taken()) == documents.count()

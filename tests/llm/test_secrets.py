@@ -1,11 +1,14 @@
 """Credentials are found where they stand, also under layers of encoding. All of them are made up for the test."""
 
 import base64
+import bz2
 import gzip
+import lzma
 from urllib.parse import quote
 
 import pytest
 
+from dcpulse.llm import secrets
 from dcpulse.llm.secrets import KINDS, digest, find_secrets, secrets_in
 
 ACCESS = "AKIA" + "MADEUP0TEST0KEY0"
@@ -43,6 +46,32 @@ def test_encoded_secrets_lie_where_the_encoded_text_does(wrap):
     assert "access" not in [k for k, _, _ in spans(plain)]
 
 
+@pytest.mark.parametrize("width", [64, 76, 10])
+@pytest.mark.parametrize("pack", [bytes, lambda b: gzip.compress(b, mtime=0)])
+def test_base64_wrapped_over_lines(width, pack):
+    letters = "".join(chr(97 + i * i % 23) for i in range(50))
+    body = base64.b64encode(pack(f"{letters} {ACCESS} {letters[::-1]} {letters}".encode())).decode()
+    lines = "\n".join(body[i: i + width] for i in range(0, len(body), width))
+    for before in ("", "as follows\n", "-----BEGIN DATA-----\n"):
+        every = secrets_in(f"{before}{lines}\n-----END DATA-----")[1]
+        assert any(kind == "access" and start >= len(before) and end <= len(before + lines) for kind, start, end in spans(every))
+
+
+def test_base64_in_a_path():
+    for path in ("/api/{}", "/api/v1/{}/more", "files/{}"):
+        text = path.format(encoded(f"key {ACCESS}").rstrip("="))
+        assert "access" in [kind for kind, _, _ in spans(secrets_in(text)[1])]
+
+
+@pytest.mark.parametrize("compress", [gzip.compress, bz2.compress, lzma.compress])
+def test_large_compressed_layers_are_read_in_pieces(monkeypatch, compress):
+    monkeypatch.setattr(secrets, "PIECE", 1000)
+    monkeypatch.setattr(secrets, "REPEATED", 100)
+    for before in (0, 990, 2500):
+        hidden = base64.b64encode(compress(("x " * (before // 2) + ACCESS + " y" * 2000).encode())).decode()
+        assert spans(secrets_in(hidden)[1]) == [("access", 0, len(hidden))]
+
+
 def test_odd_rows(spark, documents, no_documents):
     assert find_secrets(documents).count() == documents.count()
     assert find_secrets(no_documents).count() == 0

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dcpulse.llm import decontamination, embeddings, language, mixing, secrets, sharding, simhash, tokens, toxicity, urls
+from dcpulse.llm import decontamination, embeddings, language, manifest, mixing, secrets, sharding, simhash, tokens, toxicity, urls
 from dcpulse.llm.folds import fold, held_out
 from dcpulse.sources.tables import read_input
 
@@ -85,3 +85,22 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of near copies of each embedding with the same label, and the group they form."""
     return embeddings.near_duplicate_vectors(read_input(spark, data_dir, "embeddings"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest and proof of every document in a hash tree over all sources, and whether it would notice lost line breaks.
+
+    To show what the proof catches, every other document (by its identifier's
+    checksum) is checked with the line breaks taken out of its text: ``verified`` is
+    false where that changed anything.
+    """
+    fields = ("doc_id", "source", "lang", "n_chars", "text")
+    altered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    docs = read_input(spark, data_dir, "documents").select(
+        "doc_id", "source", manifest.record_digest(*fields).alias("digest"), manifest.record_digest(*fields[:-1], altered).alias("altered")
+    )
+    proved = manifest.with_witnesses(docs).withColumn("folded_root", manifest.folded(F.col("altered"), F.col("witness")))
+    return proved.select(
+        "doc_id", F.col("digest").alias("leaf"), "subroot", "root", F.sha2(manifest.siblings(F.col("witness")), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dcpulse.llm import decontamination, embeddings, language, manifest, mixing, secrets, sharding, simhash, tokens, toxicity, urls
+from dcpulse.llm import alignment, decontamination, embeddings, language, manifest, mixing, secrets, sharding, simhash, tokens, toxicity, urls
 from dcpulse.llm.folds import fold, held_out
 from dcpulse.sources.tables import read_input
 
@@ -104,3 +104,15 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.col("digest").alias("leaf"), "subroot", "root", F.sha2(manifest.siblings(F.col("witness")), 256).alias("proof_sha256"),
         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def matched_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual these matches are in all documents.
+
+    ``tokenizers`` is the folder of ``byte_bpe_50k.json`` and ``piece_bpe_32k.model``, by
+    default the one that the environment variable TOKENIZER_DIR names.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    a, b = (alignment.read_file(spark, os.path.join(folder, name)) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    found = alignment.align_documents(read_input(spark, data_dir, "documents").select("doc_id", "text"), a, b, hashed=True)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))

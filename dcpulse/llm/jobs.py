@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dcpulse.llm import alignment, decontamination, embeddings, language, manifest, mixing, secrets, sharding, simhash, tokens, toxicity, urls
+from dcpulse.llm import alignment, decontamination, embeddings, language, manifest, mixing, quality, secrets, sharding, simhash, tokens, toxicity, urls
 from dcpulse.llm.folds import fold, held_out
 from dcpulse.sources.tables import read_input
 
@@ -116,3 +116,13 @@ def matched_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None =
     a, b = (alignment.read_file(spark, os.path.join(folder, name)) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
     found = alignment.align_documents(read_input(spark, data_dir, "documents").select("doc_id", "text"), a, b, hashed=True)
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance that each document is good; a quarter of the documents, by the identifier's checksum, is held out of training."""
+    docs, held_out = read_input(spark, data_dir, "documents"), F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    held_out = F.coalesce(held_out, F.lit(False))
+    model = quality.train(docs.where(~held_out), read_input(spark, data_dir, "labels"), quality.word_vectors(docs))
+    scored = quality.with_quality(docs.select("doc_id", "text"), model)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"), (F.col("quality_score") >= 0.7).cast("int").alias("predicted"))

@@ -17,8 +17,8 @@ many-to-many left join of power and sensor readings exactly:
 ``total_power_kw = sum(power_sum * sensor_rows)`` and
 ``avg_temp_c = sum(temp_sum * power_rows) / sum(temp_count * power_rows)``.
 
-Partials add up, so the streaming jobs keep them per micro-batch and
-re-aggregate only the days that new rows touch. Both aggregations are
+The sums of a rack's hours add up and don't depend on where the rack is, so the
+incremental jobs store them and place racks only when they roll them up. Both aggregations are
 partial-plus-final hash aggregates, so a hot rack collapses map-side before
 any shuffle, and both sides come out hash-partitioned on the same keys so
 the partial join needs no further exchange.
@@ -42,67 +42,57 @@ from dcpulse.operators.silver import (
 )
 
 PARTIAL_KEYS = ["facility_id", "rack_id", "time_window"]
-SENSOR_PARTIAL_COLUMNS = PARTIAL_KEYS + [
-    "sensor_rows",
-    "temp_sum",
-    "temp_count",
-    "humidity_sum",
-    "humidity_count",
-]
-POWER_PARTIAL_COLUMNS = PARTIAL_KEYS + [
-    "power_rows",
-    "power_sum",
-    "power_count",
-    "cooling_sum",
-    "cooling_count",
-]
 
 
 def _typed(kind: str) -> Column:
     return F.when(F.col("type") == F.lit(kind), F.col("value"))
 
 
-def sensor_partials(sensors: DataFrame, dim_rack: DataFrame) -> DataFrame:
-    """One row per (facility, rack, hour) of sensor readings of known racks.
+def sensor_hours(sensors: DataFrame) -> DataFrame:
+    """Sensor readings summed up by rack and hour, whatever facility the rack is in.
 
     Readings without a time never pair with power, so they are left out.
     """
     rows = sensors.where("timestamp is not null and rack_id is not null")
-    hours = rows.groupBy("rack_id", utc_hour("timestamp").alias("time_window")).agg(
+    return rows.groupBy("rack_id", utc_hour("timestamp").alias("time_window")).agg(
         F.count(F.lit(1)).alias("sensor_rows"),
         F.sum(_typed("temperature")).alias("temp_sum"),
         F.count(_typed("temperature")).alias("temp_count"),
         F.sum(_typed("humidity")).alias("humidity_sum"),
         F.count(_typed("humidity")).alias("humidity_count"),
     )
-    return lookup(hours, rack_facility(dim_rack), "rack_id").select(*SENSOR_PARTIAL_COLUMNS)
-
 
-def power_partials(power: DataFrame, dim_rack: DataFrame) -> DataFrame:
-    """One row per (facility, rack, hour) of power readings of known racks.
 
-    Readings without a time form their own NULL-hour partial.
-    """
-    hours = power.where("rack_id is not null").groupBy("rack_id", utc_hour("timestamp").alias("time_window")).agg(
+def power_hours(power: DataFrame) -> DataFrame:
+    """Power readings summed up by rack and hour; readings without a time form a NULL hour."""
+    return power.where("rack_id is not null").groupBy("rack_id", utc_hour("timestamp").alias("time_window")).agg(
         F.count(F.lit(1)).alias("power_rows"),
         F.sum("power_kw").alias("power_sum"),
         F.count("power_kw").alias("power_count"),
         F.sum("cooling_kw").alias("cooling_sum"),
         F.count("cooling_kw").alias("cooling_count"),
     )
-    return lookup(hours, rack_facility(dim_rack), "rack_id").select(*POWER_PARTIAL_COLUMNS)
 
 
-def merge_sensor_partials(parts: DataFrame) -> DataFrame:
-    """Add up sensor partials of the same key (e.g. from several micro-batches)."""
-    return parts.groupBy(*PARTIAL_KEYS).agg(
-        *[F.sum(c).alias(c) for c in SENSOR_PARTIAL_COLUMNS[3:]]
-    )
+def merge_hours(hours: DataFrame) -> DataFrame:
+    """Add up the sums and counts of the same rack and hour, e.g. from several batches."""
+    keys = ["rack_id", "time_window"]
+    return hours.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in hours.columns if c not in keys])
+
 
+def placed(hours: DataFrame, dim_rack: DataFrame) -> DataFrame:
+    """Partials: rack-hours with the facility that their rack is in; unknown racks drop out."""
+    return lookup(hours, rack_facility(dim_rack), "rack_id")
 
-def merge_power_partials(parts: DataFrame) -> DataFrame:
-    """Add up power partials of the same key."""
-    return parts.groupBy(*PARTIAL_KEYS).agg(*[F.sum(c).alias(c) for c in POWER_PARTIAL_COLUMNS[3:]])
+
+def sensor_partials(sensors: DataFrame, dim_rack: DataFrame) -> DataFrame:
+    """One row per (facility, rack, hour) of sensor readings of known racks."""
+    return placed(sensor_hours(sensors), dim_rack)
+
+
+def power_partials(power: DataFrame, dim_rack: DataFrame) -> DataFrame:
+    """One row per (facility, rack, hour) of power readings of known racks."""
+    return placed(power_hours(power), dim_rack)
 
 
 def rack_performance_from_partials(sensor_parts: DataFrame, power_parts: DataFrame) -> DataFrame:

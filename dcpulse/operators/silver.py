@@ -20,7 +20,7 @@ meter row has a NULL time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dcpulse.functions.payload import (
@@ -98,9 +98,13 @@ def typed_feeds(raw: DataFrame) -> DataFrame:
     ``raw`` has ``feed`` and ``raw_payload``. ``reason`` tells why a text is turned
     away, and is NULL for objects; :func:`of_feed` takes one feed's readings.
     """
-    fields = {key: (key, rule, key) for key, rule, _ in [*SENSOR_FIELDS, *POWER_FIELDS, *FACILITY_FIELDS]}
+    feeds: dict[tuple, list[str]] = {}
+    for feed, fields in (("sensor", SENSOR_FIELDS), ("power", POWER_FIELDS), ("facility", FACILITY_FIELDS)):
+        for key, rule, _ in fields:
+            feeds.setdefault((key, rule, key), []).append(feed)
     reason = reject_reason(F.col("raw_payload"), F.col("payload"))
-    return with_fields(parsed(raw).withColumn("reason", reason), list(fields.values())).drop("payload")
+    rows = parsed(raw).withColumn("reason", reason)
+    return with_fields(rows, list(feeds), [F.col("feed").isin(names) for names in feeds.values()]).drop("payload")
 
 
 def of_feed(rows: DataFrame, feed: str, profile: str = DEPLOY) -> DataFrame:
@@ -120,17 +124,17 @@ def typed_fields(raw: DataFrame, fields: list[tuple[str, str, str]]) -> DataFram
     return with_fields(parsed_objects(raw), fields).drop("raw_payload", "payload")
 
 
-def with_fields(rows: DataFrame, fields: list[tuple[str, str, str]]) -> DataFrame:
-    """Add each field of the parsed ``payload``, read by its rule.
+def with_fields(rows: DataFrame, fields: list[tuple[str, str, str]], of: list[Column] | None = None) -> DataFrame:
+    """Add each field of the parsed ``payload``, read by its rule, and only in the rows that ``of`` tells if given.
 
     Each field's string form is extracted once in its own projection; the
     text, number and epoch-time rules then work on that column, so no rule
     reads the VARIANT twice.
     """
     p = F.col("payload")
-    strings = rows.select(
-        "*", *[field_string(p, key).alias(f"_s_{i}") for i, (key, _, _) in enumerate(fields)]
-    )
+    read = [field_string(p, key) for key, _, _ in fields]
+    read = [F.when(rows_of, field) for rows_of, field in zip(of, read)] if of else read
+    strings = rows.select("*", *[field.alias(f"_s_{i}") for i, field in enumerate(read)])
     out = []
     for i, (key, rule, name) in enumerate(fields):
         s = F.col(f"_s_{i}")

@@ -16,27 +16,28 @@ starts the next one, on fresh checkpoints; nothing of the old one is read again.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dcpulse.operators import gold, silver
 from dcpulse.operators.silver import DEPLOY, REFRESH, check_profile
-from dcpulse.plans.incremental import GOLD_TABLES, QUARANTINE, SILVER_TABLES
+from dcpulse.plans import incremental
+from dcpulse.plans.incremental import GOLD_TABLES, QUARANTINE, QUARANTINE_SCHEMA, SILVER_TABLES
+from dcpulse.sources import versions
 from dcpulse.sources.tables import (
     DIMENSION_SCHEMAS,
     DIMENSIONS,
     FEEDS,
-    PARTITION_COLUMN,
     STORED_SCHEMAS,
     count_rows,
-    ensure_checkpoint_dir,
     read_stored,
     table_path,
     with_row_position,
 )
 
 CONTROL_SCHEMA = "generation INT, profile STRING"
-BATCH_PARTITIONS = f"batch_id BIGINT, {PARTITION_COLUMN} DATE"
 
 
 def _control(spark: SparkSession, root: str) -> tuple[int, str] | None:
@@ -79,22 +80,48 @@ def read_bronze(spark: SparkSession, root: str, feed: str) -> DataFrame:
     return read_stored(spark, table_path(current(spark, root)[0], "bronze", FEEDS[feed]), "raw_payload STRING", "")
 
 
-def read_silver(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    """The silver table of a feed, in the profile of the root."""
+@dataclass(frozen=True)
+class Snapshot:
+    """The derived tables of a root as they stood at one moment, whatever is folded in since."""
+
+    spark: SparkSession
+    base: str
+    profile: str
+    state: versions.State
+
+    def silver(self, feed: str) -> DataFrame:
+        """The silver table of a feed, in the profile of the root."""
+        name = SILVER_TABLES[feed]
+        return versions.read(self.spark, self.base, self.state.of(name), incremental.silver_schemas(self.profile)[name])
+
+    def quarantine(self) -> DataFrame:
+        """Landed texts that are no JSON object: ``feed, raw_payload, reason``."""
+        return versions.read(self.spark, self.base, self.state.of(QUARANTINE), QUARANTINE_SCHEMA)
+
+    def gold(self, name: str, dated: bool = False) -> DataFrame:
+        """A gold table; ``dated`` keeps the event date, by which date filters prune what is read."""
+        return versions.read(self.spark, self.base, self.state.of(name), STORED_SCHEMAS[name], dated)
+
+
+def snapshot(spark: SparkSession, root: str) -> Snapshot:
+    """A handle on all derived tables of a root, consistent with each other."""
     base, profile = current(spark, root)
-    schema = STORED_SCHEMAS["sensor_readings_all" if feed == "sensor" and profile == REFRESH else SILVER_TABLES[feed]]
-    return read_stored(spark, table_path(base, "silver", SILVER_TABLES[feed]), schema, BATCH_PARTITIONS)
+    return Snapshot(spark, base, profile, versions.latest(spark, base))
+
+
+def read_silver(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    """The silver table of a feed as it stands, in the profile of the root."""
+    return snapshot(spark, root).silver(feed)
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Landed texts that are no JSON object: ``feed, raw_payload, reason``."""
-    path = table_path(current(spark, root)[0], "quarantine", QUARANTINE)
-    return read_stored(spark, path, "feed STRING, raw_payload STRING, reason STRING", "batch_id BIGINT")
+    return snapshot(spark, root).quarantine()
 
 
 def read_gold(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A gold table of the root as it stands."""
-    return read_stored(spark, table_path(current(spark, root)[0], "gold", name), STORED_SCHEMAS[name])
+    return snapshot(spark, root).gold(name)
 
 
 def load_dimensions(dims: dict[str, DataFrame], root: str) -> DataFrame:
@@ -115,21 +142,24 @@ def read_dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def refresh(spark: SparkSession, root: str) -> None:
-    """Bring silver, quarantine and gold up to date with all rows that have landed.
+    """Bring silver, quarantine and gold up to date with all rows that have landed, and gold with the dimension tables.
 
     Rows that were folded in before aren't read again, and only the days that new
-    rows fall on are rewritten.
+    rows fall on, or on which racks sent readings that have moved since, are rewritten.
     """
     from dcpulse.streaming.jobs import start_refresh
 
     start_refresh(spark, root, available_now=True).awaitTermination()
+    base, profile = current(spark, root)
+    incremental.follow_dimensions(spark, base, read_dimensions(spark, root), profile)
 
 
 def _table_counts(spark: SparkSession, root: str, dimensions: bool) -> DataFrame:
     tables = [(FEEDS[f], read_bronze(spark, root, f)) for f in FEEDS]
-    tables += [(SILVER_TABLES[f], read_silver(spark, root, f)) for f in FEEDS]
+    now = snapshot(spark, root)
+    tables += [(SILVER_TABLES[f], now.silver(f)) for f in FEEDS]
     tables += list(read_dimensions(spark, root).items()) if dimensions else []
-    return count_rows(spark, tables + [(name, read_gold(spark, root, name)) for name in GOLD_TABLES])
+    return count_rows(spark, tables + [(name, now.gold(name)) for name in GOLD_TABLES])
 
 
 def deploy_build(spark: SparkSession, feeds: dict[str, DataFrame], dims: dict[str, DataFrame], root: str) -> DataFrame:
@@ -174,15 +204,32 @@ def refresh_existing_root(spark: SparkSession, landed: DataFrame, root: str) ->
     Rows of unknown feeds are left out. Returns the facility summary with each
     hour's total power and PUE as they were before, NULL for new hours.
     """
-    ensure_checkpoint_dir(spark)
-    before = read_gold(spark, root, "facility_summary").select(
-        "facility_id", "time_window", F.col("total_power_kw").alias("previous_total_power_kw"), F.col("pue").alias("previous_pue")).checkpoint()
+    before = snapshot(spark, root)
     for feed in FEEDS:
         land_raw_payloads(landed.where(F.col("feed") == feed), root, feed)
     refresh(spark, root)
-    now = read_gold(spark, root, "facility_summary")
-    same = now["facility_id"].eqNullSafe(before["facility_id"]) & now["time_window"].eqNullSafe(before["time_window"])
-    return now.join(before, same, "left").select(now["*"], "previous_total_power_kw", "previous_pue")
+    return _beside_previous(before, snapshot(spark, root), "total_power_kw", "pue")
+
+
+def refresh_after_dimension_change(spark: SparkSession, dims: dict[str, DataFrame], root: str) -> DataFrame:
+    """Replace the dimension tables of a built root and bring its gold tables up to date with them.
+
+    Nothing needs to land: days on which moved, new or removed racks sent readings are
+    rolled up again from stored sums. Returns the facility summary with each hour's total
+    power and active racks as they were before, NULL for hours that are new.
+    """
+    before = snapshot(spark, root)
+    load_dimensions(dims, root)
+    refresh(spark, root)
+    return _beside_previous(before, snapshot(spark, root), "total_power_kw", "racks_active")
+
+
+def _beside_previous(before: Snapshot, after: Snapshot, *measures: str) -> DataFrame:
+    """The facility summary with some measures of an earlier state."""
+    then = before.gold("facility_summary").select("facility_id", "time_window", *[F.col(c).alias(f"previous_{c}") for c in measures])
+    now = after.gold("facility_summary")
+    same = now["facility_id"].eqNullSafe(then["facility_id"]) & now["time_window"].eqNullSafe(then["time_window"])
+    return now.join(then, same, "left").select(now["*"], *[f"previous_{c}" for c in measures])
 
 
 def split_by_position(raw: DataFrame, split: int) -> tuple[DataFrame, DataFrame]:

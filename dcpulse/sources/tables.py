@@ -49,9 +49,9 @@ STORED_SCHEMAS = {
                         "racks_active BIGINT, pue DOUBLE",
     "datacenter_efficiency": "datacenter_id STRING, time_window TIMESTAMP, total_power_kw DOUBLE, "
                              "it_load_kw DOUBLE, cooling_kw DOUBLE, pue DOUBLE, efficiency DOUBLE",
-    "sensor_partials": "facility_id STRING, rack_id STRING, time_window TIMESTAMP, sensor_rows BIGINT, "
+    "sensor_hours": "rack_id STRING, time_window TIMESTAMP, sensor_rows BIGINT, "
                        "temp_sum DOUBLE, temp_count BIGINT, humidity_sum DOUBLE, humidity_count BIGINT",
-    "power_partials": "facility_id STRING, rack_id STRING, time_window TIMESTAMP, power_rows BIGINT, "
+    "power_hours": "rack_id STRING, time_window TIMESTAMP, power_rows BIGINT, "
                       "power_sum DOUBLE, power_count BIGINT, cooling_sum DOUBLE, cooling_count BIGINT",
 }
 

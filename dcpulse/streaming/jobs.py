@@ -31,6 +31,8 @@ from dcpulse.plans.build import current, read_dimensions
 from dcpulse.sources.tables import FEEDS, table_path
 
 DEFAULT_TRIGGER_SECONDS = 20
+#: Bytes of each feed that one batch takes, so that its parsed rows fit on the executors' disks.
+BATCH_BYTES = 64 << 30
 
 
 def _name(root: str) -> str:
@@ -51,16 +53,18 @@ def start_refresh(
     available_now: bool = False,
     trigger_seconds: int = DEFAULT_TRIGGER_SECONDS,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int = BATCH_BYTES,
     gold: bool = True,
 ) -> StreamingQuery:
     """Fold everything that has landed under ``root``, and with ``available_now`` false also what will, into its tables.
 
-    ``gold=False`` keeps silver and the quarantine only, which needs no dimension tables.
+    A large backlog is taken in several batches, each of a bounded number of files or else bytes of every feed.
+    ``gold=False`` keeps silver and the quarantine only, which needs no dimension tables; gold catches up at
+    the first batch or refresh without it.
     """
     base, profile = current(spark, root)
-    reader = spark.readStream.schema("raw_payload STRING")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", max_bytes_per_trigger)
+    reader = spark.readStream.schema("raw_payload STRING").option(*limit)
     feeds = [
         reader.parquet(table_path(base, "bronze", table)).select(F.lit(feed).alias("feed"), "raw_payload") for feed, table in FEEDS.items()
     ]

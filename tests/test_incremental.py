@@ -9,7 +9,8 @@ from sqlcheck import assert_matches_sql, rows_of
 from dcpulse import jobs
 from dcpulse.operators import gold, silver
 from dcpulse.plans import build, incremental
-from dcpulse.sources.tables import DIMENSION_SCHEMAS, DIMENSIONS, FEEDS, read_dimension, read_feed, with_row_position
+from dcpulse.sources import versions
+from dcpulse.sources.tables import DIMENSION_SCHEMAS, DIMENSIONS, FEEDS, STORED_SCHEMAS, read_dimension, read_feed, with_row_position
 from dcpulse.streaming.jobs import start_refresh, stop_streams
 
 
@@ -74,23 +75,102 @@ def _files(folder):
     return {os.path.join(at, f) for at, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
 
 
-def test_new_rows_rewrite_only_their_day_and_a_repeated_batch_changes_nothing(spark, small):
-    feeds, dims = _inputs(spark, small)
-    base = tempfile.mkdtemp(prefix="days-")
-    facts = lambda raw: (silver.silver_sensor_readings(raw.limit(0)), silver.silver_power_data(raw))
-    read = lambda: rows_of(spark.read.parquet(f"{base}/gold/datacenter_efficiency"))
-    fold = lambda batch, raw: incremental.fold_readings(base, batch, *facts(raw), dims["dim_rack"], dims["dim_facility"])
-    fold(0, feeds["power"])
-    before, old = _files(base), read()
-    # Made-up late power reading for a rack that exists, one day only.
-    late = spark.createDataFrame([('{"rack_id":"R0001","power_kw":5.0,"cooling_kw":1.0,"timestamp":"2026-03-05T10:00:00"}',)], "raw_payload string")
-    fold(1, late)
-    changed = {f for f in before ^ _files(base) if "ledger" not in f}
-    assert changed and all("event_date=2026-03-05" in f for f in changed)
-    new = read()
-    assert sum(a != b for a, b in zip(old, new)) == 1 and sum(r[2] for r in new if r[2]) == pytest.approx(sum(r[2] for r in old if r[2]) + 5)
-    fold(1, late)
-    assert read() == new
+# Made-up readings: two racks on two days, and one without a time.
+POWER = [
+    ("R1", "2026-03-04T10:00:00", 10.0), ("R1", "2026-03-05T10:00:00", 20.0), ("R2", "2026-03-05T10:30:00", 40.0), ("R3", "2026-03-05T11:00:00", 5.0),
+    ("R2", "", 7.0),
+]
+
+
+def _power(spark, rows, feed="power"):
+    texts = [f'{{"rack_id":"{rack}","power_kw":{kw},"cooling_kw":1.0,"timestamp":"{time}"}}' for rack, time, kw in rows]
+    return spark.createDataFrame([(feed, text) for text in texts], "feed string, raw_payload string").coalesce(1)
+
+
+def _places(spark, racks, facilities="F1 DC1,F2 DC2"):
+    rows = {"dim_rack": [(rack, facility, None, None) for rack, facility in racks],
+            "dim_facility": [(*names.split(), None, None) for names in facilities.split(",")]}
+    return {name: spark.createDataFrame(rows.get(name, []), schema) for name, schema in DIMENSION_SCHEMAS.items()}
+
+
+def _gold_follows(spark, root, rows, dims):
+    """All three gold tables equal their batch queries over the given power readings."""
+    power = silver.silver_power_data(_power(spark, rows))
+    sensors = silver.silver_sensor_readings(_power(spark, rows[:1]).limit(0))
+    assert rows_of(build.read_gold(spark, root, "rack_performance")) == rows_of(gold.rack_performance(sensors, power, dims["dim_rack"]))
+    assert rows_of(build.read_gold(spark, root, "facility_summary")) == rows_of(
+        gold.facility_summary(sensors, power, dims["dim_rack"], dims["dim_facility"]))
+    assert rows_of(build.read_gold(spark, root, "datacenter_efficiency")) == rows_of(
+        gold.datacenter_efficiency(power, dims["dim_rack"], dims["dim_facility"]))
+
+
+def test_gold_follows_moved_new_and_removed_racks(spark):
+    root = tempfile.mkdtemp(prefix="moved-")
+    build.deploy_build(spark, {"power": _power(spark, POWER)}, _places(spark, [("R1", "F1"), ("R2", "F1")]), root)
+    files = _files(f"{root}/g0")
+    dims = _places(spark, [("R1", "F1"), ("R2", "F2"), ("R3", "F2")])
+    out = {(r.facility_id, r.time_window and r.time_window.hour): r for r in build.refresh_after_dimension_change(spark, dims, root).collect()}
+    _gold_follows(spark, root, POWER, dims)
+    assert out["F1", 10].previous_racks_active in (1, 2) and out["F2", 11].previous_racks_active is None and out["F2", None].total_power_kw == 7
+    changed = _files(f"{root}/g0") - files
+    assert not any("/silver/" in f or "/bronze/" in f or "event_date=2026-03-04" in f for f in changed)  # R1 alone sent anything that day
+    later = [("R3", "2026-03-06T01:00:00", 3.0)]
+    build.refresh_after_dimension_change(spark, _places(spark, [("R3", "F1")], "F1 DC2"), root)
+    build.land_raw_payloads(_power(spark, later), root, "power")
+    build.refresh(spark, root)
+    _gold_follows(spark, root, POWER + later, _places(spark, [("R3", "F1")], "F1 DC2"))
+
+
+def test_a_root_started_without_gold_gets_it_later(spark):
+    root, dims = tempfile.mkdtemp(prefix="silver-"), _places(spark, [("R1", "F1"), ("R2", "F2")])
+    build.land_raw_payloads(_power(spark, POWER[:2]), root, "power")
+    start_refresh(spark, root, available_now=True, gold=False).awaitTermination()
+    build.load_dimensions(dims, root)
+    build.land_raw_payloads(_power(spark, POWER[2:]), root, "power")
+    build.refresh(spark, root)
+    _gold_follows(spark, root, POWER, dims)
+
+
+def _files(folder):
+    return {os.path.join(at, f) for at, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
+
+
+def test_new_rows_rewrite_only_their_day_and_a_repeated_batch_changes_nothing(spark):
+    base, dims = tempfile.mkdtemp(prefix="days-"), _places(spark, [("R1", "F1"), ("R2", "F2")])
+    incremental.fold_raw(base, 0, _power(spark, POWER), dims)
+    first, files = versions.latest(spark, base), _files(base)
+    late = _power(spark, [("R1", "2026-03-05T23:59:59", 5.0)])
+    incremental.fold_raw(base, 1, late, dims)
+    second, changed = versions.latest(spark, base), _files(base) - files
+    assert files < _files(base) and all("event_date=2026-03-05" in f or "manifests" in f for f in changed)
+    incremental.fold_raw(base, 1, late, dims)
+    assert versions.latest(spark, base) == second and _files(base) == files | changed
+    efficiency = lambda state: rows_of(versions.read(spark, base, state.of("datacenter_efficiency"), STORED_SCHEMAS["datacenter_efficiency"]))
+    assert sum(r[2] for r in efficiency(second)) == sum(r[2] for r in efficiency(first)) + 5  # the earlier state can still be read
+
+
+def test_versions_of_a_day_are_merged_and_a_crash_meanwhile_changes_nothing(spark, monkeypatch):
+    monkeypatch.setattr(versions, "MERGED_AT", 3)
+    base, schemas = tempfile.mkdtemp(prefix="merge-"), incremental.silver_schemas("deploy")
+    read = lambda: rows_of(versions.read(spark, base, versions.latest(spark, base).of("power_data"), schemas["power_data"]))
+    publish, calls = versions.publish, []
+
+    def crashing(spark, base, state):
+        calls.append(state)
+        if len(calls) == 4:  # three batches, then the first merge
+            raise RuntimeError("made-up crash")
+        publish(spark, base, state)
+
+    monkeypatch.setattr(versions, "publish", crashing)
+    for batch in range(2):
+        incremental.fold_raw(base, batch, _power(spark, POWER), None)
+    with pytest.raises(RuntimeError):
+        incremental.fold_raw(base, 2, _power(spark, POWER), None)
+    state, rows = versions.latest(spark, base), read()
+    assert len(rows) == 15 and state.batch_id == 2 and len(state.of("power_data")) == 9
+    merged = versions.compact(spark, base, schemas)
+    assert read() == rows and sorted(p.merged for p in merged.of("power_data")) == [3, 3, 3]
+    assert versions.compact(spark, base, schemas) == merged == versions.latest(spark, base)
 
 
 def test_deploy_twice_then_rebuild(spark, small):

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dcpulse.operators import approx, dimensions, gold, quality, silver, views
+from dcpulse.operators import approx, dimensions, gold, quality, reports, silver, views
 from dcpulse.plans import build
 from dcpulse.sources.tables import (
     DIMENSIONS,
@@ -22,6 +22,7 @@ from dcpulse.sources.tables import (
     read_dimension,
     read_feed,
     read_input,
+    spread,
     store,
     with_row_position,
     work_root,
@@ -49,9 +50,9 @@ def _dim(spark, d, name) -> DataFrame:
     return read_dimension(spark, d, name)
 
 
-def _stored(df: DataFrame, name: str, layer: str = "gold", time_col: str = "time_window") -> DataFrame:
-    """Write a derived table under a fresh root and return it as stored."""
-    return store(df, work_root(df.sparkSession, name), layer, name, time_col)
+def _stored(df: DataFrame, name: str, dated: bool = True) -> DataFrame:
+    """Write a gold table under a fresh root and return it as stored, by default with the event date that views filter by."""
+    return store(df, work_root(df.sparkSession, name), "gold", name, "time_window", dated)
 
 
 # ------------------------------------------------------------------ silver
@@ -121,12 +122,12 @@ def _facility_with_datacenter(spark, d) -> DataFrame:
 
 def rack_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly rack temperature, humidity, power, cooling, PUE and efficiency (deploy profile)."""
-    return _rp(spark, data_dir)
+    return _rp(spark, data_dir, dated=False)
 
 
 def rack_performance_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly rack metrics over sensor readings of every status (refresh profile)."""
-    return _rp(spark, data_dir, silver.REFRESH)
+    return _rp(spark, data_dir, silver.REFRESH, dated=False)
 
 
 def rack_performance_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,17 +137,17 @@ def rack_performance_newest_first(spark: SparkSession, data_dir: str) -> DataFra
 
 def facility_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly facility power weighted by the sensor fan-out, temperature, racks and PUE (deploy)."""
-    return _stored(_facility_summary(spark, data_dir), "facility_summary")
+    return _stored(_facility_summary(spark, data_dir), "facility_summary", dated=False)
 
 
 def facility_summary_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly facility summary with power as mean power times active racks (refresh)."""
-    return _stored(_facility_summary(spark, data_dir, silver.REFRESH), "facility_summary")
+    return _stored(_facility_summary(spark, data_dir, silver.REFRESH), "facility_summary", dated=False)
 
 
 def datacenter_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily datacenter power, IT load, cooling, PUE and efficiency."""
-    return _stored(_datacenter_efficiency(spark, data_dir), "datacenter_efficiency")
+    return _stored(_datacenter_efficiency(spark, data_dir), "datacenter_efficiency", dated=False)
 
 
 def rack_hour_type_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,8 +289,8 @@ def facility_tab(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------- rack view
 
 
-def _rp(spark, d, profile=silver.DEPLOY) -> DataFrame:
-    return _stored(_rack_performance(spark, d, profile), "rack_performance")
+def _rp(spark, d, profile=silver.DEPLOY, dated=True) -> DataFrame:
+    return _stored(_rack_performance(spark, d, profile), "rack_performance", dated)
 
 
 def rack_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -436,6 +437,34 @@ def approx_active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_active_sensors(_sensors(spark, data_dir, silver.REFRESH), _dim(spark, data_dir, "dim_rack"))
 
 
+# ------------------------------------------------------- operations reports
+
+
+def rack_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive alert hours of each rack as incidents, with their worst values."""
+    return reports.rack_incidents(_rack_performance(spark, data_dir))
+
+
+def energy_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily energy in kWh and PUE of every rack, facility and datacenter, and of all together."""
+    return reports.energy_report(_power(spark, data_dir), _dim(spark, data_dir, "dim_rack"), _dim(spark, data_dir, "dim_facility"))
+
+
+def rack_hour_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rack and day: hours with sensor and power readings, with one kind only, and without any."""
+    return reports.rack_hour_coverage(_sensors(spark, data_dir), _power(spark, data_dir), _dim(spark, data_dir, "dim_rack"))
+
+
+def sensor_inventory_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sensor register against the feed: silent, unregistered and misplaced sensors."""
+    return reports.sensor_inventory_audit(_sensors(spark, data_dir, silver.REFRESH), _dim(spark, data_dir, "dim_sensor"))
+
+
+def landing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late readings land, per feed and day of arrival."""
+    return reports.landing_delay(spread(read_input(spark, data_dir, "landing_log")))
+
+
 # ------------------------------------------------- table-building jobs
 
 
@@ -464,6 +493,13 @@ def refresh_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.refresh_rebuild(spark, _feeds(spark, data_dir), root)
 
 
+def dashboard_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deploy a root and answer the opening numbers of all dashboard views from its stored tables."""
+    root = work_root(spark, "dashboard")
+    build.deploy_build(spark, _feeds(spark, data_dir), _dims(spark, data_dir), root)
+    return build.dashboard_headlines(spark, root)
+
+
 def refresh_late_data(spark: SparkSession, data_dir: str, split: int | None = None) -> DataFrame:
     """Build gold over the rows before ``split`` (default: half the power feed), then add the rest."""
     root = work_root(spark, "late")

@@ -38,6 +38,7 @@ from dcpulse.operators.gold import (
     RACK_PERFORMANCE_REFRESH_SQL,
     RACK_PERFORMANCE_SQL,
 )
+from dcpulse.sources.tables import PARTITION_COLUMN
 
 DateLike = dt.date | str | None
 
@@ -98,13 +99,16 @@ def filter_date_range(
 
     Missing bounds default to the first and last date of ``col`` in ``df``.
     With ``whole_end_day`` every hour of the end day is kept, not only its
-    midnight.
+    midnight. A table that comes with its event date is read for the days in
+    question only; that column is dropped.
     """
     start, end = _as_date(start), _as_date(end)
     if start is None or end is None:
         first, last = date_bounds(df, col)
         start = first if start is None else start
         end = last if end is None else end
+    if PARTITION_COLUMN in df.columns:
+        df = df.where(F.col(PARTITION_COLUMN).between(F.lit(start), F.lit(end))).drop(PARTITION_COLUMN)
     if start is None or end is None:
         return df.where(F.lit(False))
     if whole_end_day:
@@ -257,7 +261,8 @@ def facility_with_datacenter(fac: DataFrame, dim_facility: DataFrame) -> DataFra
     """Facility summary rows with their datacenter, oldest first (NULL hour last)."""
     j = lookup(fac, dim_facility.select("facility_id", "datacenter_id"), "facility_id")
     out = j.select(
-        "facility_id", "datacenter_id", "time_window", "total_power_kw", "avg_temp_c", "racks_active", "pue"
+        "facility_id", "datacenter_id", "time_window", "total_power_kw", "avg_temp_c", "racks_active", "pue",
+        *[c for c in fac.columns if c == PARTITION_COLUMN],
     )
     return order_by_time(out, False, "facility_id")
 
@@ -560,6 +565,31 @@ def rack_tab(rp: DataFrame, rp_broken: DataFrame, facilities=None, start=None, e
     ])
 
 
+# ---------------------------------------------------------------- all views
+
+
+def dashboard_headlines(dc: DataFrame, fwd: DataFrame, rp: DataFrame) -> DataFrame:
+    """The opening numbers of all three views at their default selection: ``view, item, measure, value``.
+
+    The datacenter view's KPIs and each datacenter's mean PUE, each facility's
+    performance, and how many alerts and broken sensors the rack view lists. A
+    number that is NULL has its row too.
+    """
+    def long(df: DataFrame, view: str, measures: Sequence[str], item: str | None = None) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
+        return df.select(F.lit(view).alias("view"), (F.col(item) if item else F.lit(None).cast("string")).alias("item"), F.inline(pairs))
+
+    kpis, performance = datacenter_kpis(dc), facility_performance(fwd)
+    hours = select_rack_hours(rp)
+    counts = alert_rows(hours).agg(F.count("*").alias("alert_rows")), broken_rows(hours).agg(F.count("*").alias("broken_rows"))
+    return _union([
+        long(kpis, "datacenter", kpis.columns),
+        long(datacenter_avg_pue(dc), "datacenter", ["avg_pue"], "datacenter_id"),
+        long(performance, "facility", performance.columns[1:], "facility_id"),
+        *[long(df, "rack", df.columns) for df in counts],
+    ])
+
+
 # DuckDB statements of the same view results over the raw tables. Default
 # date bounds are the first and last date of the (scoped) input rows.
 

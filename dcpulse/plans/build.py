@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dcpulse.operators import gold, silver
+from dcpulse.operators import gold, silver, views
 from dcpulse.operators.silver import DEPLOY, REFRESH, check_profile
 from dcpulse.plans import incremental
 from dcpulse.plans.incremental import GOLD_TABLES, QUARANTINE, QUARANTINE_SCHEMA, SILVER_TABLES
@@ -224,6 +224,13 @@ def refresh_after_dimension_change(spark: SparkSession, dims: dict[str, DataFram
     return _beside_previous(before, snapshot(spark, root), "total_power_kw", "racks_active")
 
 
+def dashboard_headlines(spark: SparkSession, root: str) -> DataFrame:
+    """The opening numbers of all dashboard views, from one state of the stored gold tables of a built root."""
+    now = snapshot(spark, root)
+    facilities = views.facility_with_datacenter(now.gold("facility_summary", dated=True), read_dimensions(spark, root)["dim_facility"])
+    return views.dashboard_headlines(now.gold("datacenter_efficiency", dated=True), facilities, now.gold("rack_performance", dated=True))
+
+
 def _beside_previous(before: Snapshot, after: Snapshot, *measures: str) -> DataFrame:
     """The facility summary with some measures of an earlier state."""
     then = before.gold("facility_summary").select("facility_id", "time_window", *[F.col(c).alias(f"previous_{c}") for c in measures])

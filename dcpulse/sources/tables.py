@@ -5,8 +5,9 @@ Input tables (raw feeds and dimensions) are single Parquet datasets named
 folder, one directory per layer: ``<root>/bronze/<name>``,
 ``<root>/silver/<name>``, ``<root>/gold/<name>`` and ``<root>/quarantine``.
 Derived tables are partitioned by ``event_date``, a storage-only column
-holding the UTC date of ``timestamp`` or ``time_window``, so date filters
-prune whole folders and late rows rewrite only the days they touch.
+holding the UTC date of ``timestamp`` or ``time_window``. Tables read with it
+let date filters prune whole folders, and late rows rewrite only the days they
+touch.
 """
 
 from __future__ import annotations
@@ -119,11 +120,11 @@ def by_day(df: DataFrame, time_col: str) -> DataFrame:
     return df.withColumn(PARTITION_COLUMN, utc_date(time_col)).hint("rebalance", F.col(PARTITION_COLUMN))
 
 
-def store(df: DataFrame, root: str, layer: str, name: str, time_col: str) -> DataFrame:
-    """Write a derived table, partitioned by event date, and return it as stored."""
+def store(df: DataFrame, root: str, layer: str, name: str, time_col: str, dated: bool = False) -> DataFrame:
+    """Write a derived table, partitioned by event date, and return it as stored; ``dated`` keeps that date for date filters."""
     path, schema = table_path(root, layer, name), ", ".join(f"`{c}` {t}" for c, t in df.dtypes)
     by_day(df, time_col).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(path)
-    return read_stored(df.sparkSession, path, schema)
+    return read_stored(df.sparkSession, path, f"{schema}, {PARTITION_COLUMN} DATE", "") if dated else read_stored(df.sparkSession, path, schema)
 
 
 def work_root(spark: SparkSession, purpose: str) -> str:

@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ["sensor_raw", "power_raw", "facility_raw", "dim_datacenter", "dim_facility", "dim_rack", "dim_sensor"]
+TABLES = ["sensor_raw", "power_raw", "facility_raw", "dim_datacenter", "dim_facility", "dim_rack", "dim_sensor", "landing_log"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

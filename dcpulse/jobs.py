@@ -530,8 +530,7 @@ def resume_after_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = read_input(spark, data_dir, "landing_log")
     for feed in FEEDS:
         build.land_raw_payloads(landed.where(F.col("feed") == feed), root, feed)
-    live.stop_streams(spark, root)
-    build.refresh(spark, root)
+    live.stop_streams(spark, root, caught_up=True)
     return build.read_gold(spark, root, "rack_performance")
 
 

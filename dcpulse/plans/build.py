@@ -16,11 +16,12 @@ starts the next one, on fresh checkpoints; nothing of the old one is read again.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dcpulse.functions.payload import NOT_OBJECT, reject_reason
 from dcpulse.operators import gold, silver, views
 from dcpulse.operators.silver import DEPLOY, REFRESH, check_profile
 from dcpulse.plans import incremental
@@ -32,6 +33,7 @@ from dcpulse.sources.tables import (
     FEEDS,
     STORED_SCHEMAS,
     count_rows,
+    flatten_payloads,
     read_stored,
     table_path,
     with_row_position,
@@ -75,6 +77,28 @@ def land_raw_payloads(raw: DataFrame, root: str, feed: str) -> DataFrame:
     return read_bronze(raw.sparkSession, root, feed)
 
 
+def land_json_batches(deliveries: DataFrame, root: str, feed: str) -> DataFrame:
+    """Land deliveries (``payloads``) that each hold a JSON array of readings, one bronze row per element.
+
+    Elements of any kind land as they are, repeats included. A delivery that is no JSON
+    array goes to the quarantine whole. Not to be called while a stream runs on the root.
+    Returns the bronze table.
+    """
+    spark = deliveries.sparkSession
+    checked = silver.parsed(deliveries.select(F.col("payloads").alias("raw_payload")))
+    reason = reject_reason(F.col("raw_payload"), F.col("payload"))
+    array = (reason == NOT_OBJECT) & F.ltrim("raw_payload").startswith("[")
+    checked = checked.select(F.col("raw_payload"), F.coalesce(array, F.lit(False)).alias("array"))
+    base, _ = current(spark, root)
+    state = versions.latest(spark, base)
+    rejected = checked.where("not array").select(F.lit(feed).alias("feed"), "raw_payload", F.lit("not_array").alias("reason"))
+    parts = versions.write(rejected, base, "quarantine", QUARANTINE, state.version + 1)
+    bronze = land_raw_payloads(flatten_payloads(checked.where("array"), "raw_payload"), root, feed)
+    if parts:
+        versions.publish(spark, base, replace(state, version=state.version + 1).adding(parts))
+    return bronze
+
+
 def read_bronze(spark: SparkSession, root: str, feed: str) -> DataFrame:
     """All rows landed so far in a bronze table."""
     return read_stored(spark, table_path(current(spark, root)[0], "bronze", FEEDS[feed]), "raw_payload STRING", "")

@@ -19,6 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dcpulse.functions.payload import accept_repeated_keys
 from dcpulse.functions.time import utc_date
 
 FEEDS = {"sensor": "sensor_raw", "power": "power_raw", "facility": "facility_raw"}
@@ -185,8 +186,12 @@ def flatten_payloads(df: DataFrame, col: str = "payloads") -> DataFrame:
     """One ``raw_payload`` row per element of a JSON array text, ready to land in bronze.
 
     For feeds that deliver a batch of readings as one JSON array. Each element
-    becomes its JSON text; a text that is not an array, or an empty array,
-    gives no rows.
+    becomes its JSON text, in which numbers keep their value but not trailing
+    zeros; an array inside the array stays one row. A text that is not an array, or an empty array, gives
+    no rows.
     """
-    items = F.try_variant_get(F.try_parse_json(F.col(col)), "$", "array<variant>")
-    return df.select(F.explode(items).alias("item")).select(F.to_json("item").alias("raw_payload"))
+    accept_repeated_keys(df.sparkSession)
+    texts, values = F.from_json(col, "array<string>"), F.from_json(col, "array<variant>")
+    items = df.where(F.ltrim(col).startswith("[")).select(F.inline(F.arrays_zip(texts.alias("text"), values.alias("value"))))
+    quoted = F.schema_of_variant("value") == "STRING"  # strings come without their quotes
+    return items.select(F.when(quoted, F.to_json("value")).otherwise(F.coalesce("text", F.lit("null"))).alias("raw_payload"))

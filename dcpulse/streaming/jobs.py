@@ -39,10 +39,12 @@ def _name(root: str) -> str:
     return f"dcpulse[{root.rstrip('/')}]"
 
 
-def stop_streams(spark: SparkSession, root: str) -> int:
-    """Stop the active streaming queries of this root; returns how many were stopped."""
+def stop_streams(spark: SparkSession, root: str, caught_up: bool = False) -> int:
+    """Stop the active streaming queries of this root, with ``caught_up`` once all that has landed is in; returns how many."""
     own = [query for query in spark.streams.active if query.name == _name(root)]
     for query in own:
+        if caught_up:
+            query.processAllAvailable()
         query.stop()
     return len(own)
 

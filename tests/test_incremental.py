@@ -221,3 +221,24 @@ def test_landed_rows_show_what_changed(spark, small):
     power = gold.FACILITY_SUMMARY_SQL.replace("FROM power_raw", f"FROM (FROM power_raw UNION ALL SELECT raw_payload FROM '{landed}' WHERE feed = 'power')")
     both = power.replace("FROM sensor_raw", f"FROM (FROM sensor_raw UNION ALL SELECT raw_payload FROM '{landed}' WHERE feed = 'sensor')")
     assert_matches_sql(out.drop("previous_total_power_kw", "previous_pue"), small, both)
+
+
+def test_json_arrays_land_by_element_and_other_deliveries_are_quarantined(spark):
+    root = tempfile.mkdtemp(prefix="arrays-")
+    # Made-up deliveries: two readings and a number, one reading on its own, broken text.
+    texts = ['[{"rack_id":"R1","status":"Normal"},{"rack_id":"R2","status":"FAULT"},5]', '{"rack_id":"R3"}', "[{", None]
+    landed = build.land_json_batches(spark.createDataFrame([(t,) for t in texts], "payloads string"), root, "sensor")
+    assert landed.count() == 3
+    start_refresh(spark, root, available_now=True, gold=False).awaitTermination()
+    assert [r.rack_id for r in build.read_silver(spark, root, "sensor").collect()] == ["R1"]
+    rejected = {(r.raw_payload, r.reason) for r in build.read_quarantine(spark, root).collect()}
+    assert rejected == {(t, "not_array") for t in texts[1:]} | {("5", "not_object")}
+
+
+def test_a_stream_goes_on_after_a_rebuild(spark, small):
+    """The restarted stream itself folds in what lands later, under the profile of the rebuild."""
+    landed = os.path.join(small, "landing_log.parquet")
+    both = gold.RACK_PERFORMANCE_REFRESH_SQL
+    for feed in ("sensor", "power"):
+        both = both.replace(f"FROM {FEEDS[feed]}", f"FROM (FROM {FEEDS[feed]} UNION ALL SELECT raw_payload FROM '{landed}' WHERE feed = '{feed}')")
+    assert_matches_sql(jobs.resume_after_rebuild(spark, small), small, both)

@@ -119,6 +119,8 @@ def test_flatten_payload_arrays(spark):
     )
     got = [r.raw_payload for r in flatten_payloads(df).collect()]
     assert got == ['{"rack_id":"R0001","value":1.5}', '{"rack_id":"R0002"}']
+    mixed = spark.createDataFrame([(' [{"a":1,"a":2}, "{\\"q\\":1}", null, [1,2], 7, {}]',)], "payloads string")
+    assert [r.raw_payload for r in flatten_payloads(mixed).collect()] == ['{"a":1,"a":2}', '"{\\"q\\":1}"', "null", "[1,2]", "7", "{}"]
 
 
 def test_wall_clock_and_iso_text_ignore_the_session_zone(spark):

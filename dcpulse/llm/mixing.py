@@ -1,4 +1,4 @@
-"""Mixing sources of text in target proportions, to the word."""
+"""Mixing sources of text in target proportions, block by block."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from dcpulse.sources.tables import ensure_checkpoint_dir
 
 #: Documents in a shard on average.
 SHARD_ROWS = 5000
+#: Words in a block, the unit that sources are apportioned in, whatever the size of the corpus.
+BLOCK_WORDS = 32
 
 
 def word_count(text: str) -> Column:
@@ -41,35 +43,56 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], epochs: float,
     )
 
 
-def block_quotas(votes: DataFrame, block: int) -> DataFrame:
-    """Blocks for each ``source_key`` in each ``shard``, by Sainte-Laguë over ``votes`` (words wanted).
+def block_quotas(votes: DataFrame) -> DataFrame:
+    """Whole blocks for each ``source_key``, by Sainte-Laguë over ``votes`` (blocks wanted, with fractions).
 
-    A shard has as many blocks as its votes fill. They go to the highest
+    There are as many blocks as all votes together, rounded. They go to the highest
     quotients votes / (2k + 1), k being the blocks a source already has. A
     divisor slightly too large gives nearly all of them at once, one slightly
     too small tells which further blocks can be meant (two per source on average
     at most), and only those are ranked.
     """
-    shard = Window.partitionBy("shard")
-    counted = votes.select(
-        "*", F.sum("votes").over(shard).alias("all"), F.count("*").over(shard).alias("sources"),
-        F.round(F.sum("votes").over(shard) / block).alias("blocks"),
-    )
+    every = Window.partitionBy()
+    counted = votes.select("*", F.sum("votes").over(every).alias("all"), F.count("*").over(every).alias("sources"))
+    counted = counted.withColumn("blocks", F.round("all"))
     few = F.col("blocks") - F.col("sources") / 2
     sure = F.when(few > 0, F.floor(F.col("votes") * few / F.col("all") + 0.5 - 1e-9)).otherwise(0)
     possible = F.floor(F.col("votes") * (F.col("blocks") + F.col("sources") / 2) / F.col("all") + 0.5 + 1e-9)
     counted = counted.select("*", F.greatest(sure, F.lit(0)).cast("long").alias("sure"), possible.cast("long").alias("possible"))
-    counted = counted.select("*", (F.col("blocks") - F.sum("sure").over(shard)).alias("open"))
+    counted = counted.select("*", (F.col("blocks") - F.sum("sure").over(every)).alias("open"))
     more = counted.where("possible > sure").select("*", F.explode(F.sequence("sure", F.col("possible") - 1)).alias("k"))
-    rank = F.row_number().over(shard.orderBy(F.desc(F.col("votes") / (2 * F.col("k") + 1)), "source_key"))
-    won = more.select("shard", "source_key", "open", rank.alias("rank")).where("rank <= open")
+    rank = F.row_number().over(every.orderBy(F.desc(F.col("votes") / (2 * F.col("k") + 1)), "source_key"))
+    won = more.select("source_key", "open", rank.alias("rank")).where("rank <= open")
     return (
-        counted.select("shard", "source_key", F.col("sure").alias("quota"))
-        .unionByName(won.select("shard", "source_key", F.lit(1).cast("long").alias("quota")))
-        .groupBy("shard", "source_key").agg(F.sum("quota").alias("quota"))
+        counted.select("source_key", F.col("sure").alias("quota"))
+        .unionByName(won.select("source_key", F.lit(1).cast("long").alias("quota")))
+        .groupBy("source_key").agg(F.sum("quota").alias("quota"))
     )
 
 
+def shard_quotas(held: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Split each source's ``quota`` over the shards that hold its text, in whole blocks.
+
+    ``held`` has the words a source has in each shard, ``quotas`` one row per
+    source with its ``source_size`` and ``quota``. A source's text, shard after
+    shard, is cut into blocks of ``BLOCK_WORDS`` words; a block belongs to the shard in which
+    it starts. Every shard gives its share of the quota, rounded, and what
+    rounding leaves is carried over to the next one, so a source's shards add up to
+    its quota. Added are ``before`` (words in earlier shards), ``first`` (the
+    shard's first block), ``blocks``, ``shard_quota``, and ``carried``: how often the
+    block that reaches in from an earlier shard is taken.
+    """
+    source = Window.partitionBy("source_key").orderBy("shard")
+    earlier = source.rowsBetween(Window.unboundedPreceding, -1)
+    first, end = F.ceil(F.col("before") / BLOCK_WORDS), F.ceil((F.col("before") + F.col("held")) / BLOCK_WORDS)
+    share = F.col("quota") / F.ceil(F.col("source_size") / BLOCK_WORDS)
+    given = lambda blocks: F.coalesce(F.floor(share * blocks + 0.5), F.lit(0))
+    placed = held.select("*", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("before")).join(quotas, "source_key")
+    split = placed.select("*", first.alias("first"), (end - first).alias("blocks"), (given(end) - given(first)).alias("shard_quota"))
+    last_taken = F.when(F.col("blocks") > 0, F.floor(F.col("shard_quota") / F.col("blocks")))
+    return split.select("*", F.coalesce(F.last(last_taken, ignorenulls=True).over(earlier), F.lit(0)).alias("carried"))
+
+
 def mix(
     docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), epochs: float = 1.5, most_repeats: int = 2,
     seed: int = 17, doc_id: str = "doc_id", text: str = "text", source: str = "source",
@@ -77,13 +100,13 @@ def mix(
     """Add how much of each document a mix of sources takes: ``size``, ``source_size``, ``target``, ``taken``.
 
     Sizes count words. Targets are those of ``source_targets``; sources go by
-    code point, null last, and null is a source of its own. The words of the mix
-    are apportioned to the sources once, for all documents together, so a source
-    gets its target to the word however thinly it is spread. Documents are dealt
-    into shards by a seeded hash, so that a large source is put in order by many
-    tasks; a source's documents, shard after shard and in seeded order within
-    each, fill its quota from the start, again and again if the quota exceeds
-    them. So the mix takes whole documents but for one per source, and the same
+    code point, null last, and null is a source of its own. The mix consists of
+    blocks of ``BLOCK_WORDS`` words, apportioned to the sources by the highest
+    quotients, and each source's blocks are split over shards into which documents are
+    dealt by a seeded hash. A shard's documents of a source lie in seeded
+    order, and its quota is filled with blocks from the start, again and again if the
+    quota exceeds them. So a source meets its target to about a block, however thinly
+    it is spread, most documents are taken whole or not at all, and the same
     ones on every run. No document is taken more than
     ``most_repeats`` times; one without words has size and ``taken`` 0. Columns
     of these names are replaced; an empty table gives an empty result.
@@ -99,20 +122,20 @@ def mix(
     )
     held = dealt.groupBy("source_key", "shard").agg(F.sum("size").alias("held")).checkpoint()
     targets = source_targets(held.groupBy("source_key").agg(F.sum("held").alias("source_size")), weights, epochs, most_repeats)
-    votes = targets.where("source_size > 0").select("source_key", F.lit(0).alias("shard"), F.col("target").alias("votes"))
-    quotas = block_quotas(votes, 1).select("source_key", "quota")
-    earlier = Window.partitionBy("source_key").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    plan = held.select("source_key", "shard", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("before")).join(
-        targets.join(quotas, "source_key", "left").select(
-            "source_key", "source_size", "target", F.least(F.coalesce("quota", F.lit(0)), F.col("source_size") * most_repeats).alias("wanted"),
-        ), "source_key")
+    blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
+    votes = targets.where("source_size > 0").select("source_key", (F.col("target") / F.col("source_size") * blocks).alias("votes"))
+    quotas = targets.join(block_quotas(votes), "source_key", "left").withColumn("quota", F.least(F.coalesce("quota", F.lit(0)), blocks * most_repeats))
+    plan = shard_quotas(held, quotas).drop("held", "quota")
     order = Window.partitionBy("source_key", "shard").orderBy(F.xxhash64(f"_record.{doc_id}", F.lit(seed + 1)), f"_record.{doc_id}", "size")
     start = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    passes = F.when(F.col("source_size") > 0, F.floor(F.col("wanted") / F.col("source_size"))).otherwise(0)
-    rest = F.col("wanted") - passes * F.col("source_size") - F.col("before") - F.col("start")
+    passes = F.when(F.col("blocks") > 0, F.floor(F.col("shard_quota") / F.col("blocks"))).otherwise(0)
+    # Words of the document before a block of the source: those before the shard's first one belong to an earlier shard's.
+    words_before = lambda block: F.greatest(F.lit(0), F.least("size", block * BLOCK_WORDS - F.col("before") - F.col("start")))
+    reaching_in = words_before(F.col("first"))
+    once_more = words_before(F.col("first") + F.col("shard_quota") - passes * F.col("blocks")) - reaching_in
+    taken = F.col("carried") * reaching_in + passes * (F.col("size") - reaching_in) + once_more
     return dealt.select("*", start.alias("start")).join(plan, ["source_key", "shard"]).select(
-        *[F.col(f"_record.`{c}`") for c in kept], "size", "source_size", "target",
-        (passes * F.col("size") + F.greatest(F.lit(0), F.least("size", rest))).cast("long").alias("taken"),
+        *[F.col(f"_record.`{c}`") for c in kept], "size", "source_size", "target", taken.cast("long").alias("taken"),
     )
 
 

@@ -50,10 +50,24 @@ def test_odd_rows_and_repeatability(documents, no_documents):
 
 
 def test_quotas_are_those_of_the_highest_quotients(spark):
-    votes = {"a": 5300, "b": 2400, "c": 1150, "d": 90}
-    frame = spark.createDataFrame([(k, 0, float(v)) for k, v in votes.items()], "source_key string, shard int, votes double")
-    found = {r["source_key"]: r["quota"] for r in mixing.block_quotas(frame, 100).collect()}
+    votes = {"a": 53.0, "b": 24.0, "c": 11.5, "d": 0.9}
+    frame = spark.createDataFrame(list(votes.items()), "source_key string, votes double")
+    found = {r["source_key"]: r["quota"] for r in mixing.block_quotas(frame).collect()}
     seats = dict.fromkeys(votes, 0)
-    for _ in range(round(sum(votes.values()) / 100)):
+    for _ in range(round(sum(votes.values()))):
         seats[max(votes, key=lambda k: votes[k] / (2 * seats[k] + 1))] += 1
     assert found == seats
+
+
+def test_shards_share_a_quota_in_whole_blocks(spark):
+    rng, block = random.Random(8), mixing.BLOCK_WORDS
+    held = [(s, shard, rng.choice([0, 3, most // 2, most])) for s, most in (("thin", 20), ("wide", 5000)) for shard in range(40)]
+    size = {s: sum(n for source, _, n in held if source == s) for s in ("thin", "wide")}
+    quota = {"thin": 2 * -(-size["thin"] // block), "wide": size["wide"] // block // 3}
+    quotas = spark.createDataFrame([(s, size[s], quota[s]) for s in size], "source_key string, source_size long, quota long")
+    found = mixing.shard_quotas(spark.createDataFrame(held, "source_key string, shard int, held long"), quotas).toPandas()
+    assert found.groupby("source_key")["shard_quota"].sum().to_dict() == quota
+    assert found.groupby("source_key")["blocks"].sum().to_dict() == {s: -(-size[s] // block) for s in size}
+    assert (abs(found["shard_quota"] - found["blocks"] * found["source_key"].map(lambda s: quota[s] / -(-size[s] // block))) <= 1).all()
+    thin = found[found["source_key"] == "thin"].sort_values("shard")
+    assert (thin["carried"][thin["before"] > 0] == 2).all()

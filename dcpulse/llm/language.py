@@ -20,7 +20,12 @@ RIGHT_REJECTED = 0.0005
 
 #: A-Z in lower case; other ASCII that is no letter separates words; bytes from 0x80 stay.
 _LETTER_BYTES = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in [ord(chr(i).lower()) if i < 0x80 else i for i in range(256)])
-_LETTER = re.compile(r"[^\W\d_]")
+#: Letters, and the other numerals that ``\w`` covers besides digits, such as a half or a Roman four.
+_LETTER_OR_NUMERAL = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    return any(found[0].isalpha() for found in _LETTER_OR_NUMERAL.finditer(text))
 
 
 def subword_counts(text: bytes | None) -> np.ndarray | None:
@@ -28,7 +33,7 @@ def subword_counts(text: bytes | None) -> np.ndarray | None:
 
     None for a null text and one without any letter.
     """
-    if not text or not _LETTER.search(text.decode("utf-8", "replace")):
+    if not text or not has_letter(text.decode("utf-8", "replace")):
         return None
     code = np.frombuffer(b" %b  " % b" ".join(text.translate(_LETTER_BYTES).split()), "uint8").astype("uint32")
     two = code[:-3] * np.uint32(0x01000193) ^ code[1:-2] * np.uint32(0x9E3779B1)

@@ -40,6 +40,11 @@ def test_languages_of_held_out_documents(prose, documents, no_documents):
     assert untaught.where("accepted or lang_pred <> 'und'").count() == 0
 
 
+def test_numerals_are_no_letters():
+    assert not any(map(language.has_letter, ["", "12 ½ ² Ⅳ ① _?", "٣"]))
+    assert all(map(language.has_letter, ["½ a", "ß", "Ⅳ 字"]))
+
+
 def test_toxic_held_out_documents_score_higher(prose, documents, no_documents):
     taught = prose.where(~held_out())
     model = toxicity.train(taught.drop("toxic"), prose.select("doc_id", "toxic"))

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from itertools import chain
 
 import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dcpulse.sources.tables import ensure_checkpoint_dir
+
 #: Words that one automaton holds at most; a larger benchmark is searched for in several blocks.
 BLOCK_WORDS = 2_000_000
 
@@ -171,25 +175,39 @@ def find_passages(
     identifier count once and one without identifier marks words but is not
     listed.
 
-    A benchmark beyond ``BLOCK_WORDS`` words is searched for block by block and
-    the findings are joined by document, so ``doc_id`` must then be unique.
+    A benchmark beyond ``BLOCK_WORDS`` words is searched for block by block, with
+    equal results; the documents are then written to the checkpoint folder once.
     """
-    parts = []
-    for block in _blocks(benchmark, item_id, item_text):
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("binary").alias("body"))
+    blocks = _blocks(benchmark, item_id, item_text)
+    block, more = next(blocks), next(blocks, None)
+    if more is None:
         search = _search(docs.sparkSession.sparkContext.broadcast(PassageAutomaton(block, window)))
-        found = docs.select(F.col(doc_id), search(F.col(text).cast("binary")).alias("found"))
-        parts.append(found.select(doc_id, "found.*"))
-    result = parts[0]
-    if len(parts) > 1:
-        for part in parts[1:]:
-            result = result.unionByName(part)
-        result = result.groupBy(doc_id).agg(
-            F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-        )
-        result = result.withColumn("spans", _joined(F.array_sort("spans")))
+        result = texts.select("id", search("body").alias("found")).select("id", "found.*")
+    else:
+        texts = _numbered(texts)
+        result = texts.select("row", "id").join(_search_blocks(texts, chain([block, more], blocks), window), "row")
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    return result.select(doc_id, "n_words", n_hit.alias("n_hit"), "spans", "items")
+    return result.select(F.col("id").alias(doc_id), "n_words", n_hit.alias("n_hit"), "spans", "items")
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """The rows with a number of their own, ``row``, written so that it stays the same."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    return rows.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+
+
+def _search_blocks(texts: DataFrame, blocks: Iterable[list], window: int) -> DataFrame:
+    """``n_words``, ``spans`` and ``items`` of each ``row`` of ``texts``, over all blocks of the benchmark together."""
+    parts = []
+    for block in blocks:
+        search = _search(texts.sparkSession.sparkContext.broadcast(PassageAutomaton(block, window)))
+        parts.append(texts.select("row", search("body").alias("found")).select("row", "found.*"))
+    found = reduce(DataFrame.unionByName, parts).groupBy("row").agg(
+        F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+    )
+    return found.withColumn("spans", _joined("spans"))
 
 
 def _joined(spans):
@@ -213,6 +231,24 @@ def digest(found: DataFrame) -> DataFrame:
     }).drop("spans", "items")
 
 
+def _without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
+    """The text without the words of these spans."""
+    plain, position, kept, at = text.translate(_WORD_BYTES), 0, [], 0
+    bounds = {x for span in spans for x in span}
+    places = {}
+    for i, word in enumerate(plain.split()):
+        position = plain.index(word, position)
+        if i in bounds:
+            places[i] = position
+        position += len(word)
+        if i + 1 in bounds:
+            places[-i - 1] = position
+    for start, end in spans:
+        kept.append(text[at:places[start]])
+        at = places[-end]
+    return b"".join([*kept, text[at:]])
+
+
 def _cut(text: bytes, automaton: PassageAutomaton, most: float) -> bytes | None:
     """The text without benchmark passages, or None if they cover more than ``most`` of its words.
 
@@ -227,20 +263,31 @@ def _cut(text: bytes, automaton: PassageAutomaton, most: float) -> bytes | None:
         gone += sum(end - start for start, end in spans)
         if gone > most * total:
             return None
-        plain, position, kept, at = text.translate(_WORD_BYTES), 0, [], 0
-        bounds = {x for span in spans for x in span}
-        places = {}
-        for i, word in enumerate(plain.split()):
-            position = plain.index(word, position)
-            if i in bounds:
-                places[i] = position
-            position += len(word)
-            if i + 1 in bounds:
-                places[-i - 1] = position
-        for start, end in spans:
-            kept.append(text[at:places[start]])
-            at = places[-end]
-        text = b"".join([*kept, text[at:]])
+        text = _without(text, spans)
+
+
+def _cut_by_blocks(texts: DataFrame, blocks: Callable[[], Iterable[list]], window: int, most: float) -> DataFrame:
+    """What ``_cut`` gives for a benchmark in several blocks: ``row`` and ``clean`` (null: to be dropped) of all texts with passages.
+
+    Each round searches the texts that the one before it cut, for all blocks, so it
+    doesn't matter how the benchmark is divided.
+    """
+    @F.pandas_udf("binary")
+    def without(bodies: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([_without(body, [(s["start"], s["end"]) for s in found]) for body, found in zip(bodies, spans)], dtype=object)
+
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    texts, rounds = texts.select("row", "body", F.lit(0).cast("long").alias("gone"), F.lit(None).cast("long").alias("total")), []
+    while True:
+        found = _search_blocks(texts, blocks(), window).where(F.size("spans") > 0)
+        texts = texts.join(found, "row").select(
+            "row", without("body", "spans").alias("body"), (F.col("gone") + n_hit).alias("gone"), F.coalesce("total", "n_words").alias("total"),
+        ).checkpoint()
+        stays = F.col("gone") <= most * F.col("total")
+        rounds.append(texts.select("row", F.struct(F.lit(len(rounds)).alias("round"), F.when(stays, F.col("body")).alias("clean")).alias("last")))
+        if texts.isEmpty():
+            return reduce(DataFrame.unionByName, rounds).groupBy("row").agg(F.max_by("last.clean", "last.round").alias("clean"))
+        texts = texts.where(stays)
 
 
 def _clean(held: Broadcast, most_covered: float):
@@ -262,11 +309,18 @@ def remove_passages(
     Passages are those of ``find_passages``. A document is dropped if they
     cover more than ``most_covered`` of its words. Null and wordless texts stay.
     """
-    for block in _blocks(benchmark, item_id, item_text):
+    blocks = lambda: _blocks(benchmark, item_id, item_text)
+    first = blocks()
+    block, more = next(first), next(first, None)
+    if more is None:
         clean = _clean(docs.sparkSession.sparkContext.broadcast(PassageAutomaton(block, window)), most_covered)
         kept = docs.select(F.struct("*").alias("_record"), clean(F.col(text).cast("binary")).alias("_result"))
-        docs = kept.where("not _result.dropped").select(*[
-            F.col("_result.clean").cast("string").alias(c) if c.lower() == text.lower() else F.col(f"_record.`{c}`")
-            for c in docs.columns
-        ])
-    return docs
+    else:
+        rows = _numbered(docs.select(F.struct("*").alias("_record"), F.col(text).cast("binary").alias("body")))
+        cut = _cut_by_blocks(rows, blocks, window, most_covered).withColumn("cut", F.lit(True))
+        result = F.struct(F.when(F.col("cut"), F.col("clean")).otherwise(F.col("body")).alias("clean"), (F.col("cut").isNotNull() & F.col("clean").isNull()).alias("dropped"))
+        kept = rows.join(cut, "row", "left").select("_record", result.alias("_result"))
+    return kept.where("not _result.dropped").select(*[
+        F.col("_result.clean").cast("string").alias(c) if c.lower() == text.lower() else F.col(f"_record.`{c}`")
+        for c in docs.columns
+    ])

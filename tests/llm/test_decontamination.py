@@ -40,12 +40,24 @@ def passages():
 @pytest.mark.parametrize("block_words", [2_000_000, 30])
 def test_same_as_comparing_every_window(spark, passages, monkeypatch, block_words):
     docs, items = passages
-    docs = docs if block_words > 100 else docs[:-1]  # several blocks need unique identifiers
+    docs = [*docs, (None, items[1][1]), (None, None)]
     monkeypatch.setattr(decontamination, "BLOCK_WORDS", block_words)
     found = decontamination.find_passages(
         spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"), window=5)
     rows = [(r["doc_id"], r["n_words"], r["n_hit"], r["items"]) for r in found.collect()]
-    assert sorted(rows) == sorted(brute_force(docs, items, 5))
+    assert sorted(rows, key=str) == sorted(brute_force(docs, items, 5), key=str)
+
+
+def test_removal_does_not_depend_on_the_size_of_blocks(spark, passages, monkeypatch):
+    docs, items = passages
+    frames = [spark.createDataFrame([*docs, (None, docs[5][1])], "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")]
+
+    def cleaned(block_words):
+        monkeypatch.setattr(decontamination, "BLOCK_WORDS", block_words)
+        return sorted(map(tuple, decontamination.remove_passages(*frames, window=7, most_covered=0.6).collect()), key=str)
+
+    whole = cleaned(2_000_000)
+    assert whole == cleaned(40) and 10 < len(whole) < len(docs) and set(whole) - set(docs)
 
 
 def test_removed_passages_are_gone_and_clean_documents_unchanged(spark):

@@ -51,8 +51,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs, labels = read_input(spark, data_dir, "documents"), read_input(spark, data_dir, "labels")
     model = toxicity.train(docs.where(fold() > 1), labels)
-    curve = toxicity.calibrate(toxicity.toxic_ratio(docs.where(fold() == 1), model).join(labels.select("doc_id", "toxic"), "doc_id"))
-    scored = toxicity.with_score(toxicity.toxic_ratio(docs, model), *curve)
+    ratios = toxicity.toxic_ratio(docs, model)
+    curve = toxicity.calibrate(ratios.where(fold() == 1).join(labels.select("doc_id", "toxic"), "doc_id"))
+    scored = toxicity.with_score(ratios, *curve)
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 

@@ -17,8 +17,12 @@ from dcpulse.sources.tables import ensure_checkpoint_dir
 SHARD_ROWS, BLOCK_ROWS, SEARCHED_ROWS = 1000, 4000, 128
 #: Numbers that all shard centres together have at most; they are sent to every task.
 CENTRE_NUMBERS = 1 << 21
-#: Shards that hold each vector at first, vectors whose links an audit counts, and the share that must be found.
-OVERLAP, AUDITED, LEAST_RECALL = 2, 200, 0.95
+#: Shards that hold each vector at first, and the share of links that must be found.
+OVERLAP, LEAST_RECALL = 2, 0.98
+#: Vectors that an audit compares with all, and how often that many if fewer than ``AUDITED_LINKED`` of them have links.
+AUDITED, AUDITED_AGAIN, AUDITED_LINKED = 200, 16, 30
+#: Made-up pairs that must meet in a shard before any search, and the share that must.
+TRIED_PAIRS, LEAST_MET = 4000, 0.99
 #: Cosines closer than this count as equal where a search looks for nearer nodes.
 _TIE = 1e-12
 
@@ -62,27 +66,50 @@ def shard_centres(nodes: DataFrame, least: float, seed: int = 5) -> dict[str, np
     return centres
 
 
-def assign_shards(nodes: DataFrame, centres: dict[str, np.ndarray], overlap: int, least: float) -> DataFrame:
-    """Add ``shards``: the ``overlap`` nearest centres of the node's space, or 0 where it has none.
+def _nearest_shards(space: pd.Series, unit: pd.Series, centres: dict[str, np.ndarray], overlap: int, least: float) -> pd.Series:
+    """The ``overlap`` nearest centres of each vector's space, or 0 where it has none.
 
     A centre much further away than the nearest one can't be the nearest of a
     linked vector, but for rare cases, so the nearest stands in its place.
     """
-    held = nodes.sparkSession.sparkContext.broadcast(centres)
     reach = 2 * overlap * np.sqrt(2 - 2 * least)
+    found = pd.Series([[0] * overlap] * len(space), index=space.index, dtype=object)
+    for name, rows in unit.groupby(space):
+        if name in centres:
+            units = np.stack(rows.to_list())
+            cosine = units @ centres[name].T
+            first = np.argsort(-cosine, axis=1)[:, np.minimum(np.arange(overlap), cosine.shape[1] - 1)]
+            near = np.take_along_axis(cosine, first, 1)
+            first = np.where(near >= near[:, :1] - reach / np.sqrt(units.shape[1]), first, first[:, :1])
+            found[rows.index] = pd.Series(list(first), index=rows.index)
+    return found
+
+
+def share_met(nodes: DataFrame, centres: dict[str, np.ndarray], overlap: int, least: float, seed: int = 7) -> float:
+    """Share of pairs with the least cosine that have a shard in common.
+
+    About ``TRIED_PAIRS`` nodes are each paired with a vector that far away in a random
+    direction, so that this is known even where links are rare.
+    """
+    drawn = F.shiftrightunsigned(F.xxhash64("node", F.lit(seed)), 11) / float(1 << 53) < TRIED_PAIRS / max(1, nodes.count())
+    sample, rng = nodes.where(drawn).select("space", "unit").toPandas(), np.random.default_rng(seed)
+
+    def step(unit: list[float]) -> np.ndarray:
+        unit, away = np.asarray(unit), rng.normal(size=len(unit))
+        away -= away @ unit * unit
+        return least * unit + np.sqrt(1 - least**2) * away / np.linalg.norm(away) if len(unit) > 1 else unit
+
+    own, other = (_nearest_shards(sample["space"], units, centres, overlap, least) for units in (sample["unit"], sample["unit"].map(step)))
+    return float(np.mean([bool(set(a) & set(b)) for a, b in zip(own, other)])) if len(sample) else 1.0
+
+
+def assign_shards(nodes: DataFrame, centres: dict[str, np.ndarray], overlap: int, least: float) -> DataFrame:
+    """Add ``shards``: the nearest centres of each node."""
+    held = nodes.sparkSession.sparkContext.broadcast(centres)
 
     @F.pandas_udf("array<int>")
     def nearest(space: pd.Series, unit: pd.Series) -> pd.Series:
-        found = pd.Series([[0] * overlap] * len(space), index=space.index)
-        for name, rows in unit.groupby(space):
-            if name in held.value:
-                units = np.stack(rows.to_list())
-                cosine = units @ held.value[name].T
-                first = np.argsort(-cosine, axis=1)[:, np.minimum(np.arange(overlap), cosine.shape[1] - 1)]
-                near = np.take_along_axis(cosine, first, 1)
-                first = np.where(near >= near[:, :1] - reach / np.sqrt(units.shape[1]), first, first[:, :1])
-                found[rows.index] = pd.Series(list(first), index=rows.index)
-        return found
+        return _nearest_shards(space, unit, held.value, overlap, least)
 
     return nodes.withColumn("shards", nearest("space", "unit"))
 
@@ -222,10 +249,13 @@ def find_links(nodes: DataFrame, least: float) -> DataFrame:
     return met.repartition(parts, *key).groupBy(*key).applyInPandas(lambda rows: _search(rows, least), "node long, links long, other long")
 
 
-def audited_recall(nodes: DataFrame, links: DataFrame, least: float, seed: int = 3) -> float:
-    """Share of its links that was found for a node, on average over the linked ones of about ``AUDITED`` nodes compared with all."""
+def audited_recall(nodes: DataFrame, links: DataFrame, least: float, audited: int = AUDITED, seed: int = 3) -> tuple[float, int]:
+    """Share of its links that was found for a node, on average over the linked ones of about ``audited`` nodes compared with all.
+
+    Also tells how many of these nodes have links; without any, the share is 1.
+    """
     total = nodes.count()
-    drawn = F.shiftrightunsigned(F.xxhash64("node", F.lit(seed)), 11) / float(1 << 53) < AUDITED / max(1, total)
+    drawn = F.shiftrightunsigned(F.xxhash64("node", F.lit(seed)), 11) / float(1 << 53) < audited / max(1, total)
     sample = nodes.where(drawn).select("space", "node", "unit").toPandas()
     known = {space: (rows["node"].to_numpy(), np.stack(rows["unit"].to_list())) for space, rows in sample.groupby("space")}
     held = nodes.sparkSession.sparkContext.broadcast(known)
@@ -234,14 +264,14 @@ def audited_recall(nodes: DataFrame, links: DataFrame, least: float, seed: int =
         for batch in batches:
             for space, rows in batch.groupby("space"):
                 if space in held.value:
-                    audited, units = held.value[space]
-                    near = (np.stack(rows["unit"].to_list()) @ units.T >= least) & (rows["node"].to_numpy()[:, None] != audited)
-                    yield pd.DataFrame({"node": audited, "there": rows["copies"].to_numpy() @ near})
+                    node, units = held.value[space]
+                    near = (np.stack(rows["unit"].to_list()) @ units.T >= least) & (rows["node"].to_numpy()[:, None] != node)
+                    yield pd.DataFrame({"node": node, "there": rows["copies"].to_numpy() @ near})
 
     there = nodes.select("space", "node", "unit", "copies").mapInPandas(compare, "node long, there long").groupBy("node").agg(F.sum("there").alias("there"))
     found = links.groupBy("node").agg(F.sum("links").alias("found"))
     shares = there.where("there > 0").join(found, "node", "left").select((F.coalesce("found", F.lit(0)) / F.col("there")).alias("share"))
-    return shares.agg(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0]
+    return tuple(shares.agg(F.coalesce(F.avg("share"), F.lit(1.0)), F.count("*")).first())
 
 
 def near_duplicate_vectors(
@@ -255,17 +285,25 @@ def near_duplicate_vectors(
     ``distinct_vectors``) have no links. Equal vectors are searched for once,
     however many there are.
 
-    Every pair reported was compared exactly. Whether pairs were missed is audited
-    against brute force; below ``LEAST_RECALL`` the shards overlap more and the
-    search is repeated.
+    Every pair reported was compared exactly. Shards overlap so far that made-up
+    pairs with the least cosine nearly all meet (``LEAST_MET``). Whether pairs were
+    missed is then audited against brute force, with more vectors if few have
+    links; below ``LEAST_RECALL`` the shards overlap more and the search is repeated.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     rows, nodes = distinct_vectors(vectors, vec_id, embedding, label)
     centres = shard_centres(nodes, least)
     overlap, most = OVERLAP, max(map(len, centres.values()), default=1)
+    while overlap < most and share_met(nodes, centres, overlap, least) < LEAST_MET:
+        overlap *= 2
     while True:
         links = find_links(assign_shards(nodes, centres, overlap, least).checkpoint(), least).checkpoint()
-        if overlap >= most or audited_recall(nodes, links, least) >= LEAST_RECALL:
+        if overlap >= most:
+            break
+        recall, linked = audited_recall(nodes, links, least)
+        if linked < AUDITED_LINKED:
+            recall, linked = audited_recall(nodes, links, least, AUDITED * AUDITED_AGAIN)
+        if recall >= LEAST_RECALL:
             break
         overlap *= 2
     groups = connected_components(links, "node", "other").withColumnRenamed("member", "node")

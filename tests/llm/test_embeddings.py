@@ -48,6 +48,23 @@ def test_many_small_shards_find_nearly_all_links_and_no_others(spark, vectors, m
     assert sum(own == there for own, there in zip(found, expected)) >= 0.95 * len(expected)
 
 
+def test_rare_pairs_are_found_and_the_audit_counts_what_is_missing(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "SHARD_ROWS", 60)
+    rng, least = np.random.default_rng(8), 0.98
+    base = rng.normal(size=(4000, 64))
+    base /= np.linalg.norm(base, axis=1)[:, None]
+    away = rng.normal(size=(200, 64))
+    away -= (away * base[:200]).sum(1)[:, None] * base[:200]
+    near = 0.982 * base[:200] + np.sqrt(1 - 0.982**2) * away / np.linalg.norm(away, axis=1)[:, None]
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate([*base, *near])], SCHEMA)
+    found = embeddings.near_duplicate_vectors(table).where("n_links = 1").count()
+    assert 0.98 * 400 <= found <= 400
+
+    _, nodes = embeddings.distinct_vectors(table)
+    linked = nodes.where("first < 100 or first between 4000 and 4099").selectExpr("node", "1L as links", "node as other")
+    assert embeddings.audited_recall(nodes, linked, least, audited=10_000) == (0.5, 400)
+
+
 def test_empty_table(spark):
     assert embeddings.near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dcpulse.operators import approx, dimensions, gold, quality, reports, silver, views
+from dcpulse.operators import approx, dimensions, gold, quality, reports, sensors, silver, views
 from dcpulse.plans import build
 from dcpulse.sources.tables import (
     DIMENSIONS,
@@ -465,6 +465,21 @@ def landing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.landing_delay(spread(read_input(spark, data_dir, "landing_log")))
 
 
+def sensor_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each sensor fails, and how long it takes to report normally again."""
+    return sensors.sensor_reliability(silver.sensor_readings_with_status(read_feed(spark, data_dir, "sensor")))
+
+
+def sensor_calibration_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each registered sensor reads from the others of its rack, and how long ago it was calibrated."""
+    return sensors.sensor_calibration_check(_sensors(spark, data_dir), _dim(spark, data_dir, "dim_sensor"))
+
+
+def power_at_reading(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every temperature reading with the power its rack was drawing at that moment."""
+    return sensors.power_at_reading(_sensors(spark, data_dir), _power(spark, data_dir))
+
+
 # ------------------------------------------------- table-building jobs
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dcpulse.operators import approx, dimensions, gold, quality, reports, sensors, silver, views
+from dcpulse.operators import approx, dimensions, gold, losses, quality, reports, sensors, silver, views
 from dcpulse.plans import build
 from dcpulse.sources.tables import (
     DIMENSIONS,
@@ -480,6 +480,17 @@ def power_at_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensors.power_at_reading(_sensors(spark, data_dir), _power(spark, data_dir))
 
 
+def facility_peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each facility's hour of highest power demand and the headroom left."""
+    return reports.facility_peak_demand(_power(spark, data_dir), _dim(spark, data_dir, "dim_rack"))
+
+
+def trace_lost_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the sensor and power feeds by the step that loses them; the lost rows are kept in a table."""
+    sent = [read_feed(spark, data_dir, feed).select(F.lit(feed).alias("feed"), "raw_payload") for feed in ("sensor", "power")]
+    return losses.trace_lost_rows(sent[0].unionByName(sent[1]), _dim(spark, data_dir, "dim_rack"), f"{work_root(spark, 'losses')}/lost_rows")
+
+
 # ------------------------------------------------- table-building jobs
 
 

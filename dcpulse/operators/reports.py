@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dcpulse.functions.metrics import pue, safe_divide
 from dcpulse.functions.payload import iso_utc_timestamp
-from dcpulse.functions.time import utc_date, wall_clock
+from dcpulse.functions.time import utc_date, utc_hour, wall_clock
 from dcpulse.operators.dimensions import lookup, rack_hierarchy
 from dcpulse.operators.gold import RACK_PERFORMANCE_SQL, power_hours, sensor_hours
 from dcpulse.operators.silver import (
@@ -23,6 +23,8 @@ from dcpulse.sources.tables import FEEDS, ensure_checkpoint_dir
 
 #: Seconds after which a reading counts as landed late.
 FRESHNESS_SECONDS = 60
+#: Hours whose demand differs by less from the highest count as equal to it.
+PEAK_TOLERANCE_KW = 1e-6
 
 
 def rack_incidents(rp: DataFrame, max_temp: float = ALERT_MAX_TEMP, min_efficiency: float = ALERT_MIN_EFFICIENCY) -> DataFrame:
@@ -64,6 +66,26 @@ def energy_report(power: DataFrame, dim_rack: DataFrame, dim_facility: DataFrame
         pue(F.col("energy_kwh"), F.col("cooling_kwh")).alias("pue"))
 
 
+def facility_peak_demand(power: DataFrame, dim_rack: DataFrame) -> DataFrame:
+    """Each facility's hour of highest demand, and the headroom that the capacity of its racks leaves.
+
+    A rack draws its mean power of an hour until its next hour with readings, and nothing before
+    its first. So a facility's demand is the running sum of its racks' changes, and no
+    missing hour has to be filled in. Headroom needs the capacity of every rack.
+    """
+    sent = power.where("power_kw is not null and timestamp is not null")
+    hours = lookup(sent.groupBy("rack_id", utc_hour("timestamp").alias("hour")).agg(F.avg("power_kw").alias("kw")), dim_rack.select("rack_id", "facility_id"), "rack_id")
+    before = F.lag("kw", 1, 0.0).over(Window.partitionBy("rack_id").orderBy("hour"))
+    changes = hours.withColumn("change", F.col("kw") - before).groupBy("facility_id", "hour").agg(F.sum("change").alias("change"))
+    demand = changes.withColumn("kw", F.sum("change").over(Window.partitionBy("facility_id").orderBy("hour")))
+    demand = demand.withColumn("peak", F.max("kw").over(Window.partitionBy("facility_id")))
+    peaks = demand.where(F.col("kw") >= F.col("peak") - PEAK_TOLERANCE_KW).groupBy("facility_id").agg(
+        F.min("hour").alias("peak_time"), F.first("peak").alias("peak_demand_kw"))
+    capacity = dim_rack.groupBy("facility_id").agg(F.sum("capacity_kw").alias("capacity_kw"), F.bool_and(F.col("capacity_kw").isNotNull()).alias("complete"))
+    return capacity.join(peaks, "facility_id", "left").select(
+        "facility_id", "peak_time", "peak_demand_kw", "capacity_kw", F.when(F.col("complete"), F.col("capacity_kw") - F.col("peak_demand_kw")).alias("headroom_kw"))
+
+
 def rack_hour_coverage(sensors: DataFrame, power: DataFrame, dim_rack: DataFrame) -> DataFrame:
     """For every rack and day, in how many hours it sent sensor and power readings, one kind only, or nothing.
 
@@ -166,6 +188,17 @@ ENERGY_REPORT_SQL = " UNION ALL ".join(f"""SELECT '{level}' AS level, {key} AS i
   GROUP BY ALL) GROUP BY ALL""" for level, key in (
     ("rack", "rack_id"), ("facility", "facility_id"), ("datacenter", "datacenter_id"), ("all", "NULL")))
 
+FACILITY_PEAK_DEMAND_SQL = f"""WITH r AS (
+  SELECT facility_id, rack_id, date_trunc('hour', timestamp) AS hour, avg(power_kw) AS kw FROM ({SILVER_POWER_DATA_SQL}) JOIN dim_rack USING (rack_id)
+  WHERE power_kw IS NOT NULL AND timestamp IS NOT NULL GROUP BY ALL
+), g AS (SELECT facility_id, hour, k.rack_id FROM (SELECT DISTINCT facility_id, hour FROM r) JOIN dim_rack k USING (facility_id)
+), d AS (SELECT g.facility_id, g.hour, sum(kw) AS kw FROM g ASOF JOIN r ON g.rack_id = r.rack_id AND g.hour >= r.hour GROUP BY ALL
+), p AS (SELECT facility_id, min(hour) AS peak_time, any_value(top) AS peak FROM (SELECT *, max(kw) OVER (PARTITION BY facility_id) AS top FROM d)
+  WHERE kw >= top - {PEAK_TOLERANCE_KW} GROUP BY ALL)
+SELECT facility_id, any_value(peak_time) AS peak_time, any_value(peak) AS peak_demand_kw, sum(capacity_kw) AS capacity_kw,
+  CASE WHEN count(*) = count(capacity_kw) THEN sum(capacity_kw) - any_value(peak) END AS headroom_kw
+FROM dim_rack LEFT JOIN p USING (facility_id) GROUP BY facility_id"""
+
 RACK_HOUR_COVERAGE_SQL = f"""WITH sent AS (
   SELECT rack_id, date_trunc('hour', timestamp) AS hour, bool_or(sensor) AS s, bool_or(NOT sensor) AS p FROM (
     SELECT rack_id, timestamp, true AS sensor FROM ({SILVER_SENSOR_READINGS_SQL})

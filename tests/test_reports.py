@@ -9,7 +9,7 @@ import pytest
 
 from sqlcheck import assert_matches_sql, rows_of
 from dcpulse import jobs
-from dcpulse.operators import reports, views
+from dcpulse.operators import losses, reports, views
 from dcpulse.plans import build
 from dcpulse.sources.tables import DIMENSIONS, FEEDS, read_dimension, read_feed, store
 
@@ -19,6 +19,8 @@ REPORTS = {
     "rack_hour_coverage": reports.RACK_HOUR_COVERAGE_SQL,
     "sensor_inventory_audit": reports.SENSOR_INVENTORY_AUDIT_SQL,
     "landing_delay": reports.LANDING_DELAY_SQL,
+    "facility_peak_demand": reports.FACILITY_PEAK_DEMAND_SQL,
+    "trace_lost_rows": losses.TRACE_LOST_ROWS_SQL,
 }
 RACK_HOURS = ("facility_id string, rack_id string, time_window timestamp, avg_temp_c double, avg_humidity double, avg_power_kw double, "
               "avg_cooling_kw double, pue double, efficiency double")
@@ -59,6 +61,16 @@ def test_energy_is_mean_power_by_hour_and_adds_up(spark):
                      ("facility", "F2"): (1, 8.0, 4.0, 1.5), ("datacenter", "DC1"): total, ("all", None): total}
 
 
+def test_peak_demand_fills_missing_hours(spark):
+    # Made-up readings: R1 is silent at 2:00 and keeps its 10 kW, so both racks together draw most then, and as much again at 4:00.
+    power = spark.createDataFrame([("R1", 8.0, None, at(4, 1)), ("R1", 12.0, None, at(4, 1, 5)), ("R2", 5.0, None, at(4, 2)), ("R1", 4.0, None, at(4, 3)),
+                                   ("R2", 11.0, None, at(4, 4)), ("R3", 1.0, None, at(4, 1)), ("R9", 99.0, None, at(4, 1))], METERS)
+    racks = spark.createDataFrame([("R1", "F1", 20.0), ("R2", "F1", 5.0), ("R3", "F2", 7.0), ("R4", "F2", None), ("R5", "F3", 3.0)], RACKS + ", capacity_kw double")
+    found = reports.facility_peak_demand(power, racks).withColumn("peak_time", reports.wall_clock("peak_time"))
+    assert sorted(map(tuple, found.collect())) == [
+        ("F1", at(4, 2).replace(tzinfo=None), 15.0, 25.0, 10.0), ("F2", at(4, 1).replace(tzinfo=None), 1.0, 7.0, None), ("F3", None, None, 3.0, None)]
+
+
 def test_hours_of_a_day_are_covered_once_each(spark):
     sensors = spark.createDataFrame([("S1", "R1", "temperature", None, at(4, 0)), ("S1", "R1", "humidity", 1.0, at(4, 23)), ("S1", "R9", "humidity", 1.0, at(7, 1))], SENSORS)
     power = spark.createDataFrame([("R1", None, None, at(4, 23, 59)), ("R1", 1.0, 1.0, at(5, 2)), ("R1", 1.0, 1.0, at(5, 2)), ("R1", 1.0, 1.0, None)], METERS)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dcpulse.operators import approx, dimensions, gold, losses, quality, reports, sensors, silver, views
+from dcpulse.operators import approx, dimensions, gold, losses, quality, replays, reports, sensors, silver, views
 from dcpulse.plans import build
 from dcpulse.sources.tables import (
     DIMENSIONS,
@@ -485,6 +485,13 @@ def facility_peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.facility_peak_demand(_power(spark, data_dir), _dim(spark, data_dir, "dim_rack"))
 
 
+def gold_without_replays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the gold tables with every re-sent reading counted once, and show what the re-sends had added."""
+    return replays.gold_without_replays(
+        read_feed(spark, data_dir, "sensor"), read_feed(spark, data_dir, "power"), _dim(spark, data_dir, "dim_rack"),
+        _dim(spark, data_dir, "dim_facility"), work_root(spark, "once"))
+
+
 def trace_lost_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the sensor and power feeds by the step that loses them; the lost rows are kept in a table."""
     sent = [read_feed(spark, data_dir, feed).select(F.lit(feed).alias("feed"), "raw_payload") for feed in ("sensor", "power")]

@@ -33,16 +33,15 @@ def rack_facility(dim_rack: DataFrame) -> DataFrame:
     return dim_rack.select("rack_id", "facility_id")
 
 
-def rack_hierarchy(dim_rack: DataFrame, dim_facility: DataFrame) -> DataFrame:
-    """Racks whose facility exists: ``rack_id, facility_id, datacenter_id``.
+def in_hierarchy(df: DataFrame, dim_rack: DataFrame, dim_facility: DataFrame) -> DataFrame:
+    """Facts with the ``facility_id`` and ``datacenter_id`` of their rack.
 
-    Both hops are inner joins, so a rack naming an unknown facility drops out.
+    Both hops are inner joins, so facts of an unknown rack, or of a rack naming an
+    unknown facility, drop out. The facts meet one dimension after the other: Spark
+    takes the size of two joined tables for the product of theirs, so it would hold the
+    whole hierarchy for larger than the facts and broadcast those.
     """
-    return lookup(
-        dim_rack.select("rack_id", "facility_id"),
-        dim_facility.select("facility_id", "datacenter_id"),
-        "facility_id",
-    ).select("rack_id", "facility_id", "datacenter_id")
+    return lookup(lookup(df, rack_facility(dim_rack), "rack_id"), dim_facility.select("facility_id", "datacenter_id"), "facility_id")
 
 
 def check_keys(dims: dict[str, DataFrame]) -> DataFrame:

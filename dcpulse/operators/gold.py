@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from dcpulse.functions.metrics import efficiency, it_load, pue, safe_divide
 from dcpulse.functions.time import utc_day, utc_hour
-from dcpulse.operators.dimensions import lookup, rack_facility, rack_hierarchy
+from dcpulse.operators.dimensions import in_hierarchy, lookup, rack_facility
 from dcpulse.operators.silver import (
     DEPLOY,
     REFRESH,
@@ -206,11 +206,7 @@ def datacenter_efficiency(power: DataFrame, dim_rack: DataFrame, dim_facility: D
     Power readings of racks whose facility exists; the datacenter comes from
     the facility. Readings without a time form a NULL-day row.
     """
-    rows = lookup(power, rack_hierarchy(dim_rack, dim_facility), "rack_id")
-    agg = rows.groupBy("datacenter_id", utc_day("timestamp").alias("time_window")).agg(
-        F.sum("power_kw").alias("p"), F.sum("cooling_kw").alias("c")
-    )
-    return _datacenter_metrics(agg)
+    return datacenter_efficiency_from_partials(power_partials(power, dim_rack), dim_facility)
 
 
 def datacenter_efficiency_from_partials(power_parts: DataFrame, dim_facility: DataFrame) -> DataFrame:
@@ -234,14 +230,12 @@ def rack_hour_type_means(sensors: DataFrame) -> DataFrame:
 def active_racks(power: DataFrame, dim_rack: DataFrame, dim_facility: DataFrame) -> DataFrame:
     """Exact number of distinct racks reporting power per facility and UTC hour.
 
-    Two grouping steps: (facility, hour, rack) and then (facility, hour). Each
+    Two grouping steps: (rack, hour) and then (facility, hour). Each
     is a partial-plus-final aggregate, so a rack sending a third of all rows
     collapses before the first shuffle.
     """
-    rows = lookup(power.select("rack_id", "timestamp"), rack_hierarchy(dim_rack, dim_facility), "rack_id")
-    per_rack = rows.select(
-        "facility_id", utc_hour("timestamp").alias("time_window"), "rack_id"
-    ).distinct()
+    hours = power.where("rack_id is not null").select("rack_id", utc_hour("timestamp").alias("time_window")).distinct()
+    per_rack = in_hierarchy(hours, dim_rack, dim_facility).select("facility_id", "time_window", "rack_id").distinct()
     return per_rack.groupBy("facility_id", "time_window").agg(
         F.count(F.lit(1)).cast("bigint").alias("racks_active")
     )
@@ -249,11 +243,11 @@ def active_racks(power: DataFrame, dim_rack: DataFrame, dim_facility: DataFrame)
 
 def facility_power_hourly(power: DataFrame, dim_rack: DataFrame, dim_facility: DataFrame) -> DataFrame:
     """Hourly facility power and cooling summed once per reading, with PUE."""
-    rows = lookup(power, rack_hierarchy(dim_rack, dim_facility), "rack_id")
-    agg = rows.groupBy("facility_id", utc_hour("timestamp").alias("time_window")).agg(
-        F.count(F.lit(1)).alias("power_rows"),
-        F.sum("power_kw").alias("total_power_kw"),
-        F.sum("cooling_kw").alias("cooling_kw"),
+    rows = in_hierarchy(power_hours(power), dim_rack, dim_facility)
+    agg = rows.groupBy("facility_id", "time_window").agg(
+        F.sum("power_rows").alias("power_rows"),
+        F.sum("power_sum").alias("total_power_kw"),
+        F.sum("cooling_sum").alias("cooling_kw"),
     )
     return agg.withColumn("pue", pue(F.col("total_power_kw"), F.col("cooling_kw")))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dcpulse.functions.payload import iso_utc_timestamp
 from dcpulse.functions.time import utc_day
 from dcpulse.operators import gold
-from dcpulse.operators.dimensions import lookup, rack_hierarchy
+from dcpulse.operators.dimensions import in_hierarchy
 from dcpulse.operators.silver import POWER_FIELDS, SILVER_POWER_DATA_SQL, silver_sensor_readings, typed_fields
 from dcpulse.sources.tables import store, table_path
 
@@ -29,7 +29,7 @@ def gold_without_replays(sensor_raw: DataFrame, power_raw: DataFrame, dim_rack:
     store(gold.rack_performance(sensors, power, dim_rack), root, "gold", "rack_performance", "time_window")
     store(gold.facility_summary(sensors, power, dim_rack, dim_facility), root, "gold", "facility_summary", "time_window")
     days = store(gold.datacenter_efficiency(power, dim_rack, dim_facility), root, "gold", "datacenter_efficiency", "time_window")
-    replays = lookup(power.where("replays > 0"), rack_hierarchy(dim_rack, dim_facility), "rack_id").groupBy(
+    replays = in_hierarchy(power.where("replays > 0"), dim_rack, dim_facility).groupBy(
         F.col("datacenter_id").alias("_datacenter"), utc_day("timestamp").alias("_day")).agg(
         F.sum("replays").alias("rows"), F.sum(F.col("power_kw") * F.col("replays")).alias("kw"))
     same = (F.col("datacenter_id") == F.col("_datacenter")) & F.col("time_window").eqNullSafe(F.col("_day"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dcpulse.functions.metrics import pue, safe_divide
 from dcpulse.functions.payload import iso_utc_timestamp
 from dcpulse.functions.time import utc_date, utc_hour, wall_clock
-from dcpulse.operators.dimensions import lookup, rack_hierarchy
+from dcpulse.operators.dimensions import in_hierarchy, lookup
 from dcpulse.operators.gold import RACK_PERFORMANCE_SQL, power_hours, sensor_hours
 from dcpulse.operators.silver import (
     SILVER_POWER_DATA_SQL,
@@ -53,7 +53,7 @@ def energy_report(power: DataFrame, dim_rack: DataFrame, dim_facility: DataFrame
     report more often don't weigh more, and the racks of a level add up to it. Readings
     without a time, and of racks outside the hierarchy, are left out.
     """
-    hours = lookup(power_hours(power.where("timestamp is not null")), rack_hierarchy(dim_rack, dim_facility), "rack_id").select(
+    hours = in_hierarchy(power_hours(power.where("timestamp is not null")), dim_rack, dim_facility).select(
         "rack_id", "facility_id", "datacenter_id", utc_date("time_window").alias("day"),
         safe_divide(F.col("power_sum"), F.col("power_count")).alias("energy"), safe_divide(F.col("cooling_sum"), F.col("cooling_count")).alias("cooling"))
     levels = {"rack": "rack_id", "facility": "facility_id", "datacenter": "datacenter_id"}

@@ -148,6 +148,18 @@ def test_gold_plans_join_partials_not_readings(spark, sf01, capsys):
     assert plan.count("HashAggregate") >= 4
 
 
+DIMENSION_JOINS = ["datacenter_avg_pue"]
+
+
+@pytest.mark.parametrize("name", DIMENSION_JOINS)
+def test_feeds_are_not_broadcast(spark, sf01, name, monkeypatch, capsys):
+    stored = jobs._stored
+    monkeypatch.setattr(jobs, "_stored", lambda df, *args, **named: (df.explain(), stored(df, *args, **named))[1])
+    getattr(jobs, name)(spark, sf01).explain()
+    plan = capsys.readouterr().out
+    assert "dim_rack.parquet" in plan and "BuildLeft" not in plan  # dimensions are on the right
+
+
 def test_buckets_are_utc_whatever_the_session_zone(spark, sf01):
     old = spark.conf.get("spark.sql.session.timeZone")
     try:

@@ -148,7 +148,12 @@ def test_gold_plans_join_partials_not_readings(spark, sf01, capsys):
     assert plan.count("HashAggregate") >= 4
 
 
-DIMENSION_JOINS = ["datacenter_avg_pue", "datacenter_efficiency", "datacenter_efficiency_trend"]
+DIMENSION_JOINS = [
+    "datacenter_avg_pue",
+    "datacenter_efficiency",
+    "datacenter_efficiency_trend",
+    "datacenter_kpis",
+]
 
 
 @pytest.mark.parametrize("name", DIMENSION_JOINS)

@@ -153,6 +153,7 @@ DIMENSION_JOINS = [
     "datacenter_efficiency",
     "datacenter_efficiency_trend",
     "datacenter_kpis",
+    "datacenter_power_cooling_trend",
 ]
 
 

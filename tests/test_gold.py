@@ -154,6 +154,7 @@ DIMENSION_JOINS = [
     "datacenter_efficiency_trend",
     "datacenter_kpis",
     "datacenter_power_cooling_trend",
+    "datacenter_tab",
 ]
 
 

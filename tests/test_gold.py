@@ -155,6 +155,7 @@ DIMENSION_JOINS = [
     "datacenter_kpis",
     "datacenter_power_cooling_trend",
     "datacenter_tab",
+    "facility_cooling_vs_weather",
 ]
 
 

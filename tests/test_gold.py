@@ -156,6 +156,7 @@ DIMENSION_JOINS = [
     "datacenter_power_cooling_trend",
     "datacenter_tab",
     "facility_cooling_vs_weather",
+    "facility_power_hourly",
 ]
 
 

@@ -173,13 +173,14 @@ def count_rows(spark: SparkSession, tables: list[tuple[str, DataFrame]]) -> Data
 def with_row_position(df: DataFrame, col: str = "row_position") -> DataFrame:
     """Number the rows of a file scan from 0 in stored order: by file name, then by place in the file.
 
-    Only the row count of each file is summed up in one task.
+    Only the row count of each file is summed up in one task and sent to the others;
+    the rows stay where they are read.
     """
     tagged = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
     sizes = tagged.groupBy("_file").agg(F.count("*").alias("_rows"))
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    return tagged.join(offsets, "_file").withColumn(col, F.col("_offset") + F.col("_index")).drop("_file", "_index", "_offset")
+    return tagged.join(F.broadcast(offsets), "_file").withColumn(col, F.col("_offset") + F.col("_index")).drop("_file", "_index", "_offset")
 
 
 def flatten_payloads(df: DataFrame, col: str = "payloads") -> DataFrame:

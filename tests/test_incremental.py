@@ -212,6 +212,17 @@ def test_rows_are_numbered_by_file_and_place(spark, tmp_path):
     assert found.where("pos <> n").count() == 0 and found.count() == 5000
 
 
+def test_rows_are_numbered_where_they_are_read(spark, sf01, capsys):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the feed were large
+        with_row_position(read_feed(spark, sf01, "power", in_order=True), "pos").explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_landed_rows_show_what_changed(spark, small):
     landed = os.path.join(small, "landing_log.parquet")
     out = jobs.refresh_existing_root(spark, small)

@@ -124,7 +124,8 @@ def fold_raw(
     before = versions.latest(spark, base)
     if batch_id <= before.batch_id:
         return
-    rows = silver.typed_feeds(batch).persist()
+    text = F.when(F.col("reason").isNotNull(), F.col("raw_payload"))  # of the others, only the fields are kept
+    rows = silver.typed_feeds(batch).withColumn("raw_payload", text).persist()
     found = {tuple(row) for row in rows.select("feed", F.isnull("reason")).distinct().collect()}
     state = replace(before, version=before.version + 1, batch_id=batch_id)
     accepted = {feed: silver.of_feed(rows.where("reason is null"), feed, profile) for feed in SILVER_TABLES}

@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from sqlcheck import assert_matches_sql, rows_of
 from dcpulse import jobs
@@ -173,6 +174,21 @@ def test_versions_of_a_day_are_merged_and_a_crash_meanwhile_changes_nothing(spar
     assert versions.compact(spark, base, schemas) == merged == versions.latest(spark, base)
 
 
+def test_only_the_fields_of_accepted_texts_are_cached(spark, monkeypatch):
+    # Made-up sensor readings with a long note that no table reads.
+    note = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(500)), lambda i: F.hex(F.xxhash64("id", i))), "")
+    texts = spark.range(200).select(F.lit("sensor").alias("feed"), F.concat(F.lit('{"status":"Normal","note":"'), note, F.lit('"}')).alias("raw_payload"))
+    publish, cached = versions.publish, []
+
+    def measuring(spark, base, state):
+        cached.append(sum(rdd.memSize() + rdd.diskSize() for rdd in spark.sparkContext._jsc.sc().getRDDStorageInfo()))
+        publish(spark, base, state)
+
+    monkeypatch.setattr(versions, "publish", measuring)
+    incremental.fold_raw(tempfile.mkdtemp(prefix="cached-"), 0, texts, None)
+    assert 0 < cached[0] < 200 * 500 * 16 / 4
+
+
 def test_deploy_twice_then_rebuild(spark, small):
     feeds, dims = _inputs(spark, small)
     root = tempfile.mkdtemp(prefix="deploy-")

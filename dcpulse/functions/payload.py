@@ -85,17 +85,18 @@ def text_from_string(s: Column, v: Column, key: str, raw: Column) -> Column:
     """Apply the text rule to a field's string form ``s``: arrays and objects give NULL, numbers their JSON text.
 
     A VARIANT keeps a number's value but not how it was written (``1.50``), so
-    that is looked up in the raw text. Only values that look like a number or a
-    container pay for the type check.
+    that is looked up in the raw text. Only values that begin like a number or a
+    container pay for these checks.
     """
     kind = F.schema_of_variant(F.variant_get(v, json_path(key), "variant"))
     written = F.regexp_extract_all(raw, F.lit(rf'"{re.escape(key)}"\s*:\s*(-?[0-9][-+.0-9eE]*)'), F.lit(1))
     same = F.filter(written, lambda number: number.try_cast("double") == s.try_cast("double"))
-    return (
+    checked = (
         F.when(s.substr(1, 1).isin("{", "[") & kind.rlike("^(OBJECT|ARRAY)"), F.lit(None).cast("string"))
         .when(s.rlike(NUMBER_PATTERN) & kind.rlike("^(DECIMAL|DOUBLE)"), F.coalesce(F.try_element_at(same, F.lit(-1)), s))
         .otherwise(s)
     )
+    return F.when(s.substr(1, 1).isin(*"{[-0123456789"), checked).otherwise(s)
 
 
 def field_text(v: Column, key: str, raw: Column | str = "raw_payload") -> Column:

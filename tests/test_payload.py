@@ -165,3 +165,10 @@ def test_an_integer_has_no_fraction(spark):
     raw = spark.createDataFrame([('{"racks_active":5}',), ('{"racks_active":5.0}',), ('{"racks_active":5e0}',), ('{"racks_active":12345678901234567890}',)], "raw_payload string")
     row = payload_field_profile({"power": raw}).where("field = 'racks_active'").first()
     assert (row.ok_rows, row.wrong_type_rows) == (2, 2)
+
+
+def test_the_type_of_plain_text_is_not_looked_up(spark):
+    # A made-up broken text in place of the payload: looking at it would raise an error.
+    rows = spark.createDataFrame([("Normal", "{")], "status string, raw_payload string")
+    status = payload.text_from_string(F.col("status"), F.parse_json("raw_payload"), "status", F.col("raw_payload"))
+    assert rows.select(status.alias("status")).first().status == "Normal"

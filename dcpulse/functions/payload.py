@@ -1,9 +1,10 @@
 """Column expressions that read fields out of raw JSON telemetry payloads.
 
-Raw feeds land as one JSON text per row. Silver tables parse each text once
-into a VARIANT (``try_parse_json``) and then read typed fields from it, so all
-of the work stays inside Spark's JVM expressions and whole-stage code
-generation; no Python runs per row.
+Raw feeds land as one JSON text per row. Silver tables read the string forms of
+all fields in one pass (``from_json``), since taking them out of a VARIANT one by one
+costs more than the parse. Only a text that this leaves in doubt is parsed into a
+VARIANT (``try_parse_json``). All of the work stays inside Spark's JVM expressions;
+no Python runs per row.
 
 Field rules shared by every feed:
 
@@ -39,6 +40,9 @@ NOT_OBJECT = "not_object"
 
 
 _JSON_SPACE = " \t\n\r"
+_HASH = "text hash"
+# Begins like a container, a quoted infinity, or a number with a fraction or exponent.
+_WRITTEN_OTHERWISE = r'^([{\["]|-?[0-9]+[.eE])'
 
 
 def parse_payload(raw: Column | str) -> Column:
@@ -52,6 +56,31 @@ def parse_payload(raw: Column | str) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), raw, F.lit(","), F.xxhash64(raw).cast("string"), F.lit("]")))
 
 
+def read_strings(raw: Column, keys: list[str]) -> Column:
+    """Read the string forms of an object's fields in one pass, for :func:`plain_strings` to take.
+
+    As in :func:`parse_payload` the text's hash comes behind it, so that trailing text shows.
+    """
+    strings = ", ".join(f"`{key}`: STRING" for key in [*keys, _HASH])
+    pair = F.concat(F.lit("["), raw, F.lit(f',{{"{_HASH}":"'), F.xxhash64(raw).cast("string"), F.lit('"}]'))
+    return F.from_json(pair, f"ARRAY<STRUCT<{strings}>>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+
+def plain_strings(read: Column, raw: Column, numbers: list[str], others: list[str]) -> tuple[Column, Column]:
+    """The struct of string forms that :func:`read_strings` found, and whether they can be relied on.
+
+    They can't when the text is not one JSON object, when a field of ``others`` may hold a
+    container or a number with a fraction or exponent, whose string form depends on how it was
+    written, or when one of ``numbers`` is a negative zero, which a VARIANT holds as zero.
+    """
+    strings = F.get(read, F.lit(0))
+    sure = strings.isNotNull() & (F.get(read, F.lit(1))[_HASH] == F.xxhash64(raw).cast("string"))
+    doubts = [strings[key].rlike(_WRITTEN_OTHERWISE) for key in others] + [strings[key] == "-0.0" for key in numbers]
+    for doubt in doubts:
+        sure = sure & ~F.coalesce(doubt, F.lit(False))
+    return strings, F.coalesce(sure, F.lit(False))
+
+
 def accept_repeated_keys(spark: SparkSession) -> None:
     """Let objects that repeat a key parse, as JSON allows; the last value counts."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

@@ -19,12 +19,12 @@ from dcpulse.plans import build
 from dcpulse.sources.tables import (
     DIMENSIONS,
     FEEDS,
+    consecutive_slices,
     read_dimension,
     read_feed,
     read_input,
     spread,
     store,
-    with_row_position,
     work_root,
 )
 from dcpulse.streaming import jobs as live
@@ -572,24 +572,13 @@ def resume_after_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 LIVE_CHUNKS = 4
 
 
-def _chunks(spark: SparkSession, data_dir: str, feed: str, chunks: int = LIVE_CHUNKS) -> list[DataFrame]:
-    """A feed cut into ``chunks`` consecutive slices in row order, as it would arrive."""
-    raw = read_feed(spark, data_dir, feed, in_order=True)
-    n = raw.count()
-    numbered = with_row_position(raw, "pos")
-    return [
-        numbered.where((F.col("pos") >= n * i // chunks) & (F.col("pos") < n * (i + 1) // chunks)).drop("pos")
-        for i in range(chunks)
-    ]
-
-
 def _run_streams(spark, data_dir, feeds, profile=silver.DEPLOY, gold_tables=True) -> str:
     """Land each feed in row-order slices; after each slice lands, a restarted stream catches up."""
     root = work_root(spark, "live")
     build.start_generation(spark, root, profile)
     if gold_tables:
         build.load_dimensions(_dims(spark, data_dir), root)
-    slices = {feed: _chunks(spark, data_dir, feed) for feed in feeds}
+    slices = {feed: consecutive_slices(read_feed(spark, data_dir, feed, in_order=True), LIVE_CHUNKS) for feed in feeds}
     for i in range(LIVE_CHUNKS):
         for feed in feeds:
             build.land_raw_payloads(slices[feed][i], root, feed)

@@ -31,6 +31,8 @@ from dcpulse.functions.payload import (
     iso_utc_timestamp,
     number_from_string,
     parse_payload,
+    plain_strings,
+    read_strings,
     reject_reason,
     text_from_string,
     whole_number_from_string,
@@ -102,9 +104,7 @@ def typed_feeds(raw: DataFrame) -> DataFrame:
     for feed, fields in (("sensor", SENSOR_FIELDS), ("power", POWER_FIELDS), ("facility", FACILITY_FIELDS)):
         for key, rule, _ in fields:
             feeds.setdefault((key, rule, key), []).append(feed)
-    reason = reject_reason(F.col("raw_payload"), F.col("payload"))
-    rows = parsed(raw).withColumn("reason", reason)
-    return with_fields(rows, list(feeds), [F.col("feed").isin(names) for names in feeds.values()]).drop("payload")
+    return with_fields(raw, list(feeds), [F.col("feed").isin(names) for names in feeds.values()])
 
 
 def of_feed(rows: DataFrame, feed: str, profile: str = DEPLOY) -> DataFrame:
@@ -121,30 +121,38 @@ def of_feed(rows: DataFrame, feed: str, profile: str = DEPLOY) -> DataFrame:
 
 def typed_fields(raw: DataFrame, fields: list[tuple[str, str, str]]) -> DataFrame:
     """Object rows of a raw feed with each field read by its rule."""
-    return with_fields(parsed_objects(raw), fields).drop("raw_payload", "payload")
+    return with_fields(raw, fields).where("reason is null").drop("raw_payload", "reason")
 
 
-def with_fields(rows: DataFrame, fields: list[tuple[str, str, str]], of: list[Column] | None = None) -> DataFrame:
-    """Add each field of the parsed ``payload``, read by its rule, and only in the rows that ``of`` tells if given.
+def with_fields(raw: DataFrame, fields: list[tuple[str, str, str]], of: list[Column] | None = None) -> DataFrame:
+    """Add the ``reason`` why a text is turned away, and each field read by its rule, only in the rows that ``of`` tells if given.
 
-    Each field's string form is extracted once in its own projection; the
-    text, number and epoch-time rules then work on that column, so no rule
-    reads the VARIANT twice.
+    One pass reads the string forms of all fields; the text, number and epoch-time rules
+    then work on these. Texts for which that pass is not sure are parsed into a VARIANT, and
+    their fields read from there. Both are the output of a one-element ``explode``, so that
+    no later filter or field repeats them.
     """
-    p = F.col("payload")
-    read = [field_string(p, key) for key, _, _ in fields]
-    read = [F.when(rows_of, field) for rows_of, field in zip(of, read)] if of else read
-    strings = rows.select("*", *[field.alias(f"_s_{i}") for i, field in enumerate(read)])
+    accept_repeated_keys(raw.sparkSession)
+    text, p = F.col("raw_payload"), F.col("_payload")
+    read = raw.select("*", F.explode(F.array(read_strings(text, [key for key, _, _ in fields]))).alias("_read"))
+    numbers, others = ([key for key, rule, _ in fields if (rule == "number") == wanted] for wanted in (True, False))
+    plain, sure = plain_strings(F.col("_read"), text, numbers, others)
+    rows = read.select(*raw.columns, plain.alias("_plain"), sure.alias("_sure"))
+    rows = rows.select("*", F.explode(F.array(F.when(~F.col("_sure"), parse_payload(text)))).alias("_payload"))
+    found = [F.when(F.col("_sure"), F.col("_plain")[key]).otherwise(field_string(p, key)) for key, _, _ in fields]
+    found = [F.when(rows_of, field) for rows_of, field in zip(of, found)] if of else found
+    reason = F.when(~F.col("_sure"), reject_reason(text, p)).alias("reason")
+    strings = rows.select(*raw.columns, "_payload", reason, *[field.alias(f"_s_{i}") for i, field in enumerate(found)])
     out = []
     for i, (key, rule, name) in enumerate(fields):
         s = F.col(f"_s_{i}")
         if rule == "text":
-            out.append(text_from_string(s, p, key, F.col("raw_payload")).alias(name))
+            out.append(text_from_string(s, p, key, text).alias(name))
         elif rule == "number":
             out.append(number_from_string(s).alias(name))
         else:
             out.append(epoch_ms_to_timestamp(whole_number_from_string(s)).alias(name))
-    return strings.select(*rows.columns, *out)
+    return strings.select(*raw.columns, "reason", *out)
 
 
 def silver_sensor_readings(raw: DataFrame, profile: str = DEPLOY) -> DataFrame:

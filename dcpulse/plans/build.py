@@ -40,6 +40,8 @@ from dcpulse.sources.tables import (
 )
 
 CONTROL_SCHEMA = "generation INT, profile STRING"
+#: Rows of a bronze file. Payloads pack so well that files of equal size would give a few tasks most rows to parse.
+FILE_ROWS = 100_000
 
 
 def _control(spark: SparkSession, root: str) -> tuple[int, str] | None:
@@ -73,7 +75,8 @@ def land_raw_payloads(raw: DataFrame, root: str, feed: str) -> DataFrame:
     Returns the bronze table.
     """
     base, _ = current(raw.sparkSession, root)
-    raw.select(F.col("raw_payload").cast("string")).write.mode("append").parquet(table_path(base, "bronze", FEEDS[feed]))
+    rows = raw.select(F.col("raw_payload").cast("string")).write.mode("append").option("maxRecordsPerFile", FILE_ROWS)
+    rows.parquet(table_path(base, "bronze", FEEDS[feed]))
     return read_bronze(raw.sparkSession, root, feed)
 
 

@@ -183,6 +183,26 @@ def with_row_position(df: DataFrame, col: str = "row_position") -> DataFrame:
     return tagged.join(F.broadcast(offsets), "_file").withColumn(col, F.col("_offset") + F.col("_index")).drop("_file", "_index", "_offset")
 
 
+def consecutive_slices(raw: DataFrame, slices: int) -> list[DataFrame]:
+    """Cut a file scan into slices of equal row counts in stored order; each reads only the files that hold its rows."""
+    n = raw.count()
+    bounds = [(n * i // slices, n * (i + 1) // slices) for i in range(slices)]
+    files = raw.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.count("*").alias("rows"))
+    end = F.sum("rows").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, 0))
+    files = files.select("file", (end - F.col("rows")).alias("start"), end.alias("end"))
+    spans = []
+    for first, last in bounds:
+        inside = (F.col("start") < last) & (F.col("end") > first)
+        spans += [agg(F.when(inside, F.struct("file", "start"))) for agg in (F.min, F.max)]
+    found = files.agg(*[span.alias(f"s{i}") for i, span in enumerate(spans)]).first()
+    out = []
+    for i, (first, last) in enumerate(bounds):
+        low, high = found[2 * i] or ("", 0), found[2 * i + 1] or ("", 0)
+        numbered = with_row_position(raw.where(F.col("_metadata.file_path").between(low[0], high[0])), "_pos")
+        out.append(numbered.where((F.col("_pos") >= first - low[1]) & (F.col("_pos") < last - low[1])).drop("_pos"))
+    return out
+
+
 def flatten_payloads(df: DataFrame, col: str = "payloads") -> DataFrame:
     """One ``raw_payload`` row per element of a JSON array text, ready to land in bronze.
 

@@ -11,7 +11,7 @@ from dcpulse import jobs
 from dcpulse.operators import gold, silver
 from dcpulse.plans import build, incremental
 from dcpulse.sources import versions
-from dcpulse.sources.tables import DIMENSION_SCHEMAS, DIMENSIONS, FEEDS, STORED_SCHEMAS, read_dimension, read_feed, with_row_position
+from dcpulse.sources.tables import DIMENSION_SCHEMAS, DIMENSIONS, FEEDS, STORED_SCHEMAS, consecutive_slices, read_dimension, read_feed, with_row_position
 from dcpulse.streaming.jobs import start_refresh, stop_streams
 
 
@@ -269,3 +269,20 @@ def test_a_stream_goes_on_after_a_rebuild(spark, small):
     for feed in ("sensor", "power"):
         both = both.replace(f"FROM {FEEDS[feed]}", f"FROM (FROM {FEEDS[feed]} UNION ALL SELECT raw_payload FROM '{landed}' WHERE feed = '{feed}')")
     assert_matches_sql(jobs.resume_after_rebuild(spark, small), small, both)
+
+
+def test_slices_follow_the_stored_order(spark, tmp_path):
+    spark.range(0, 10, 1, 4).selectExpr("cast(id as string) raw_payload").write.parquet(f"{tmp_path}/feed")
+    feed = spark.read.parquet(f"{tmp_path}/feed")
+    stored = [r.raw_payload for r in with_row_position(feed, "pos").orderBy("pos").collect()]
+    for slices in (1, 3, 4, 12):
+        found = [sorted(r.raw_payload for r in part.collect()) for part in consecutive_slices(feed, slices)]
+        assert found == [sorted(stored[10 * i // slices:10 * (i + 1) // slices]) for i in range(slices)]
+    assert [part.count() for part in consecutive_slices(feed.where("false"), 2)] == [0, 0]
+
+
+def test_landed_files_hold_few_rows_each(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(build, "FILE_ROWS", 4)
+    landed = build.land_raw_payloads(spark.range(0, 10, 1, 1).selectExpr("'{}' raw_payload"), str(tmp_path), "power")
+    rows = landed.groupBy(F.input_file_name()).count().collect()
+    assert sorted(r["count"] for r in rows) == [2, 4, 4]

@@ -172,3 +172,23 @@ def test_the_type_of_plain_text_is_not_looked_up(spark):
     rows = spark.createDataFrame([("Normal", "{")], "status string, raw_payload string")
     status = payload.text_from_string(F.col("status"), F.parse_json("raw_payload"), "status", F.col("raw_payload"))
     assert rows.select(status.alias("status")).first().status == "Normal"
+
+
+def test_one_pass_reads_what_a_variant_holds(spark):
+    # Made-up values of every kind, some of which one pass can't tell apart.
+    values = ['"R1"', '"1.50"', "1.50", "-0.0", "1e3", "12", "12.0", '"12"', "true", "null", '{"x":1}', '"{x"', "[1]", '"[1]"', "1e999", '"\\"q"', "'R1'", "NaN"]
+    texts = ODD_TEXTS + [f'{{"{key}":{value}}}' for key in ("rack_id", "value", "timestamp_ms") for value in values]
+    raw = spark.createDataFrame([(t,) for t in [*texts, '{},{"text hash":"1"}']], "raw_payload string")
+    p = payload.parse_payload("raw_payload")
+    expected = raw.select(
+        payload.reject_reason("raw_payload").alias("reason"), payload.field_text(p, "rack_id").alias("rack_id"),
+        payload.field_number(p, "value").alias("value"), payload.epoch_ms_to_timestamp(payload.field_whole_number(p, "timestamp_ms")).alias("timestamp"))
+    fields = [("rack_id", "text", "rack_id"), ("value", "number", "value"), ("timestamp_ms", "epoch_ms", "timestamp")]
+    assert list(map(repr, silver.with_fields(raw, fields).drop("raw_payload").collect())) == list(map(repr, expected.collect()))
+
+
+def test_ordinary_payloads_need_no_variant(spark):
+    texts = ['{"rack_id":"R0001","value":23.20,"timestamp":"2026-03-13T03:15:59.465335"}', '{"rack_id":7,"value":"1.5"}', '{"rack_id":7.5}', '{"value":-0.0}', "{} x", "null"]
+    raw = spark.createDataFrame([(t,) for t in texts], "raw_payload string").withColumn("read", payload.read_strings(F.col("raw_payload"), ["rack_id", "value", "timestamp"]))
+    _, sure = payload.plain_strings(F.col("read"), F.col("raw_payload"), ["value"], ["rack_id", "timestamp"])
+    assert [row[0] for row in raw.select(sure).collect()] == [True, True, False, False, False, False]
